@@ -4,14 +4,19 @@ folder's tables and returns the result DataFrame lazily."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hirelake.operators import analytics as AN
+from hirelake.operators import approx as AP
 from hirelake.operators import cleaning
 from hirelake.operators.warehouse import FACT_OUTPUT, DIMENSIONS, distinct_listings as _distinct
+from hirelake.plans import loads as LD
 from hirelake.plans import reports as R
+from hirelake.plans import serving as SV
 from hirelake.plans import tables as TB
 from hirelake.schemas import CLEAN_FIELDS
+from hirelake.session import scratch_path
+from hirelake.sources import batch_files as BF
+from hirelake.sources import lake as LK
 
 # --------------------------------------------------------------------------- parsing and cleaning
 
@@ -297,3 +302,59 @@ def batch_ingest_audit(spark, folder):
 
 def category_batch_coverage(spark, folder):
     return AN.category_batch_coverage(TB.raw_postings(spark, folder), TB.read_table(spark, folder, "search_categories"))
+
+
+# --------------------------------------------------------------------------- approximate aggregates
+
+def approx_distinct_companies_by_sector(spark, folder):
+    return AP.approx_distinct_companies_by_sector(_records(spark, folder))
+
+
+def approx_distinct_jobs_per_day(spark, folder):
+    return AP.approx_distinct_jobs_per_day(_records(spark, folder))
+
+
+def approx_applicant_quantiles(spark, folder):
+    return AP.approx_applicant_quantiles(TB.warehouse(spark, folder).job_listings)
+
+
+def approx_top_skills(spark, folder):
+    return AP.approx_top_skills(_records(spark, folder))
+
+
+# --------------------------------------------------------------------------- serving, lake zones and loads
+
+def serve_dashboard_requests(spark, folder):
+    """Validate each dashboard request and answer the valid ones."""
+    answers, _ = SV.serve_requests(TB.warehouse(spark, folder), TB.read_table(spark, folder, "dashboard_requests"))
+    return answers
+
+
+def decode_batch_files(spark, folder):
+    """One raw record per array element of each readable legacy batch file."""
+    records, _, _ = BF.decode_batch_files(TB.read_table(spark, folder, "batch_files"))
+    return records
+
+
+def land_raw_zone(spark, folder):
+    """Land the distinct raw records in a fresh raw zone and read them back."""
+    path = scratch_path(spark, "raw-zone")
+    LK.write_raw_zone(TB.raw_postings(spark, folder), path)
+    return LK.read_raw_zone(spark, path)
+
+
+def process_raw_to_processed_zone(spark, folder):
+    """Clean all raw records into a fresh processed zone and read it back."""
+    path = scratch_path(spark, "processed-zone")
+    LK.write_processed_zone(TB.raw_postings(spark, folder), path)
+    return LK.read_processed_zone(spark, path)
+
+
+def load_raw_postings_to_warehouse(spark, folder):
+    """Load every raw batch into a fresh warehouse; table row counts."""
+    return LD.load_records(spark, TB.raw_postings(spark, folder), scratch_path(spark, "warehouse"))
+
+
+def load_batch_files_to_warehouse(spark, folder):
+    """Decode and load the legacy batch files into a fresh warehouse."""
+    return LD.load_batch_files(spark, TB.read_table(spark, folder, "batch_files"), scratch_path(spark, "warehouse"))
