@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake.operators import analytics as AN
 from hirelake.operators import approx as AP
 from hirelake.operators import cleaning
+from hirelake.operators import extraction as EX
 from hirelake.operators.warehouse import FACT_OUTPUT, DIMENSIONS, distinct_listings as _distinct
 from hirelake.plans import loads as LD
 from hirelake.plans import reports as R
@@ -17,6 +18,7 @@ from hirelake.schemas import CLEAN_FIELDS
 from hirelake.session import scratch_path
 from hirelake.sources import batch_files as BF
 from hirelake.sources import lake as LK
+from hirelake.sources import pages as PG
 
 # --------------------------------------------------------------------------- parsing and cleaning
 
@@ -358,3 +360,50 @@ def load_raw_postings_to_warehouse(spark, folder):
 def load_batch_files_to_warehouse(spark, folder):
     """Decode and load the legacy batch files into a fresh warehouse."""
     return LD.load_batch_files(spark, TB.read_table(spark, folder, "batch_files"), scratch_path(spark, "warehouse"))
+
+
+# --------------------------------------------------------------------------- stored result pages
+
+def _page_parts(spark, folder):
+    pages = TB.read_table(spark, folder, "job_pages")
+    return PG.dom_pass(pages, keep=["page_id", "url", "captured_at", "job_category", "card_index"])
+
+
+def empty_result_pages(spark, folder):
+    return EX.empty_result_pages(_page_parts(spark, folder))
+
+
+def page_job_cards(spark, folder):
+    return EX.page_job_cards(_page_parts(spark, folder))
+
+
+def page_card_titles(spark, folder):
+    return EX.page_card_titles(_page_parts(spark, folder))
+
+
+def page_job_ids(spark, folder):
+    return EX.page_job_ids(TB.read_table(spark, folder, "job_pages"))
+
+
+def page_hirers(spark, folder):
+    return EX.page_hirers(_page_parts(spark, folder))
+
+
+def page_insights(spark, folder):
+    return EX.page_insights(_page_parts(spark, folder))
+
+
+def page_stats_and_skills(spark, folder):
+    return EX.page_stats_and_skills(_page_parts(spark, folder))
+
+
+def page_descriptions(spark, folder):
+    return EX.page_descriptions(_page_parts(spark, folder))
+
+
+def extract_pages_to_raw_zone(spark, folder):
+    """Raw records extracted from the stored pages, landed in a fresh raw zone
+    and read back."""
+    path = scratch_path(spark, "page-raw-zone")
+    LK.write_raw_zone(EX.raw_records(_page_parts(spark, folder)), path)
+    return LK.read_raw_zone(spark, path)

@@ -77,3 +77,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one job run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/hirelake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_by_value(module) -> None:
+    """Serialise a module's functions by value when Spark sends them to Python
+    workers, so executors need not have this package installed."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
