@@ -9,6 +9,9 @@ from hirelake.operators import analytics as AN
 from hirelake.operators import approx as AP
 from hirelake.operators import cleaning
 from hirelake.operators import extraction as EX
+from hirelake.operators import graph as GR
+from hirelake.operators import learning as ML
+from hirelake.operators import similarity as SM
 from hirelake.operators.warehouse import FACT_OUTPUT, DIMENSIONS, distinct_listings as _distinct
 from hirelake.plans import loads as LD
 from hirelake.plans import reports as R
@@ -407,3 +410,45 @@ def extract_pages_to_raw_zone(spark, folder):
     path = scratch_path(spark, "page-raw-zone")
     LK.write_raw_zone(EX.raw_records(_page_parts(spark, folder)), path)
     return LK.read_raw_zone(spark, path)
+
+
+# --------------------------------------------------------------------------- graphs and similarity
+
+def repost_clusters(spark, folder):
+    return GR.repost_clusters(_records(spark, folder))
+
+
+def employer_hirer_components(spark, folder):
+    return GR.employer_hirer_components(_records(spark, folder))
+
+
+def near_duplicate_descriptions(spark, folder):
+    latest = AN.latest_per_job(_records(spark, folder), ["job_description"])
+    return SM.near_duplicate_descriptions(latest)
+
+
+# --------------------------------------------------------------------------- models
+
+_LATEST = ["job_title", "job_description", "job_type", "sector", "company_name", "company_size", "city",
+           "expertise", "years_experience", "time_posted", "applicant_count", "promoted_status",
+           "easy_apply_status", "is_reposted"]
+
+
+def _latest(spark, folder):
+    return AN.latest_per_job(_records(spark, folder), _LATEST)
+
+
+def job_type_classifier(spark, folder):
+    return ML.job_type_classifier(_latest(spark, folder))
+
+
+def sector_classifier(spark, folder):
+    return ML.sector_classifier(_latest(spark, folder))
+
+
+def applicants_regression(spark, folder):
+    return ML.applicants_regression(_latest(spark, folder))
+
+
+def description_topic_clusters(spark, folder):
+    return ML.description_topic_clusters(_latest(spark, folder))
