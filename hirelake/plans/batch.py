@@ -214,11 +214,11 @@ def applicants_vs_experience(spark, folder):
 
 
 def dashboard_report_bundle(spark, folder):
-    return R.report_bundle(TB.warehouse(spark, folder))
+    return R.report_bundle(TB.warehouse(spark, folder, materialize=True))
 
 
 def dashboard_report_bundle_compat(spark, folder):
-    return R.report_bundle(TB.warehouse(spark, folder, legacy=True))
+    return R.report_bundle(TB.warehouse(spark, folder, legacy=True, materialize=True))
 
 
 

@@ -50,11 +50,13 @@ def _check_incoming(existing: DataFrame, incoming: DataFrame, id_col: str, key:
     return joined.filter(F.col("_stored").isNull()).select(*incoming.columns)
 
 
-def _check_unique(spark: SparkSession, root: str, table: str, id_col: str) -> None:
-    dup = (WS.read_table(spark, root, table).groupBy(id_col).count()
-           .filter(F.col("count") > 1).limit(1).count())
+def _check_unique(spark: SparkSession, root: str, keys: dict[str, str]) -> None:
+    """One job over all tables: no surrogate key may appear twice in a table."""
+    ids = reduce(DataFrame.unionAll, [WS.read_table(spark, root, t).select(F.lit(t).alias("t"), F.col(c).alias("id"))
+                                      for t, c in keys.items()])
+    dup = ids.groupBy("t", "id").count().filter(F.col("count") > 1).select("t").limit(1).collect()
     if dup:
-        raise KeyCollision(f"duplicate surrogate key in {table}")
+        raise KeyCollision(f"duplicate surrogate key in {dup[0]['t']}")
 
 
 def load_records(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
@@ -66,9 +68,10 @@ def load_records(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     clean = cleaning.clean_with_lineage(pending).checkpoint(eager=True)
 
     for table, spec in DIMENSIONS.items():
-        existing = WS.read_table(spark, root, table)
-        fresh = _check_incoming(existing, spec.incoming(clean), spec.id_col, spec.key)
-        WS.append_table(fresh, root, table)
+        incoming = spec.incoming(clean)
+        if WS._exists(spark, WS.table_path(root, table)):
+            incoming = _check_incoming(WS.read_table(spark, root, table), incoming, spec.id_col, spec.key)
+        WS.append_table(incoming, root, table)
 
     companies = WS.read_table(spark, root, "companies")
     facts = fact_rows(distinct_listings(clean), companies)
@@ -79,9 +82,9 @@ def load_records(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     loaded = pending.select("batch_id").distinct().withColumn("loaded_at", F.current_timestamp())
     loaded.write.mode("append").parquet(WS.table_path(root, LEDGER))
 
-    for table, spec in DIMENSIONS.items():
-        _check_unique(spark, root, table, spec.id_col)
-    _check_unique(spark, root, FACT_TABLE, "job_listing_id")
+    keys = {table: spec.id_col for table, spec in DIMENSIONS.items()}
+    keys[FACT_TABLE] = "job_listing_id"
+    _check_unique(spark, root, keys)
     return table_counts(spark, root)
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.operators.warehouse import Warehouse
+from hirelake.session import ensure_checkpoint_dir
 
 DATE_RANGE_RE = re.compile(r"^(\d{2}/\d{2}/\d{4}) - (\d{2}/\d{2}/\d{4})$")
 
@@ -189,28 +190,64 @@ def applicants_vs_experience(w: Warehouse, f: Filters = NO_FILTERS) -> DataFrame
     return w.job_listings.filter(f.predicate()).select("years_experience", "applicants")
 
 
+GROUPED = ["company_id", "location_id", "sector_id", "job_type_id", "condition_id", "job_type", "sector"]
+
+
+def fact_rollup(w: Warehouse, f: Filters = NO_FILTERS) -> DataFrame:
+    """All per-key fact aggregates the dashboard needs, in one pass over the
+    facts: grouping sets on each foreign key (filtered counts, and counts under
+    the date filter alone) and on the job-type and sector labels (filtered
+    applicant sums and counts).  ``g_<col> == 0`` marks the rows of a set."""
+    pred, dates = f.predicate(), f.dates_only().predicate()
+    applicants = F.when(pred, F.col("applicants"))
+    return w.job_listings.groupingSets([[c] for c in GROUPED], *GROUPED).agg(
+        F.count_if(pred).alias("n"), F.count_if(dates).alias("n_dates"),
+        F.sum(applicants).alias("s"), F.count(applicants).alias("c"),
+        *[F.grouping(c).alias(f"g_{c}") for c in GROUPED])
+
+
 def report_bundle(w: Warehouse, f: Filters = NO_FILTERS) -> DataFrame:
     """Every dashboard dataset under one set of filters as one long table of
-    (report, label, metric_value).  The branches share the warehouse plan, so
-    Spark reuses its exchanges instead of recomputing them."""
+    (report, label, metric_value).
+
+    The facts are aggregated once (:func:`fact_rollup`, checkpointed); each
+    dataset is a small join of a dimension with its slice of that aggregate."""
+    # the rollup is small (one row per key); materialising it lets every branch read it
+    ensure_checkpoint_dir(w.job_listings.sparkSession)
+    rollup = fact_rollup(w, f).checkpoint(eager=True)
+
+    def by_key(dim: DataFrame, id_col: str, metric: str = "n") -> DataFrame:
+        part = rollup.filter(F.col(f"g_{id_col}") == 0).select(id_col, F.col(metric).alias("_n"))
+        return (dim.join(part, id_col, "left")
+                .withColumn("job_count", F.coalesce(F.col("_n"), F.lit(0)).cast("long")).drop("_n"))
+
+    def by_label(label: str) -> DataFrame:
+        part = rollup.filter(F.col(f"g_{label}") == 0)
+        return part.select(label, (F.col("s") / F.col("c")).cast("double").alias("avg_applicants"))
+
     def part(name: str, df: DataFrame, label: Column, metric: str) -> DataFrame:
         return df.select(F.lit(name).alias("report"), label.cast("string").alias("label"),
                          F.col(metric).cast("double").alias("metric_value"))
 
+    companies = by_key(w.companies, "company_id")
+    locations = by_key(w.locations, "location_id")
+    conditions = by_key(w.job_conditions, "condition_id")
+    top_order = [F.desc("job_count"), F.asc_nulls_last("company_name")]
+    top = by_key(w.companies, "company_id", "n_dates").orderBy(*top_order).limit(10)
     parts = [
-        part("jobs_by_company", jobs_by_company(w, f), F.col("company_name"), "job_count"),
-        part("jobs_by_location", jobs_by_location(w, f),
-             F.concat_ws(" | ", F.col("city"), F.col("remote_status")), "job_count"),
-        part("jobs_by_sector", jobs_by_sector(w, f), F.col("sector"), "job_count"),
-        part("jobs_by_job_type", jobs_by_job_type(w, f), F.col("job_type"), "job_count"),
-        part("jobs_by_remote_status", jobs_by_remote_status(w, f), F.col("remote_status"), "job_count"),
-        part("jobs_over_time", jobs_over_time(w, f), F.col("scrapping_date"), "job_count"),
-        part("jobs_by_promotion", jobs_by_promotion(w, f), F.col("promoted_status"), "job_count"),
-        part("jobs_by_easy_apply", jobs_by_easy_apply(w, f), F.col("easy_apply_status"), "job_count"),
-        part("jobs_by_company_size", jobs_by_company_size(w, f), F.col("company_size"), "job_count"),
-        part("avg_applicants_by_job_type", avg_applicants_by_job_type(w, f), F.col("job_type"), "avg_applicants"),
-        part("avg_applicants_by_sector", avg_applicants_by_sector(w, f), F.col("sector"), "avg_applicants"),
-        part("top_companies", top_companies(w, f.date_range), F.col("company_name"), "job_count"),
+        part("jobs_by_company", companies, F.col("company_name"), "job_count"),
+        part("jobs_by_location", locations, F.concat_ws(" | ", F.col("city"), F.col("remote_status")), "job_count"),
+        part("jobs_by_sector", by_key(w.sectors, "sector_id"), F.col("sector"), "job_count"),
+        part("jobs_by_job_type", by_key(w.job_types, "job_type_id"), F.col("job_type"), "job_count"),
+        part("jobs_by_remote_status", _summed(locations, "remote_status"), F.col("remote_status"), "job_count"),
+        part("jobs_over_time", _summed(conditions, "scrapping_date"),
+             F.date_format("scrapping_date", "yyyy-MM-dd"), "job_count"),
+        part("jobs_by_promotion", _summed(conditions, "promoted_status"), F.col("promoted_status"), "job_count"),
+        part("jobs_by_easy_apply", _summed(conditions, "easy_apply_status"), F.col("easy_apply_status"), "job_count"),
+        part("jobs_by_company_size", _summed(companies, "company_size"), F.col("company_size"), "job_count"),
+        part("avg_applicants_by_job_type", by_label("job_type"), F.col("job_type"), "avg_applicants"),
+        part("avg_applicants_by_sector", by_label("sector"), F.col("sector"), "avg_applicants"),
+        part("top_companies", top, F.col("company_name"), "job_count"),
     ]
     totals = headline_totals(w)
     stacked = totals.select(F.expr(

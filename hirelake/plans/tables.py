@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from hirelake.operators import cleaning
 from hirelake.operators.warehouse import Warehouse, build_warehouse
 from hirelake.schemas import RAW_RECORD
+from hirelake.session import ensure_checkpoint_dir
 
 JOB_PAGES = T.StructType([
     T.StructField("page_id", T.LongType()), T.StructField("url", T.StringType()),
@@ -53,6 +54,14 @@ def clean_lineage(spark: SparkSession, folder: str, legacy_skills: bool = False)
     return cleaning.clean_with_lineage(raw_postings(spark, folder), legacy_skills)
 
 
-def warehouse(spark: SparkSession, folder: str, legacy: bool = False) -> Warehouse:
-    """The warehouse a full load of the folder's raw postings produces."""
-    return build_warehouse(clean_lineage(spark, folder, legacy_skills=legacy), legacy=legacy)
+def warehouse(spark: SparkSession, folder: str, legacy: bool = False, materialize: bool = False) -> Warehouse:
+    """The warehouse a full load of the folder's raw postings produces.
+
+    With ``materialize`` the clean postings are checkpointed once into
+    ``spark.checkpoint.dir``, so a job that reads many warehouse tables parses
+    and de-duplicates the raw records only once."""
+    clean = clean_lineage(spark, folder, legacy_skills=legacy)
+    if materialize:
+        ensure_checkpoint_dir(spark)
+        clean = clean.checkpoint(eager=True)
+    return build_warehouse(clean, legacy=legacy)

@@ -68,3 +68,27 @@ def test_sector_intensity_is_relative_to_the_top_average(wh):
     for r in rows:
         if r["avg_applicants"] is not None:
             assert abs(r["intensity"] - int(100 * r["avg_applicants"] / top + 0.5) / 100) < 1e-9
+
+
+def test_bundle_matches_every_report_under_filters(wh):
+    f = R.Filters(date_range="04/01/2024 - 05/31/2024", job_type="Full-time")
+    bundle = R.report_bundle(wh, f)
+    got = {}
+    for r in bundle.collect():
+        got.setdefault(r["report"], []).append((r["label"], r["metric_value"]))
+    direct = {
+        "jobs_by_company": (R.jobs_by_company(wh, f), ["company_name"], "job_count"),
+        "jobs_by_location": (R.jobs_by_location(wh, f), ["city", "remote_status"], "job_count"),
+        "jobs_by_remote_status": (R.jobs_by_remote_status(wh, f), ["remote_status"], "job_count"),
+        "jobs_over_time": (R.jobs_over_time(wh, f), ["scrapping_date"], "job_count"),
+        "jobs_by_promotion": (R.jobs_by_promotion(wh, f), ["promoted_status"], "job_count"),
+        "jobs_by_easy_apply": (R.jobs_by_easy_apply(wh, f), ["easy_apply_status"], "job_count"),
+        "jobs_by_company_size": (R.jobs_by_company_size(wh, f), ["company_size"], "job_count"),
+        "avg_applicants_by_job_type": (R.avg_applicants_by_job_type(wh, f), ["job_type"], "avg_applicants"),
+        "avg_applicants_by_sector": (R.avg_applicants_by_sector(wh, f), ["sector"], "avg_applicants"),
+        "top_companies": (R.top_companies(wh, f.date_range), ["company_name"], "job_count"),
+    }
+    for name, (df, labels, metric) in direct.items():
+        want = sorted(((" | ".join(r[c] for c in labels) if all(r[c] is not None for c in labels) else None,
+                        None if r[metric] is None else float(r[metric])) for r in df.collect()), key=repr)
+        assert sorted(got[name], key=repr) == want, name
