@@ -64,10 +64,11 @@ def shingle_hashes(text: str | None) -> np.ndarray | None:
 def band_keys(shingles: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """BANDS keys, each hashing ROWS consecutive MinHash values."""
     x = shingles.astype(np.uint64)
-    mins = np.empty(len(a), dtype=np.uint64)
+    mins = np.full(len(a), np.iinfo(np.uint64).max, dtype=np.uint64)
     with np.errstate(over="ignore"):
-        for i in range(len(a)):
-            mins[i] = np.min(a[i] * x + b[i])
+        for start in range(0, len(x), 4096):
+            block = x[start:start + 4096]
+            mins = np.minimum(mins, (a[:, None] * block[None, :] + b[:, None]).min(axis=1))
     rows = mins.reshape(BANDS, ROWS)
     keys = pd.util.hash_array(np.array([r.tobytes() for r in rows], dtype=object), categorize=False)
     return (keys >> np.uint64(1)).astype(np.int64)
@@ -94,7 +95,12 @@ def near_duplicate_descriptions(latest: DataFrame, threshold: float = 0.8) -> Da
     job: job_id and job_description."""
     ship_by_value(sys.modules[__name__])
     jobs = latest.filter(F.col("job_description").isNotNull()).select("job_id", "job_description")
+    # Signatures are CPU-bound: spread the distinct texts over an explicit
+    # number of partitions, which adaptive execution keeps instead of
+    # coalescing small partitions into one task.
+    spread = int(latest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = (jobs.groupBy("job_description").agg(F.min("job_id").alias("rep"))
+             .repartition(spread, "rep")
              .withColumn("sig", _signature_udf()(F.col("job_description")))
              .filter(F.col("sig.shingles").isNotNull())
              .select("rep", F.col("sig.shingles").alias("shingles"), F.col("sig.bands").alias("bands"))
