@@ -45,7 +45,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     the component is the smallest node of the node's component.  Node values
     only need to be comparable (numbers or strings)."""
     ensure_checkpoint_dir(edges.sparkSession)
-    e = edges.select("u", "v").filter(F.col("u") != F.col("v")).distinct().checkpoint()
+    given = edges.select("u", "v").distinct().checkpoint()
+    e = given.filter(F.col("u") != F.col("v"))
     for _ in range(max_rounds):
         e = _small_star(_large_star(e)).checkpoint()
         # Converged when every node has one parent and every parent is a root
@@ -58,7 +59,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    nodes = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node"))).distinct()
+    nodes = given.select(F.col("u").alias("node")).unionByName(given.select(F.col("v").alias("node"))).distinct()
     parent = e.groupBy("u").agg(F.min("v").alias("_p"))
     return (nodes.join(parent, nodes["node"] == parent["u"], "left")
             .select("node", F.least(F.col("node"), F.coalesce(F.col("_p"), F.col("node"))).alias("component")))
@@ -76,14 +77,16 @@ def star_edges(members: DataFrame, group_cols: list[str], node: str) -> DataFram
 def repost_clusters(records: DataFrame, min_description: int = 200) -> DataFrame:
     """Clusters of job ids linked by a shared long description or a shared
     (company, title, city), taken transitively."""
-    ided = records.filter(F.col("job_id").isNotNull())
+    ensure_checkpoint_dir(records.sparkSession)
+    ided = (records.filter(F.col("job_id").isNotNull())
+            .select("job_id", "job_description", "company_name", "job_title", "city").checkpoint())
     by_text = star_edges(ided.filter(F.length("job_description") >= min_description), ["job_description"], "job_id")
     nonblank = (F.col("company_name").isNotNull() & (F.col("company_name") != "")
                 & F.col("job_title").isNotNull() & (F.col("job_title") != "")
                 & F.col("city").isNotNull() & (F.col("city") != ""))
     by_role = star_edges(ided.filter(nonblank), ["company_name", "job_title", "city"], "job_id")
     jobs = ided.select(F.col("job_id").alias("u"), F.col("job_id").alias("v")).distinct()
-    comp = connected_components(by_text.unionByName(by_role).unionByName(jobs))
+    comp = connected_components(by_text.unionByName(by_role).unionByName(jobs)).checkpoint()
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "component").select(
         F.col("node").alias("job_id"), F.col("component").alias("cluster_id"), "cluster_size")
@@ -97,7 +100,7 @@ def employer_hirer_components(records: DataFrame) -> DataFrame:
     pairs = records.filter(named).select("company_name", "hiring_team_name").distinct()
     edges = pairs.select(F.concat(F.lit("c:"), "company_name").alias("u"),
                          F.concat(F.lit("h:"), "hiring_team_name").alias("v"))
-    comp = connected_components(edges)
+    comp = connected_components(edges).checkpoint()
     tagged = comp.select(
         "component",
         F.when(F.col("node").startswith("c:"), F.expr("substring(node, 3)")).alias("company_name"),
