@@ -10,6 +10,7 @@ absent observations.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,12 +68,18 @@ def load_records(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     pending = raw.join(ledger.select("batch_id"), "batch_id", "left_anti")
     clean = cleaning.clean_with_lineage(pending).checkpoint(eager=True)
 
-    for table, spec in DIMENSIONS.items():
+    def merge(item) -> None:
+        table, spec = item
         incoming = spec.incoming(clean)
         if WS._exists(spark, WS.table_path(root, table)):
             incoming = _check_incoming(WS.read_table(spark, root, table), incoming, spec.id_col, spec.key)
         WS.append_table(incoming, root, table)
 
+    # The eight merges are independent Spark jobs; submitting them together
+    # lets the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        list(pool.map(merge, DIMENSIONS.items()))
+
     companies = WS.read_table(spark, root, "companies")
     facts = fact_rows(distinct_listings(clean), companies)
     stored_facts = WS.read_table(spark, root, FACT_TABLE).select("job_listing_id")

@@ -32,9 +32,14 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 def append_table(df: DataFrame, root: str, table: str) -> None:
     """Append rows; the fact is partitioned by capture date for pruning."""
-    writer = df.select([f.name for f in WAREHOUSE[table].fields]).write.mode("append")
+    rows = df.select([f.name for f in WAREHOUSE[table].fields])
     if table == FACT_TABLE:
-        writer = writer.partitionBy("capture_date")
+        # Range-partition on (date, key): each task writes a few contiguous
+        # dates, and a date too large for one task is split by key.
+        rows = rows.repartitionByRange("capture_date", "job_listing_id")
+        writer = rows.write.mode("append").partitionBy("capture_date")
+    else:
+        writer = rows.write.mode("append")
     writer.parquet(table_path(root, table))
 
 
