@@ -57,11 +57,32 @@ def latest_per_job(records: DataFrame, columns: list[str]) -> DataFrame:
             .select("job_id", *[F.col("_v")[c].alias(c) for c in columns], "captures"))
 
 
+CURRENT_STATE = ["last_seen_ts", "company_name", "job_title", "city", "applicant_count", "is_reposted"]
+
+
+def current_state_rows(records: DataFrame) -> DataFrame:
+    """Per identified job of ``records``: its latest state, the capture order
+    of that state (``_order``) and its number of captures."""
+    ided = identified(records).withColumn("last_seen_ts", F.col("batch_ts"))
+    agg = ided.groupBy("job_id").agg(
+        F.max_by(F.struct(*CURRENT_STATE), capture_order()).alias("_s"),
+        F.max(capture_order()).alias("_order"), F.count(F.lit(1)).alias("captures"))
+    return agg.select("job_id", *[F.col(f"_s.{c}").alias(c) for c in CURRENT_STATE], "captures", "_order")
+
+
+def upsert_current_state(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Merge job states into a current-state table: new jobs are inserted, a
+    stored state is replaced only by a later capture, captures add up.  The
+    inputs must cover disjoint records (the caller de-duplicates records)."""
+    rows = incoming if current is None else current.unionByName(incoming)
+    merged = rows.groupBy("job_id").agg(
+        F.max_by(F.struct(*CURRENT_STATE), "_order").alias("_s"), F.max("_order").alias("_order"),
+        F.sum("captures").cast("long").alias("captures"))
+    return merged.select("job_id", *[F.col(f"_s.{c}").alias(c) for c in CURRENT_STATE], "captures", "_order")
+
+
 def current_posting_state(records: DataFrame) -> DataFrame:
-    cols = ["batch_ts", "company_name", "job_title", "city", "applicant_count", "is_reposted"]
-    latest = latest_per_job(records, cols)
-    return latest.select("job_id", F.col("batch_ts").alias("last_seen_ts"), "company_name", "job_title",
-                         "city", "applicant_count", "is_reposted", "captures")
+    return upsert_current_state(None, current_state_rows(records)).drop("_order")
 
 
 def posting_lifespan(records: DataFrame) -> DataFrame:
@@ -78,38 +99,47 @@ def posting_lifespan(records: DataFrame) -> DataFrame:
 TRACKED = ["job_title", "company_name", "company_size", "sector", "remote_status", "job_type"]
 
 
-def posting_history_versions(records: DataFrame) -> DataFrame:
-    """Type-2 history: a version starts at a job's first record and at every
-    record whose tracked tuple differs from the previous record's.
-
-    Records are ordered within one job only (a window partitioned by job id);
-    one job's captures are a small group by nature.
-    """
-    w = Window.partitionBy("job_id").orderBy("batch_ts", "batch_id", "record_pos")
+def _versions(points: DataFrame) -> DataFrame:
+    """Versions from time-ordered points (job_id, _order, batch_ts, tracked
+    tuple): a version starts at a job's first point and wherever the tuple
+    differs from the previous point's.  Points are ordered within one job only
+    (a window partitioned by job id); one job's captures are a small group."""
+    w = Window.partitionBy("job_id").orderBy("_order")
     tup = F.struct(*TRACKED)
-    rows = identified(records).filter(F.col("details_present"))
-    marked = rows.withColumn("_prev", F.lag(tup).over(w)).withColumn(
-        "_row", F.row_number().over(w))
+    marked = points.withColumn("_prev", F.lag(tup).over(w)).withColumn("_row", F.row_number().over(w))
     starts = marked.filter((F.col("_row") == 1) | ~F.col("_prev").eqNullSafe(tup))
-    wv = Window.partitionBy("job_id").orderBy("batch_ts", "batch_id", "record_pos")
-    versions = starts.withColumn("valid_to", F.lead("batch_ts").over(wv))
+    versions = starts.withColumn("valid_to", F.lead("batch_ts").over(w))
     return versions.select(
         "job_id", F.col("batch_ts").alias("valid_from"), "valid_to",
-        F.col("valid_to").isNull().alias("is_current"), *TRACKED)
-
-
-def merge_history(history: DataFrame, new_versions: DataFrame) -> DataFrame:
-    """Append new versions to a stored history and close each job's previous
-    current version at the first new version's start.  Versions already
-    stored (same job and valid_from) are not added twice."""
-    fresh = new_versions.join(history.select("job_id", "valid_from"), ["job_id", "valid_from"], "left_anti")
-    starts = fresh.groupBy("job_id").agg(F.min("valid_from").alias("_next"))
-    closed = (history.join(starts, "job_id", "left")
-              .withColumn("valid_to", F.when(F.col("is_current") & F.col("_next").isNotNull(), F.col("_next"))
-                          .otherwise(F.col("valid_to")))
-              .withColumn("is_current", F.col("valid_to").isNull())
-              .drop("_next"))
-    return closed.unionByName(fresh)
+        F.col("valid_to").isNull().alias("is_current"), *TRACKED, F.col("_order").alias("_from_order"))
+
+
+def _history_points(records: DataFrame) -> DataFrame:
+    rows = identified(records).filter(F.col("details_present"))
+    return rows.select("job_id", capture_order().alias("_order"), "batch_ts", *TRACKED)
+
+
+def posting_history_versions(records: DataFrame) -> DataFrame:
+    """Type-2 history of the tracked tuple per job (``_from_order`` keeps the
+    capture order of each version's first record, for later merges)."""
+    return _versions(_history_points(records))
+
+
+def merge_history(history: DataFrame | None, records: DataFrame) -> DataFrame:
+    """Merge new records into a stored history.  Jobs without new records keep
+    their versions; for the others the versions are recomputed from their
+    stored version starts plus the new records, which gives the same change
+    points as a recomputation from every record, closes the previous current
+    version and never duplicates a re-landed record."""
+    new = _history_points(records)
+    if history is None:
+        return _versions(new)
+    touched = new.select("job_id").distinct()
+    kept = history.join(touched, "job_id", "left_anti")
+    stored = history.join(touched, "job_id", "left_semi").select(
+        "job_id", F.col("_from_order").alias("_order"), F.col("valid_from").alias("batch_ts"), *TRACKED)
+    points = stored.unionByName(new).dropDuplicates(["job_id", "_order"])
+    return kept.unionByName(_versions(points))
 
 
 def _skill_rows(records: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ folder's tables and returns the result DataFrame lazily."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelake.operators import analytics as AN
 from hirelake.operators import approx as AP
@@ -67,9 +68,11 @@ def clean_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_raw_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Status and first failing check of every distinct raw record."""
-    return cleaning.validate_raw_records(TB.distinct_raw(spark, folder)).select(
-        "batch_id", "record_pos", "job_category", "status", "reason")
+    """Status and first failing check of every distinct raw record; failing
+    records and their payloads go to a quarantine table."""
+    checked = cleaning.validate_raw_records(TB.distinct_raw(spark, folder))
+    checked.filter(F.col("status") == "quarantined").write.parquet(scratch_path(spark, "quarantine-records"))
+    return checked.select("batch_id", "record_pos", "job_category", "status", "reason")
 
 
 def payload_failure_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,8 +240,11 @@ def _records(spark, folder, extra: list[str] | None = None):
 
 
 def current_posting_state(spark, folder):
-    """Latest captured state per job id, with its number of captures."""
-    return AN.current_posting_state(_records(spark, folder))
+    """Upsert every job's latest captured state into a fresh current-postings
+    table and read it back."""
+    path = scratch_path(spark, "current-postings")
+    AN.upsert_current_state(None, AN.current_state_rows(_records(spark, folder))).write.parquet(path)
+    return spark.read.parquet(path).drop("_order")
 
 
 def posting_lifespan(spark, folder):
@@ -246,7 +252,10 @@ def posting_lifespan(spark, folder):
 
 
 def posting_history_versions(spark, folder):
-    return AN.posting_history_versions(_records(spark, folder, ["details_present"]))
+    """Merge every record into a fresh version history and read it back."""
+    path = scratch_path(spark, "posting-history")
+    AN.merge_history(None, _records(spark, folder, ["details_present"])).write.parquet(path)
+    return spark.read.parquet(path).drop("_from_order")
 
 
 def skill_demand_by_sector(spark, folder):
@@ -331,13 +340,16 @@ def approx_top_skills(spark, folder):
 
 def serve_dashboard_requests(spark, folder):
     """Validate each dashboard request and answer the valid ones."""
-    answers, _ = SV.serve_requests(TB.warehouse(spark, folder), TB.read_table(spark, folder, "dashboard_requests"))
+    answers, quarantine = SV.serve_requests(TB.warehouse(spark, folder),
+                                            TB.read_table(spark, folder, "dashboard_requests"))
+    quarantine.write.parquet(scratch_path(spark, "quarantine-requests"))
     return answers
 
 
 def decode_batch_files(spark, folder):
     """One raw record per array element of each readable legacy batch file."""
-    records, _, _ = BF.decode_batch_files(TB.read_table(spark, folder, "batch_files"))
+    records, rejects, _ = BF.decode_batch_files(TB.read_table(spark, folder, "batch_files"))
+    rejects.write.parquet(scratch_path(spark, "rejected-files"))
     return records
 
 

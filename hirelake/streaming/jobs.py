@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelake.functions import text as X
+from hirelake.operators import analytics as AN
 from hirelake.operators import cleaning, extraction
 from hirelake.plans.tables import JOB_PAGES
 from hirelake.schemas import CLEAN_FIELDS, PROCESSED_ZONE, RAW_RECORD, RAW_ZONE
@@ -144,7 +145,6 @@ CURRENT = T.StructType([
                                           T.StructField("batch_id", T.LongType()),
                                           T.StructField("record_pos", T.IntegerType())])),
 ])
-STATE_COLUMNS = ["last_seen_ts", "company_name", "job_title", "city", "applicant_count", "is_reposted"]
 
 
 def _version_path(table: str, epoch: int) -> str:
@@ -184,24 +184,14 @@ def current_postings_stream(spark: SparkSession, landing: str, table: str, check
     records = raw_stream(spark, landing).dropDuplicates(RECORD_KEY)
     clean = cleaning.clean_postings(records, ["batch_ts", "batch_id", "record_pos"])
     rows = (clean.withColumns({"job_id": X.digits_to_long("jobID"),
-                               "applicant_count": X.applicant_count("applicants"),
-                               "last_seen_ts": F.col("batch_ts")})
-            .filter(F.col("job_id").isNotNull())
-            .select("job_id", *STATE_COLUMNS, F.struct("batch_ts", "batch_id", "record_pos").alias("_order")))
+                               "applicant_count": X.applicant_count("applicants")})
+            .select("job_id", "batch_ts", "batch_id", "record_pos", "company_name", "job_title", "city",
+                    "applicant_count", "is_reposted"))
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        incoming = batch.groupBy("job_id").agg(
-            F.max_by(F.struct(*STATE_COLUMNS), "_order").alias("_s"), F.max("_order").alias("_order"),
-            F.count(F.lit(1)).alias("captures"))
-        incoming = incoming.select("job_id", *[F.col(f"_s.{c}").alias(c) for c in STATE_COLUMNS],
-                                   "captures", "_order")
-        merged = (read_current_table(spark, table, before=epoch).unionByName(incoming)
-                  .groupBy("job_id").agg(F.max_by(F.struct(*STATE_COLUMNS), "_order").alias("_s"),
-                                         F.max("_order").alias("_order"),
-                                         F.sum("captures").alias("captures")))
-        out = merged.select("job_id", *[F.col(f"_s.{c}").alias(c) for c in STATE_COLUMNS],
-                            F.col("captures").cast("long"), "_order")
-        out.write.mode("overwrite").parquet(_version_path(table, epoch))
+        current = read_current_table(spark, table, before=epoch)
+        merged = AN.upsert_current_state(current, AN.current_state_rows(batch))
+        merged.write.mode("overwrite").parquet(_version_path(table, epoch))
 
     _run(rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).outputMode("append"))
 
