@@ -178,7 +178,7 @@ def repost_rate_by_company(records: DataFrame) -> DataFrame:
         F.count_distinct("job_id").alias("jobs"),
         F.count_distinct(F.when(F.col("is_reposted") == "Yes", F.col("job_id"))).alias("reposted_jobs"),
     )
-    return agg.withColumn("repost_rate", (F.col("reposted_jobs") / F.col("jobs")).cast("double"))
+    return agg.withColumn("repost_rate", F.try_divide(F.col("reposted_jobs"), F.col("jobs")).cast("double"))
 
 
 def experience_by_sector(records: DataFrame) -> DataFrame:
@@ -325,7 +325,7 @@ def batch_ingest_audit(raw: DataFrame) -> DataFrame:
     delay = (F.unix_micros("landed_at") - F.unix_micros("batch_ts")) / F.lit(3_600_000_000.0)
     return per_batch.select(
         "batch_id", "job_category", "batch_ts", "landed_at", "records", "landed_rows",
-        (F.col("landed_rows") / F.col("records")).cast("long").alias("landings"),
+        F.try_divide(F.col("landed_rows"), F.col("records")).cast("long").alias("landings"),
         delay.cast("double").alias("delay_hours"),
         F.col("blank_job_ids").cast("long"), F.col("insights_errors").cast("long"),
         (delay > 48).alias("late"))

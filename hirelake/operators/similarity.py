@@ -115,7 +115,7 @@ def near_duplicate_descriptions(latest: DataFrame, threshold: float = 0.8) -> Da
     sa = texts.select(F.col("rep").alias("ra"), F.col("shingles").alias("sa"))
     sb = texts.select(F.col("rep").alias("rb"), F.col("shingles").alias("sb"))
     inter = F.size(F.array_intersect("sa", "sb"))
-    sim = inter / (F.size("sa") + F.size("sb") - inter)
+    sim = F.try_divide(inter, F.size("sa") + F.size("sb") - inter)
     scored = cand.join(sa, "ra").join(sb, "rb").select("ra", "rb", sim.cast("double").alias("similarity"))
     similar = scored.filter(F.col("similarity") >= threshold)
     ma = members.select(F.col("rep").alias("ra"), F.col("job_id").alias("ja"))

@@ -223,7 +223,7 @@ def report_bundle(w: Warehouse, f: Filters = NO_FILTERS) -> DataFrame:
 
     def by_label(label: str) -> DataFrame:
         part = rollup.filter(F.col(f"g_{label}") == 0)
-        return part.select(label, (F.col("s") / F.col("c")).cast("double").alias("avg_applicants"))
+        return part.select(label, F.try_divide(F.col("s"), F.col("c")).cast("double").alias("avg_applicants"))
 
     def part(name: str, df: DataFrame, label: Column, metric: str) -> DataFrame:
         return df.select(F.lit(name).alias("report"), label.cast("string").alias("label"),

@@ -80,7 +80,7 @@ def serve_requests(w: Warehouse, requests: DataFrame) -> tuple[DataFrame, DataFr
     answers = checked.select("request_id", "status").join(sums, "request_id", "left").select(
         "request_id", "status",
         F.when(F.col("status") == "ok", F.coalesce(F.col("_n"), F.lit(0))).cast("long").alias("matched_listings"),
-        F.when((F.col("status") == "ok") & (F.col("_n") > 0), F.col("_s") / F.col("_n")).cast("double")
+        F.when((F.col("status") == "ok") & (F.col("_n") > 0), F.try_divide(F.col("_s"), F.col("_n"))).cast("double")
         .alias("avg_applicants"))
     quarantine = checked.filter(F.col("status") == "invalid").drop("_start", "_end", "status")
     return answers, quarantine
