@@ -11,7 +11,7 @@ rec AS (
          bool_or(NOT ok OR (obj AND (json_extract(job_insights, '$.error') IS NOT NULL
                                      OR json_extract(job_insights, '$.error2') IS NOT NULL))) AS bad
   FROM rows GROUP BY batch_id, record_pos)
-SELECT batch_id, any_value(job_category) AS job_category, min(batch_ts) AS batch_ts, min(landed_at) AS landed_at,
+SELECT batch_id, any_value(job_category) AS job_category, min(batch_ts) AT TIME ZONE 'UTC' AS batch_ts, min(landed_at) AT TIME ZONE 'UTC' AS landed_at,
        count(*) AS records, CAST(sum(n) AS BIGINT) AS landed_rows,
        CAST(sum(n) // count(*) AS BIGINT) AS landings,
        (epoch_us(min(landed_at)) - epoch_us(min(batch_ts))) / 3600000000.0 AS delay_hours,

@@ -11,5 +11,5 @@ flat AS (
   FROM rec)
 SELECT company_name,
        arg_min(company_size, (landed_at, batch_ts, batch_id, record_pos)) AS company_size,
-       arg_min(batch_ts, (landed_at, batch_ts, batch_id, record_pos)) AS first_seen_ts
+       arg_min(batch_ts, (landed_at, batch_ts, batch_id, record_pos)) AT TIME ZONE 'UTC' AS first_seen_ts
 FROM flat WHERE company_size IS NOT NULL GROUP BY company_name
