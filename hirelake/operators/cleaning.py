@@ -93,6 +93,16 @@ def flat_postings(records: DataFrame, keep: list[str] | None = None) -> DataFram
     return parse_payloads(records).select(*keep, *[out[n].alias(n) for n in FLAT_FIELDS])
 
 
+def normalize_column_names(df: DataFrame) -> DataFrame:
+    """Spaces in column names become underscores (one projection, no data moved)."""
+    return df.toDF(*[c.replace(" ", "_") for c in df.columns])
+
+
+def fill_missing_remote(df: DataFrame) -> DataFrame:
+    """A NULL remote status becomes "Unknown"; '' is left as it is."""
+    return df.fillna({"remote_status": "Unknown"})
+
+
 def stats_fields(stats: Column) -> dict[str, Column]:
     """The parts of a (trimmed) stats line."""
     applicants = X.stats_applicants(stats)

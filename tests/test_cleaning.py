@@ -72,3 +72,10 @@ def test_failure_summary_counts(spark):
     row = cleaning.payload_failure_summary(raw_frame(spark, rows)).first()
     assert (row["records"], row["details_missing"], row["hirer_error"], row["blank_job_id"], row["skills_empty"]) == (
         3, 1, 1, 1, 1)
+
+
+def test_column_names_and_remote_fill(spark):
+    df = spark.createDataFrame([(None, "x"), ("", "y")], "remote_status string, `Required Skills` string")
+    out = cleaning.fill_missing_remote(cleaning.normalize_column_names(df))
+    assert out.columns == ["remote_status", "Required_Skills"]
+    assert [r["remote_status"] for r in out.collect()] == ["Unknown", ""]
