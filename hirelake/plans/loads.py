@@ -34,7 +34,7 @@ class KeyCollision(RuntimeError):
 
 def _read_ledger(spark: SparkSession, root: str) -> DataFrame:
     path = WS.table_path(root, LEDGER)
-    if not WS._exists(spark, path):
+    if not WS.path_exists(spark, path):
         return spark.createDataFrame([], LEDGER_SCHEMA)
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
@@ -71,7 +71,7 @@ def load_records(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     def merge(item) -> None:
         table, spec = item
         incoming = spec.incoming(clean)
-        if WS._exists(spark, WS.table_path(root, table)):
+        if WS.path_exists(spark, WS.table_path(root, table)):
             incoming = _check_incoming(WS.read_table(spark, root, table), incoming, spec.id_col, spec.key)
         WS.append_table(incoming, root, table)
 
