@@ -18,8 +18,8 @@ from hirelake.plans import loads as LD
 from hirelake.plans import reports as R
 from hirelake.plans import serving as SV
 from hirelake.plans import tables as TB
-from hirelake.schemas import CLEAN_FIELDS
-from hirelake.session import scratch_path
+from hirelake.schemas import CLEAN_FIELDS, PAYLOAD_COLUMNS
+from hirelake.session import ensure_checkpoint_dir, scratch_path
 from hirelake.sources import batch_files as BF
 from hirelake.sources import lake as LK
 from hirelake.sources import pages as PG
@@ -70,9 +70,14 @@ def clean_postings(spark: SparkSession, folder: str) -> DataFrame:
 def validate_raw_records(spark: SparkSession, folder: str) -> DataFrame:
     """Status and first failing check of every distinct raw record; failing
     records and their payloads go to a quarantine table."""
+    ensure_checkpoint_dir(spark)
     checked = cleaning.validate_raw_records(TB.distinct_raw(spark, folder))
-    checked.filter(F.col("status") == "quarantined").write.parquet(scratch_path(spark, "quarantine-records"))
-    return checked.select("batch_id", "record_pos", "job_category", "status", "reason")
+    bad = F.col("status") == "quarantined"
+    # one validation pass: payloads are kept only for quarantined records
+    slim = checked.select("batch_id", "record_pos", "job_category", "status", "reason",
+                          *[F.when(bad, F.col(c)).alias(c) for c in PAYLOAD_COLUMNS]).checkpoint()
+    slim.filter(bad).write.parquet(scratch_path(spark, "quarantine-records"))
+    return slim.select("batch_id", "record_pos", "job_category", "status", "reason")
 
 
 def payload_failure_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from hirelake.functions import json as J
 from hirelake.schemas import PAYLOAD_COLUMNS
+from hirelake.session import ensure_checkpoint_dir
 
 PATH_RE = r"raw/jobs/([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]*_([0-9]{8})T([0-9]{2})([0-9]{2})([0-9]{2})\.json$"
 ELEMENT = T.StructType([T.StructField(c, T.StringType()) for c in PAYLOAD_COLUMNS])
@@ -67,7 +68,10 @@ def decode_batch_files(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
     decoded = _peel(files).withColumn("_items", F.when(F.col("reason").isNull(), items))
     decoded = decoded.withColumn(
         "reason", F.when(F.col("reason").isNull() & F.col("_items").isNull(), F.lit("malformed_json"))
-        .otherwise(F.col("reason")))
+        .otherwise(F.col("reason"))).drop("_arr")
+    # records, rejects and outcomes all read the decoded files; parse them once
+    ensure_checkpoint_dir(files.sparkSession)
+    decoded = decoded.checkpoint()
     outcomes = decoded.select(
         "file_path", F.when(F.col("reason").isNull(), F.col("layers")).alias("layers"),
         F.coalesce(F.size("_items"), F.lit(0)).alias("elements"), "reason")
