@@ -63,3 +63,11 @@ def test_lifespan_and_growth(records):
     for jid, g in pdf.groupby("job_id"):
         assert life[jid]["captures"] == len(g) and life[jid]["days_seen"] == g.capture_date.nunique()
         assert life[jid]["max_applicants"] == g.applicant_count.max()
+
+
+def test_ranged_history_equals_windowed_history(spark, records):
+    from hirelake.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
+    windowed = AN.posting_history_versions(records)
+    ranged = AN.posting_history_versions(records, hot_rows=0)
+    assert _rows(ranged) == _rows(windowed)
