@@ -251,16 +251,27 @@ def skill_demand_by_week(records: DataFrame) -> DataFrame:
     )
 
 
-def company_weekly_trend(records: DataFrame) -> DataFrame:
-    weekly = (identified(records).filter(_nonblank("company_name"))
-              .groupBy("company_name", "week_start").agg(F.count_distinct("job_id").alias("jobs")))
-    prev = weekly.select("company_name", F.date_add("week_start", 7).alias("week_start"),
-                         F.col("jobs").alias("prev_week_jobs"))
-    return (weekly.join(prev, ["company_name", "week_start"], "left")
+def weekly_trend(records: DataFrame, key: str) -> DataFrame:
+    """Distinct jobs per (key, week) with the change from the calendar week
+    seven days earlier (0 when that week had none).  Works on the weekly
+    aggregate, so the previous week is a join of two small tables."""
+    weekly = (identified(records).filter(_nonblank(key))
+              .groupBy(key, "week_start").agg(F.count_distinct("job_id").alias("jobs")))
+    prev = weekly.select(key, F.date_add("week_start", 7).alias("week_start"), F.col("jobs").alias("prev_week_jobs"))
+    return (weekly.join(prev, [key, "week_start"], "left")
             .withColumn("prev_week_jobs", F.coalesce("prev_week_jobs", F.lit(0)).cast("long"))
             .withColumn("week_change", F.col("jobs") - F.col("prev_week_jobs")))
 
 
+def company_weekly_trend(records: DataFrame) -> DataFrame:
+    return weekly_trend(records, "company_name")
+
+
+def city_demand_trend(records: DataFrame) -> DataFrame:
+    """Weekly distinct jobs per normalised city, with the week-over-week change."""
+    return weekly_trend(records, "city")
+
+
 def repost_rate_by_company(records: DataFrame) -> DataFrame:
     rows = identified(records).filter(_nonblank("company_name"))
     agg = rows.groupBy("company_name").agg(

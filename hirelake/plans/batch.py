@@ -275,6 +275,11 @@ def company_weekly_trend(spark, folder):
     return AN.company_weekly_trend(_records(spark, folder))
 
 
+def city_demand_trend(spark, folder):
+    """Weekly distinct jobs per city and the change from the previous week."""
+    return AN.city_demand_trend(_records(spark, folder))
+
+
 def repost_rate_by_company(spark, folder):
     return AN.repost_rate_by_company(_records(spark, folder))
 
