@@ -109,14 +109,17 @@ def dim_hirers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_job_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct non-empty job types."""
     return _dimension(spark, folder, "job_types", ["job_type"])
 
 
 def dim_sectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct non-empty sectors."""
     return _dimension(spark, folder, "sectors", ["sector"])
 
 
 def dim_expertise(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct non-empty expertise strings, kept unsplit."""
     return _dimension(spark, folder, "expertise", ["expertise"])
 
 
@@ -150,82 +153,102 @@ def fact_job_listings_compat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jobs_by_company(spark, folder):
+    """Listings per company row, every company kept (0 when none)."""
     return R.jobs_by_company(TB.warehouse(spark, folder))
 
 
 def jobs_by_location(spark, folder):
+    """Listings per (city, remote status) row, zero-filled."""
     return R.jobs_by_location(TB.warehouse(spark, folder))
 
 
 def jobs_by_sector(spark, folder):
+    """Listings per sector, zero-filled."""
     return R.jobs_by_sector(TB.warehouse(spark, folder))
 
 
 def jobs_by_job_type(spark, folder):
+    """Listings per job type, zero-filled."""
     return R.jobs_by_job_type(TB.warehouse(spark, folder))
 
 
 def jobs_by_remote_status(spark, folder):
+    """Listings per remote status through the locations."""
     return R.jobs_by_remote_status(TB.warehouse(spark, folder))
 
 
 def jobs_over_time(spark, folder):
+    """Listings per capture date known to the conditions, ascending."""
     return R.jobs_over_time(TB.warehouse(spark, folder))
 
 
 def jobs_by_promotion(spark, folder):
+    """Listings by promoted status through the conditions."""
     return R.jobs_by_promotion(TB.warehouse(spark, folder))
 
 
 def jobs_by_easy_apply(spark, folder):
+    """Listings by easy-apply status through the conditions."""
     return R.jobs_by_easy_apply(TB.warehouse(spark, folder))
 
 
 def jobs_by_company_size(spark, folder):
+    """Listings per first-seen company size band."""
     return R.jobs_by_company_size(TB.warehouse(spark, folder))
 
 
 def avg_applicants_by_job_type(spark, folder):
+    """Average applicants per job type, listings without one as a NULL group."""
     return R.avg_applicants_by_job_type(TB.warehouse(spark, folder))
 
 
 def avg_applicants_by_sector(spark, folder):
+    """Average applicants per sector, lowest first, NULL group included."""
     return R.avg_applicants_by_sector(TB.warehouse(spark, folder))
 
 
 def sector_intensity(spark, folder):
+    """Each sector's average applicants over the largest sector average."""
     return R.sector_intensity(TB.warehouse(spark, folder))
 
 
 def headline_totals(spark, folder):
+    """Row counts of listings, companies, locations and job types."""
     return R.headline_totals(TB.warehouse(spark, folder))
 
 
 def filter_options(spark, folder):
+    """Values offered by the company, job-type and location pickers."""
     return R.filter_options(TB.warehouse(spark, folder))
 
 
 def distinct_cities(spark, folder):
+    """Each city of the locations dimension once."""
     return R.distinct_cities(TB.warehouse(spark, folder))
 
 
 def top_companies(spark, folder, date_range: str | None = None):
+    """The ten companies with most listings, optionally within a date range."""
     return R.top_companies(TB.warehouse(spark, folder), date_range)
 
 
 def listings_by_applicants(spark, folder):
+    """Every listing with its source id and applicant count, most applicants first."""
     return R.listings_by_applicants(TB.warehouse(spark, folder))
 
 
 def applicants_vs_experience(spark, folder):
+    """Experience and applicant count of every listing, for a scatter view."""
     return R.applicants_vs_experience(TB.warehouse(spark, folder))
 
 
 def dashboard_report_bundle(spark, folder):
+    """Every dashboard dataset as one long (report, label, value) table."""
     return R.report_bundle(TB.warehouse(spark, folder, materialize=True))
 
 
 def dashboard_report_bundle_compat(spark, folder):
+    """The bundle over the legacy fact load."""
     return R.report_bundle(TB.warehouse(spark, folder, legacy=True, materialize=True))
 
 
@@ -253,6 +276,7 @@ def current_posting_state(spark, folder):
 
 
 def posting_lifespan(spark, folder):
+    """First and last capture, days seen, captures, peak applicants, reposting per job."""
     return AN.posting_lifespan(_records(spark, folder))
 
 
@@ -264,14 +288,17 @@ def posting_history_versions(spark, folder):
 
 
 def skill_demand_by_sector(spark, folder):
+    """Distinct jobs per (sector, skill) and the skill's rank in the sector."""
     return AN.skill_demand_by_sector(_records(spark, folder))
 
 
 def skill_demand_by_week(spark, folder):
+    """Distinct jobs and captures listing each skill per calendar week."""
     return AN.skill_demand_by_week(_records(spark, folder))
 
 
 def company_weekly_trend(spark, folder):
+    """Weekly distinct jobs per employer and the change from the previous week."""
     return AN.company_weekly_trend(_records(spark, folder))
 
 
@@ -281,68 +308,84 @@ def city_demand_trend(spark, folder):
 
 
 def repost_rate_by_company(spark, folder):
+    """Share of each employer's jobs ever shown as reposted."""
     return AN.repost_rate_by_company(_records(spark, folder))
 
 
 def experience_by_sector(spark, folder):
+    """Jobs, jobs stating experience, mean and median years per sector."""
     return AN.experience_by_sector(_records(spark, folder))
 
 
 def applicants_rank_in_sector(spark, folder):
+    """Each job's competition rank by latest applicant count within its sector."""
     return AN.applicants_rank_in_sector(_records(spark, folder))
 
 
 def hirer_activity(spark, folder):
+    """Jobs, employers and active period per named hiring-team member."""
     return AN.hirer_activity(_records(spark, folder))
 
 
 def city_remote_mix(spark, folder):
+    """Distinct jobs per city by remote status, in one wide row."""
     return AN.city_remote_mix(_records(spark, folder))
 
 
 def company_size_conflicts(spark, folder):
+    """Employers shown with several size bands, with the band kept."""
     return AN.company_size_conflicts(_records(spark, folder))
 
 
 def applicant_growth_by_job(spark, folder):
+    """Applicant counts at each job's first and last capture."""
     return AN.applicant_growth_by_job(_records(spark, folder))
 
 
 def postings_rollup_category_week(spark, folder):
+    """Records and jobs per category and week, with subtotals and a total."""
     return AN.postings_rollup_category_week(_records(spark, folder))
 
 
 def new_vs_returning_jobs_per_day(spark, folder):
+    """New, returning and cumulative jobs per capture day."""
     return AN.new_vs_returning_jobs_per_day(_records(spark, folder))
 
 
 def duplicate_capture_report(spark, folder):
+    """Repeated rows and repeated captures per capture day."""
     return AN.duplicate_capture_report(TB.raw_postings(spark, folder))
 
 
 def batch_ingest_audit(spark, folder):
+    """Size, repeated landings, delay and failures of each landed batch."""
     return AN.batch_ingest_audit(TB.raw_postings(spark, folder))
 
 
 def category_batch_coverage(spark, folder):
+    """Collection volume and idle days of every configured category."""
     return AN.category_batch_coverage(TB.raw_postings(spark, folder), TB.read_table(spark, folder, "search_categories"))
 
 
 # --------------------------------------------------------------------------- approximate aggregates
 
 def approx_distinct_companies_by_sector(spark, folder):
+    """Estimated distinct employers per sector (HyperLogLog)."""
     return AP.approx_distinct_companies_by_sector(_records(spark, folder))
 
 
 def approx_distinct_jobs_per_day(spark, folder):
+    """Estimated distinct jobs per category and capture day (HyperLogLog)."""
     return AP.approx_distinct_jobs_per_day(_records(spark, folder))
 
 
 def approx_applicant_quantiles(spark, folder):
+    """Approximate applicant percentiles per job type over distinct observations."""
     return AP.approx_applicant_quantiles(TB.warehouse(spark, folder).job_listings)
 
 
 def approx_top_skills(spark, folder):
+    """The most requested skills by an approximate one-pass count."""
     return AP.approx_top_skills(_records(spark, folder))
 
 
@@ -395,34 +438,42 @@ def _page_parts(spark, folder):
 
 
 def empty_result_pages(spark, folder):
+    """Stored pages that report no matching jobs."""
     return EX.empty_result_pages(_page_parts(spark, folder))
 
 
 def page_job_cards(spark, folder):
+    """Every job card of every stored page with its fields and flags."""
     return EX.page_job_cards(_page_parts(spark, folder))
 
 
 def page_card_titles(spark, folder):
+    """Titles from pages in the title-only card layout."""
     return EX.page_card_titles(_page_parts(spark, folder))
 
 
 def page_job_ids(spark, folder):
+    """The opened posting's id from each page URL."""
     return EX.page_job_ids(TB.read_table(spark, folder, "job_pages"))
 
 
 def page_hirers(spark, folder):
+    """The hiring-team member shown on each opened posting."""
     return EX.page_hirers(_page_parts(spark, folder))
 
 
 def page_insights(spark, folder):
+    """The opened posting's insight items, classified."""
     return EX.page_insights(_page_parts(spark, folder))
 
 
 def page_stats_and_skills(spark, folder):
+    """The opened posting's stats line, capture date and matched skills."""
     return EX.page_stats_and_skills(_page_parts(spark, folder))
 
 
 def page_descriptions(spark, folder):
+    """The opened posting's description text."""
     return EX.page_descriptions(_page_parts(spark, folder))
 
 
@@ -437,14 +488,17 @@ def extract_pages_to_raw_zone(spark, folder):
 # --------------------------------------------------------------------------- graphs and similarity
 
 def repost_clusters(spark, folder):
+    """Clusters of job ids linked by shared descriptions or role, transitively."""
     return GR.repost_clusters(_records(spark, folder))
 
 
 def employer_hirer_components(spark, folder):
+    """Employers connected through shared named hiring-team members."""
     return GR.employer_hirer_components(_records(spark, folder))
 
 
 def near_duplicate_descriptions(spark, folder):
+    """Pairs of jobs whose latest descriptions are near copies."""
     latest = AN.latest_per_job(_records(spark, folder), ["job_description"])
     return SM.near_duplicate_descriptions(latest)
 
@@ -461,16 +515,20 @@ def _latest(spark, folder):
 
 
 def job_type_classifier(spark, folder):
+    """Predicted job type for every job, trained without the held-out jobs."""
     return ML.job_type_classifier(_latest(spark, folder))
 
 
 def sector_classifier(spark, folder):
+    """Predicted sector for every job, trained without the held-out jobs."""
     return ML.sector_classifier(_latest(spark, folder))
 
 
 def applicants_regression(spark, folder):
+    """Predicted applicant count for every job from its attributes."""
     return ML.applicants_regression(_latest(spark, folder))
 
 
 def description_topic_clusters(spark, folder):
+    """Topic cluster of every job's latest description."""
     return ML.description_topic_clusters(_latest(spark, folder))
