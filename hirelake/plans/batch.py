@@ -252,12 +252,9 @@ def dashboard_report_bundle_compat(spark, folder):
     return R.report_bundle(TB.warehouse(spark, folder, legacy=True, materialize=True))
 
 
-
-
 # --------------------------------------------------------------------------- job-level analytics
 
 
-
 def _records(spark, folder, extra: list[str] | None = None):
     records = TB.distinct_raw(spark, folder)
     keep = cleaning.LINEAGE
