@@ -70,3 +70,14 @@ def test_legacy_fact_uses_first_created_rows(spark, sf_small):
     first_remote = (w.locations.groupBy("city").agg(F.min_by("remote_status", "first_seen").alias("first")))
     joined = f.filter(F.col("location_id").isNotNull()).join(first_remote, "city")
     assert joined.filter(F.col("remote_status") != F.col("first")).count() == 0
+
+
+def test_batch_file_load_is_idempotent(spark, sf_small, workdir):
+    files = TB.read_table(spark, sf_small, "batch_files")
+    root = os.path.join(workdir, "files")
+    outcome = {r["file_path"]: (r["status"], r["records"]) for r in loads.load_batch_files(spark, files, root).collect()}
+    first = counts(loads.table_counts(spark, root))
+    loads.load_batch_files(spark, files.unionAll(files.limit(2)), root)   # a rerun with two files twice
+    assert counts(loads.table_counts(spark, root)) == first
+    assert all(s in ("loaded", "empty", "rejected") for s, _ in outcome.values())
+    assert all(n == 0 for s, n in outcome.values() if s != "loaded")
