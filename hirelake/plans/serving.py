@@ -42,14 +42,19 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         reason.alias("reason"))
 
 
-def fact_cube(w: Warehouse) -> DataFrame:
+def fact_cube(w: Warehouse, shapes: list[tuple[int, ...]] | None = None) -> DataFrame:
     """Counts and applicant sums per cube cell, with a flag per column telling
-    whether the cell is grouped on it (0) or rolled over it (1)."""
+    whether the cell is grouped on it (0) or rolled over it (1).
+
+    ``shapes`` lists the flag tuples requests use; only those grouping sets
+    are built (all 32 when None)."""
     fine = w.job_listings.groupBy(*DIMS).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("applicants").alias("_s"))
-    return fine.cube(*DIMS).agg(
-        F.sum("_n").alias("n"), F.sum("_s").alias("s"),
-        *[F.grouping(c).alias(f"g_{c}") for c in DIMS])
+    aggs = [F.sum("_n").alias("n"), F.sum("_s").alias("s"), *[F.grouping(c).alias(f"g_{c}") for c in DIMS]]
+    if shapes is None:
+        return fine.cube(*DIMS).agg(*aggs)
+    sets = [[c for c, flag in zip(DIMS, shape) if flag == 0] for shape in shapes]
+    return fine.groupingSets(sets, *DIMS).agg(*aggs)
 
 
 def serve_requests(w: Warehouse, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -68,7 +73,11 @@ def serve_requests(w: Warehouse, requests: DataFrame) -> tuple[DataFrame, DataFr
         F.when(_given("job_type"), 0).otherwise(1).alias("k_g_job_type"),
         F.when(F.col("_start").isNotNull(), 0).otherwise(1).alias("k_g_capture_date"),
         F.when(bounds, 0).otherwise(1).alias("k_g_applicants"))
-    cube = fact_cube(w)
+    # The distinct filter shapes of the requests (at most 32 rows) pick the
+    # grouping sets to build.
+    shape_cols = [f"k_g_{c}" for c in DIMS]
+    shapes = [tuple(int(v) for v in r) for r in keyed.select(*shape_cols).distinct().collect()]
+    cube = fact_cube(w, shapes or [tuple(1 for _ in DIMS)])
     cond = [cube[f"g_{c}"] == keyed[f"k_g_{c}"] for c in DIMS]
     cond += [cube[c].eqNullSafe(keyed[f"k_{c}"]) for c in ("company_name", "city", "job_type")]
     joined = keyed.join(cube, cond, "inner")
