@@ -40,7 +40,7 @@ def _rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(row, min_size=1, max_size=25))
 def test_partitioning_and_order_do_not_change_results(spark, rows):
     raw = _raw(spark, rows)
@@ -54,7 +54,7 @@ def test_partitioning_and_order_do_not_change_results(spark, rows):
         cleaning.clean_postings(cleaning.distinct_records(raw)))
 
 
-@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(row, min_size=1, max_size=25), st.sampled_from(COMPANIES + ["nobody"]))
 def test_filters_keep_every_group(spark, rows, company):
     w = build_warehouse(cleaning.clean_with_lineage(_raw(spark, rows)))
