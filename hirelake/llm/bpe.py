@@ -15,7 +15,7 @@ from heapq import heappop, heappush
 
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -146,3 +146,12 @@ def decoder(spark: SparkSession, ranks_path: str):
 def ids_digest(ids: Column) -> Column:
     """SHA-256 of the decimal ids joined by one space."""
     return F.sha2(F.concat_ws(" ", ids.cast("array<string>")), 256)
+
+
+def round_trip(documents: DataFrame, ranks_path: str) -> DataFrame:
+    """doc_id, n_tokens, ids_sha256 and decoded_sha256: every text encoded, and the ids decoded again."""
+    spark = documents.sparkSession
+    encode, decode = encoder(spark, ranks_path), decoder(spark, ranks_path)
+    ids = documents.select("doc_id", encode("text").alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest(F.col("ids")).alias("ids_sha256"),
+                      F.sha2(decode("ids"), 256).alias("decoded_sha256"))

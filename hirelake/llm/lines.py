@@ -22,20 +22,23 @@ def _chunk_starts(rolled: Column, n: Column) -> Column:
     return F.concat(F.array(F.lit(0)), F.filter(inner, lowest))
 
 
-def _chunked(documents: DataFrame) -> DataFrame:
-    """One row per chunk of two or more lines that holds more than blanks."""
+def _chunks(documents: DataFrame) -> DataFrame:
+    """Hashes of each chunk of two or more lines that holds more than blanks:
+    doc_id, version (of the text), start, n_lines, h1, h2."""
     lines = (documents.filter(F.col("text").contains("\n"))
-             .select("doc_id", F.xxhash64("text").alias("_row"), F.split("text", "\n", -1).alias("_lines"))
+             .select("doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n", -1).alias("_lines"))
              .withColumn("_hashes", F.transform("_lines", lambda x: F.xxhash64(x)))
              .withColumn("_rolled", F.transform("_hashes", lambda h, i: F.xxhash64(h, F.get("_hashes", i + 1))))
              .withColumn("_starts", _chunk_starts(F.col("_rolled"), F.size("_lines"))))
-    last = F.coalesce(F.get("_starts", F.col("_k") + 1), F.size("_lines"))
-    return (lines.select("doc_id", "_row", "_lines", "_starts", F.posexplode("_starts").alias("_k", "start"))
-            .withColumn("n_lines", last - F.col("start"))
-            .withColumn("chunk", F.array_join(F.slice("_lines", F.col("start") + 1, F.col("n_lines")), "\n"))
-            .filter(F.col("chunk").rlike(r"\S"))
-            .select("doc_id", "_row", "start", "n_lines", "chunk",
-                    F.xxhash64("chunk").alias("h1"), F.xxhash64(F.lit(1), "chunk").alias("h2")))
+
+    def chunk(start: Column, k: Column) -> Column:
+        n = F.coalesce(F.get("_starts", k + 1), F.size("_lines")) - start
+        content = F.slice("_lines", start + 1, n)
+        return F.struct(start.alias("start"), n.alias("n_lines"), F.xxhash64(content).alias("h1"), F.hash(F.lit(1), content).alias("h2"),
+                        F.exists(content, lambda line: F.trim(line) != "").alias("full"))
+
+    return (lines.select("doc_id", "version", F.explode(F.transform("_starts", chunk)).alias("_chunk"))
+            .select("doc_id", "version", "_chunk.*").filter("full").drop("full"))
 
 
 def drop_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -46,28 +49,49 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     Of equal chunks the one in the smallest doc_id, and there the first, stays.
     Every input row gives one row; a text may become empty.  Texts that are
     null, empty or of one line stay as they are.  An input column named
-    removed_lines is replaced.  Rows with the same doc_id and
-    text are one document and get the same result.  The two hashes only find
-    candidates: a pair of hashes shared by different bytes removes nothing.
+    removed_lines is replaced.  Rows with the same doc_id and text are one
+    document and get the same result.  Hashes only find candidates: chunks that
+    share a hash but not their bytes stay.
     """
     place = (F.coalesce("doc_id", F.lit(-1)).cast("decimal(20,0)") * F.lit(2 ** 31).cast("decimal(10,0)") + F.col("start")).cast("decimal(38,0)")
-    chunks = _chunked(documents.select("doc_id", "text")).withColumn("place", place)
-    places = staged(chunks.select("doc_id", "_row", "start", "n_lines", "h1", "h2", "place"), "chunks")
-    texts = chunks.groupBy("h1", "h2", "chunk").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
-    repeated = (texts.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("n"), F.min("first").alias("first"))
-                .filter("texts = 1 and n > 1").select("h1", "h2", "first"))
-    later = places.join(repeated, ["h1", "h2"]).filter("place != first")
-    cuts = (later.groupBy(F.col("doc_id").alias("_doc"), F.col("_row").alias("_cut_row"))
-            .agg(F.collect_set(F.struct("start", "n_lines")).alias("_cuts")))
-    gone = F.flatten(F.transform("_cuts", lambda c: F.sequence(c["start"], c["start"] + c["n_lines"] - 1)))
-    rows = documents.select("doc_id", "text", F.struct(*documents.columns).alias("_row"))
-    joined = (rows.join(cuts, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_cut_row")), "left")
-              .withColumn("_gone", gone))
+    chunks = staged(_chunks(documents.select("doc_id", "text")).withColumn("place", place), "chunks")
+    repeated = chunks.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first")).filter("n > 1").drop("n")
+    found = F.struct("start", "n_lines", "h1", "h2", (F.col("place") != F.col("first")).alias("later"))
+    marks = (chunks.join(repeated, ["h1", "h2"]).groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"))
+             .agg(F.collect_set(found).alias("_marks")))
+    rows = documents.select("doc_id", "text", F.struct(*[c for c in documents.columns if c != "text"]).alias("_row"))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_version"))
+    marked = staged(rows.join(marks.hint("shuffle_hash"), same, "left").select("doc_id", "text", "_row", "_marks"), "marked")
+    bytes_of = (marked.filter("_marks is not null").select(F.split("text", "\n", -1).alias("_lines"), "_marks")
+                .select(F.explode(F.transform("_marks", lambda m: F.struct(
+                    m["h1"].alias("h1"), m["h2"].alias("h2"), F.array_join(F.slice("_lines", m["start"] + 1, m["n_lines"]), "\n").alias("chunk")))).alias("_c"))
+                .select("_c.*"))
+    clashes = staged(bytes_of.groupBy("h1", "h2").agg(F.min("chunk").alias("a"), F.max("chunk").alias("b")).filter("a != b").select("h1", "h2"), "clashes")
+    later = F.filter("_marks", lambda m: m["later"])
+    if not clashes.isEmpty():
+        marked = _without(marked, clashes)
+    gone = F.flatten(F.transform(later, lambda m: F.sequence(m["start"], m["start"] + m["n_lines"] - 1)))
+    return _cut(marked.withColumn("_gone", gone), documents)
+
+
+def _without(marked: DataFrame, clashes: DataFrame) -> DataFrame:
+    """Marks whose hashes stand for different bytes taken out."""
+    bad = (marked.select("doc_id", F.xxhash64("text").alias("_version"), F.explode("_marks").alias("_mark"))
+           .join(clashes, (F.col("_mark.h1") == F.col("h1")) & (F.col("_mark.h2") == F.col("h2")))
+           .groupBy(F.col("doc_id").alias("_doc"), "_version").agg(F.collect_set("_mark").alias("_bad")))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_version"))
+    return (marked.join(bad, same, "left").withColumn("_marks", F.when(F.col("_bad").isNull(), F.col("_marks")).otherwise(F.array_except("_marks", "_bad")))
+            .select("doc_id", "text", "_row", "_marks"))
+
+
+def _cut(marked: DataFrame, documents: DataFrame) -> DataFrame:
+    """The columns of ``documents`` with the lines in ``_gone`` taken out of the text."""
+    changed = F.size("_gone") > 0
     kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    unchanged = F.col("_gone").isNull()
-    changed = {"text": F.when(unchanged, F.col("text")).otherwise(kept)}
-    if "n_chars" in documents.columns:
-        counted = F.length(changed["text"]).cast(documents.schema["n_chars"].dataType)
-        changed["n_chars"] = F.when(unchanged, F.col("_row.n_chars")).otherwise(counted)
-    columns = [changed.get(c, F.col("_row")[c]).alias(c) for c in documents.columns if c != "removed_lines"]
-    return joined.select(*columns, F.coalesce(F.size("_gone"), F.lit(0)).alias("removed_lines"))
+    cut = marked.select("_row", F.when(changed, kept).otherwise(F.col("text")).alias("text"),
+                        changed.alias("_changed"), F.when(changed, F.size("_gone")).otherwise(0).alias("removed_lines"))
+    columns = {c: F.col("_row")[c] for c in documents.columns if c not in ("text", "removed_lines")}
+    if "n_chars" in columns:
+        counted = F.length("text").cast(documents.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.coalesce("_changed", F.lit(False)), counted).otherwise(columns["n_chars"])
+    return cut.select(*[F.col("text") if c == "text" else columns[c].alias(c) for c in documents.columns if c != "removed_lines"], "removed_lines")

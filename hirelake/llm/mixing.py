@@ -46,7 +46,7 @@ def source_targets(sources: DataFrame, weights: Sequence[float], share: float, l
     left = F.col("_total") - F.coalesce(F.sum("_cap").over(by_room), F.lit(0.0))
     still = F.sum("_weight").over(everything) - F.coalesce(F.sum("_weight").over(by_room), F.lit(0.0))
     levels = ranked.withColumn("_level", left / still)
-    level = F.min(F.when(F.col("_level") <= F.col("_room"), F.col("_level"))).over(everything)
+    level = F.min(F.when(F.col("_level") <= F.col("_room"), F.struct("_room", "_place", "_level"))).over(everything)["_level"]
     return (levels.withColumn("target", F.coalesce(F.least("_cap", F.col("_weight") * level), F.col("_cap")))
             .select("source", "source_size", "target"))
 
@@ -108,3 +108,27 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), shar
     rounds = F.floor(F.col("_take") / F.col("cell_size")) * F.col("size")
     taken = F.when(F.col("size") > 0, rounds + overlap(F.lit(0)) + overlap(F.col("cell_size"))).otherwise(0)
     return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+
+
+def mixed_texts(documents: DataFrame, **options) -> DataFrame:
+    """The mixture itself, in the columns of ``documents``: each document as often
+    as it is taken, the last time perhaps only its first words.
+
+    ``n_chars`` follows the text where the table has it.  Documents without words
+    are not taken.  Rows with equal doc_id, source and size are taken alike.
+    """
+    size = count_words(F.col("text"))
+    plan = (mix_sources(documents, **options).filter("taken > 0")
+            .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_from"), F.col("size").alias("_words")).agg(F.max("taken").alias("_taken")))
+    rows = documents.select("doc_id", "source", "text", size.alias("_size"), F.struct(*documents.columns).alias("_row"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_from")) & (F.col("_size") == F.col("_words"))
+    rest = (F.col("_taken") % F.col("_size")).cast("int")
+    # A piece is a word with the blanks before it.
+    words = F.split("text", f"(?<=[^{BLANK}])(?=[{BLANK}])")
+    part = F.when(rest > 0, F.array(F.array_join(F.slice(words, 1, rest), ""))).otherwise(F.array().cast("array<string>"))
+    texts = F.concat(F.array_repeat("text", F.floor(F.col("_taken") / F.col("_size")).cast("int")), part)
+    taken = rows.join(plan, same).select("_row", F.explode(texts).alias("_text"))
+    changed = {"text": F.col("_text")}
+    if "n_chars" in documents.columns:
+        changed["n_chars"] = F.length("_text").cast(documents.schema["n_chars"].dataType)
+    return taken.select(*[changed.get(c, F.col("_row")[c]).alias(c) for c in documents.columns])
