@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +64,7 @@ def window_groups(texts: pa.Array, window: int = WINDOW, start: int = START) ->
 
 
 class SuffixIndex:
-    """Sorted suffix keys in levels; level k holds 2**k batches."""
+    """Suffix keys, partitioned by hash and sorted, in levels; level k holds 2**k batches."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
@@ -74,12 +75,13 @@ class SuffixIndex:
         repeats, in itself or from earlier batches."""
         while both := [k for k in self.levels if k + 1000 in self.levels]:
             k = both[0]
-            merged = staged(self.levels.pop(k).union(self.levels.pop(k + 1000)).distinct().orderBy("key"), "suffix-level")
+            merged = staged(self.levels.pop(k).union(self.levels.pop(k + 1000)).distinct().sortWithinPartitions("key"), "suffix-level")
             self.levels[k + 1 if k + 1 not in self.levels else k + 1001] = merged
-        batch = staged(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).orderBy("key"), "suffix-batch")
+        batch = staged(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).sortWithinPartitions("key"), "suffix-batch")
         found = batch.filter("n > 1").select("key")
-        for level in self.levels.values():
-            found = found.union(batch.select("key").join(level, "key", "left_semi"))
+        if self.levels:
+            earlier = reduce(DataFrame.union, self.levels.values())
+            found = found.union(batch.select("key").join(earlier, "key", "left_semi"))
         self.levels[0 if 0 not in self.levels else 1000] = batch.select("key")
         return found
 
@@ -134,14 +136,14 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, batches: int = 4)
                 rows = batch.slice(part.start, part.stop - part.start)
                 found = window_groups(rows["text"], window)
                 row = pa.array(found.pop("row"))
+                found = {"place": found["first"] << 16 | found["n"], "key": found["key"], "joint": found["joint"]}
                 yield pa.RecordBatch.from_arrays(
                     [rows["doc_id"].take(row), rows["version"].take(row), *(pa.array(x) for x in found.values())],
                     ["doc_id", "version", *found])
 
     long_texts = texts.filter(F.octet_length("text") >= window)
-    entries = staged(long_texts.mapInArrow(groups, "doc_id long, version long, first long, n long, key long, joint long")
-                     .withColumn("batch", F.pmod(F.xxhash64("version"), F.lit(batches)))
-                     .withColumns({"first": F.col("first").cast("int"), "n": F.col("n").cast("int")}), "suffixes")
+    entries = staged(long_texts.mapInArrow(groups, "doc_id long, version long, place long, key long, joint long")
+                     .withColumn("batch", F.pmod(F.xxhash64("version"), F.lit(batches)).cast("byte")), "suffixes")
     index = SuffixIndex(spark)
     repeated = None
     for k in range(batches):
@@ -149,13 +151,14 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, batches: int = 4)
         repeated = found if repeated is None else repeated.union(found)
     candidates = staged(entries.drop("batch").join(repeated.distinct(), "key"), "candidates")
     joint = candidates.groupBy("key", "joint").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "version", "first", "n")).alias("at"))
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "version", "place")).alias("at"))
     joint = staged(joint, "joint")
+    first, n = (lambda place: F.shiftright(place, 16).cast("int")), (lambda place: place.bitwiseAND(65535).cast("int"))
     settled = (candidates.join(joint.filter("copies > 1").select("key", "joint"), ["key", "joint"])
-               .select("doc_id", "version", F.struct(F.col("first").alias("a"), (F.col("first") + F.col("n") - 1 + window).alias("b")).alias("span")))
+               .select("doc_id", "version", F.struct(first(F.col("place")).alias("a"), (first(F.col("place")) + n(F.col("place")) - 1 + window).alias("b")).alias("span")))
     open_keys = joint.groupBy("key").agg(F.count(F.lit(1)).alias("pieces"), F.min("copies").alias("least")).filter("pieces > 1 and least = 1")
     wanted = (joint.join(open_keys, "key")
-              .select("at.doc_id", "at.version", F.struct("key", "pieces", "at.first", "at.n").alias("piece")))
+              .select("at.doc_id", "at.version", F.struct("key", "pieces", first(F.col("at.place")).alias("first"), n(F.col("at.place")).alias("n")).alias("piece")))
     known = (settled.withColumn("piece", F.lit(None).cast(wanted.schema["piece"].dataType))
              .unionByName(wanted.withColumn("span", F.lit(None).cast(settled.schema["span"].dataType)))
              .groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"))
