@@ -164,7 +164,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, batches: int = 4)
              .groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"))
              .agg(F.collect_list("span").alias("spans"), F.collect_list("piece").alias("pieces")))
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version"))
-    return _finished(texts.join(known, same, "left").drop("_doc", "_version"), window)
+    return _finished(staged(texts.join(known, same, "left").drop("_doc", "_version"), "texts"), window)
 
 
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
@@ -172,7 +172,7 @@ RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 def _finished(documents: DataFrame, window: int) -> DataFrame:
     """Compares the open pieces of the documents and takes all repeated spans out."""
-    opened = staged(documents.filter(F.size("pieces") > 0), "edges")
+    opened = documents.filter(F.size("pieces") > 0)
     plain = documents.filter(F.coalesce(F.size("pieces"), F.lit(0)) <= 0)
 
     def take(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
