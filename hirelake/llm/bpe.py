@@ -13,7 +13,9 @@ import base64
 from collections.abc import Iterator
 from heapq import heappop, heappush
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pre-tokens remembered by one task, and the longest one worth remembering.
-CACHED_PIECES = 300_000
+CACHED_PIECES = 800_000
 CACHED_LENGTH = 48
 
 
@@ -34,51 +36,52 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one pre-token: always the lowest rank first, leftmost on ties."""
     if piece in ranks:
         return [ranks[piece]]
-    n = len(piece)
+    n, rank_of = len(piece), ranks.get
     after = list(range(1, n + 1))
     before = list(range(-1, n - 1))
-    pair: list[int | None] = [None] * n
+    pair = [rank_of(piece[i:i + 2]) for i in range(n - 1)]
+    pair.append(None)
     buckets: dict[int, list[int]] = {}
     leaves: dict[int, int] = {}
     summary = 0
-    rank_of = ranks.get
-    changed = [(i, rank_of(piece[i:i + 2])) for i in range(n - 1)]
-    while True:
-        for i, rank in changed:
-            pair[i] = rank
-            if rank is not None:
-                bucket = buckets.get(rank)
-                if bucket:
-                    heappush(bucket, i)
-                else:
-                    buckets[rank] = [i]
-                    leaves[rank >> 8] = leaves.get(rank >> 8, 0) | 1 << (rank & 255)
-                    summary |= 1 << (rank >> 8)
-        if not summary:
-            break
+    for i, rank in enumerate(pair):
+        if rank is not None:
+            if rank in buckets:
+                buckets[rank].append(i)
+            else:
+                buckets[rank] = [i]
+                leaves[rank >> 8] = leaves.get(rank >> 8, 0) | 1 << (rank & 255)
+                summary |= 1 << (rank >> 8)
+    while summary:
         high = (summary & -summary).bit_length() - 1
         leaf = leaves[high]
         rank = high << 8 | (leaf & -leaf).bit_length() - 1
         bucket = buckets[rank]
         i = heappop(bucket)
         if not bucket:
+            del buckets[rank]
             leaves[high] = leaf = leaf & (leaf - 1)
             if not leaf:
                 summary &= summary - 1
-        changed = []
         if pair[i] != rank:
             continue
         gone = after[i]
-        end = after[gone]
-        after[i] = end
-        pair[gone] = None
+        after[i] = end = after[gone]
+        pair[gone] = pair[i] = None
+        changed = ((i, i, after[end]),) if end < n else ()
         if end < n:
             before[end] = i
-            changed.append((i, rank_of(piece[i:after[end]])))
-        else:
-            pair[i] = None
         if i:
-            changed.append((before[i], rank_of(piece[before[i]:end])))
+            changed += ((before[i], before[i], end),)
+        for at, start, stop in changed:
+            pair[at] = new = rank_of(piece[start:stop])
+            if new is not None:
+                if new in buckets:
+                    heappush(buckets[new], at)
+                else:
+                    buckets[new] = [at]
+                    leaves[new >> 8] = leaves.get(new >> 8, 0) | 1 << (new & 255)
+                    summary |= 1 << (new >> 8)
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i:after[i]]])
@@ -87,11 +90,16 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class Codec:
-    """Encodes texts to token ids and back."""
+    """Encodes texts to token ids and back.
+
+    It is sent to the tasks as the content of the rank file, and a Python worker
+    keeps it, with the pre-tokens it knows, from task to task."""
 
     def __init__(self, content: bytes):
+        self.content = content
         self.ranks = read_ranks(content)
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        tokens = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.large_binary())
         self.pieces = regex.compile(SPLIT_PATTERN).findall
         self.known: dict[str, list[int]] = {}
 
@@ -108,8 +116,15 @@ class Codec:
             ids += found
         return ids
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def __reduce__(self):
+        return Codec, (self.content,)
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of every list of ids; the tokens' bytes lie one after the other, so only the bounds are new."""
+        joined = self.tokens.take(lists.flatten())
+        ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))])
+        bounds = np.frombuffer(joined.buffers()[1], np.int64)[joined.offset:][ends] if len(joined) else np.zeros(len(lists) + 1, np.int64)
+        return pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(bounds.tobytes()), joined.buffers()[2]]).cast(pa.binary())
 
 
 def _file_content(spark: SparkSession, path: str) -> bytes:
@@ -119,26 +134,24 @@ def _file_content(spark: SparkSession, path: str) -> bytes:
 
 def encoder(spark: SparkSession, ranks_path: str):
     """Column function: text to ``array<int>`` of token ids; null gives no tokens."""
-    content = spark.sparkContext.broadcast(_file_content(spark, ranks_path))
+    codec = spark.sparkContext.broadcast(Codec(_file_content(spark, ranks_path)))
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(content.value)
         for texts in batches:
-            yield pa.array([codec.encode(t.as_py() or "") for t in texts], pa.list_(pa.int32()))
+            yield pa.array([codec.value.encode(t.as_py() or "") for t in texts], pa.list_(pa.int32()))
 
     return encode
 
 
 def decoder(spark: SparkSession, ranks_path: str):
     """Column function: token ids to the bytes they stand for; null gives no bytes."""
-    content = spark.sparkContext.broadcast(_file_content(spark, ranks_path))
+    codec = spark.sparkContext.broadcast(Codec(_file_content(spark, ranks_path)))
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(content.value)
         for lists in batches:
-            yield pa.array([codec.decode(ids.as_py() or []) for ids in lists], pa.binary())
+            yield codec.value.decode(lists)
 
     return decode
 

@@ -88,24 +88,25 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), shar
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sources, weights, share, limit).withColumnRenamed("source", "_source")
     wanted = staged(cells.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-                    .withColumn("votes", F.col("target") * F.col("cell_size") / F.col("source_size")), "votes")
+                    .withColumn("votes", F.col("target") * F.col("cell_size") / F.greatest("source_size", F.lit(1))), "votes")
     quotas = block_quotas(wanted, block_words).select(F.col("shard").alias("_qshard"), F.col("source").alias("_qsource"), "blocks")
     plan = (wanted.join(quotas, (F.col("shard") == F.col("_qshard")) & F.col("source").eqNullSafe(F.col("_qsource")), "left")
             .select(F.col("shard").alias("_shard"), F.col("source").alias("_source"), "cell_size", "source_size", "target",
                     F.least(F.coalesce("blocks", F.lit(0)) * block_words,
                             F.floor(F.col("cell_size") * float(limit))).alias("_take")))
-    start = F.pmod(F.xxhash64(F.lit(seed + 1), "shard", "source"), F.ceil(F.col("cell_size") / block_words)) * block_words
+    room = F.greatest("cell_size", F.lit(1))
+    start = F.pmod(F.xxhash64(F.lit(seed + 1), "shard", "source"), F.ceil(room / block_words)) * block_words
     order = (Window.partitionBy("shard", "source").orderBy(F.xxhash64(F.lit(seed + 2), "doc_id"), "doc_id", "size")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     placed = (dealt.withColumn("_end", F.sum("size").over(order))
               .join(plan, (F.col("shard") == F.col("_shard")) & F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-              .withColumn("_from", start).withColumn("_rest", F.col("_take") % F.col("cell_size")))
+              .withColumn("_from", start).withColumn("_rest", F.col("_take") % room))
 
     def overlap(shift: Column) -> Column:
         first = F.greatest(F.col("_end") - F.col("size"), F.col("_from") - shift)
         return F.greatest(F.lit(0), F.least(F.col("_end"), F.col("_from") + F.col("_rest") - shift) - first)
 
-    rounds = F.floor(F.col("_take") / F.col("cell_size")) * F.col("size")
+    rounds = F.floor(F.col("_take") / room) * F.col("size")
     taken = F.when(F.col("size") > 0, rounds + overlap(F.lit(0)) + overlap(F.col("cell_size"))).otherwise(0)
     return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
 

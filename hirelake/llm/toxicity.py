@@ -119,7 +119,8 @@ def choose_terms(examples: DataFrame, terms: int) -> list[tuple[str, int]]:
     counted = (examples.mapInArrow(count, "term string, n long, marked long").groupBy("term")
                .agg(F.sum("n").alias("n"), F.sum("marked").alias("marked")).filter((F.col("n") >= 5) & (F.col("n") < total))
                .withColumn("difference", F.pow(F.col("marked") - expected, 2) / spread))
-    return [(r["term"], r["n"]) for r in counted.orderBy(F.desc("difference"), "term").limit(terms).collect()]
+    # Above 10.8 a difference arises by chance once in a thousand terms.
+    return [(r["term"], r["n"]) for r in counted.filter("difference > 10.8").orderBy(F.desc("difference"), "term").limit(terms).collect()]
 
 
 def fit(documents: DataFrame, labels: DataFrame, held_out: Column, sample: int = 6000, terms: int = 1000, neighbours: int = 15) -> Scorer:
