@@ -2,8 +2,8 @@
 
 Spark's JSON reader is lenient by default (single quotes, trailing text after
 the first value).  These helpers read strictly: single quotes are rejected, and
-validity is tested by embedding the text as the value of a wrapper object, so
-anything after the first JSON value makes the wrapper malformed.
+a text is embedded in a wrapper, an object or an array that must have exactly one
+element, so anything after the first JSON value makes it invalid.
 """
 
 from __future__ import annotations
@@ -26,9 +26,16 @@ _WRAPPED = T.StructType([T.StructField("v", T.StringType()), T.StructField(CORRU
 
 
 def parse(col: Column | str, schema: T.DataType) -> Column:
-    """``from_json`` with strict options.  Malformed or non-object text gives
-    NULL fields (and ``_corrupt_record`` when the schema declares it)."""
-    return F.from_json(col, schema, STRICT)
+    """``from_json`` with strict options.  Malformed text, text that goes on after
+    its first value and text other than an object give NULL."""
+    c = F.col(col) if isinstance(col, str) else col
+    wrapper = F.from_json(F.concat(F.lit('{"v":['), c, F.lit("]}")), _list_of(schema), STRICT)["v"]
+    return F.when(F.size(wrapper) == 1, F.get(wrapper, F.lit(0)))
+
+
+def _list_of(schema: T.DataType | str) -> T.StructType:
+    element = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return T.StructType([T.StructField("v", T.ArrayType(element))])
 
 
 def _wrapped(col: Column | str) -> Column:
@@ -40,7 +47,8 @@ def is_valid_json(col: Column | str) -> Column:
     """True when the text is exactly one JSON value (surrounding whitespace
     allowed); NULL for NULL input."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.isNotNull(), _wrapped(c)[CORRUPT].isNull())
+    elements = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(T.StringType()), STRICT)
+    return F.when(c.isNotNull(), _wrapped(c)[CORRUPT].isNull() & F.coalesce(F.size(elements) == 1, F.lit(False)))
 
 
 def first_token(col: Column | str) -> Column:
@@ -60,3 +68,8 @@ def unwrap_string(col: Column | str) -> Column:
     """Decode one layer of a JSON string literal; NULL when the text is not a
     valid JSON value.  A non-string value comes back as its compact JSON text."""
     return _wrapped(col)["v"]
+
+
+def has_error_key(col: Column | str) -> Column:
+    """True when the text is an object with a key ``error`` or ``error2``, whatever its value."""
+    return F.coalesce(F.arrays_overlap(F.json_object_keys(col), F.array(F.lit("error"), F.lit("error2"))), F.lit(False))

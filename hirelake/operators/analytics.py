@@ -114,93 +114,7 @@ def _versions(points: DataFrame) -> DataFrame:
     versions = starts.withColumn("valid_to", F.lead("batch_ts").over(w))
     return versions.select(
         "job_id", F.col("batch_ts").alias("valid_from"), "valid_to",
-        F.col("valid_to").isNull().alias("is_current"), *TRACKED, F.col("_order").alias("_from_order"))
-
-
-HOT_JOB_ROWS = 5_000_000
-
-
-def _versions_ranged(points: DataFrame) -> DataFrame:
-    """The same versions as :func:`_versions` without a per-job window.
-
-    Points are range-partitioned on (job_id, capture order), so a job with a
-    very large number of captures is split over many tasks.  Each task marks
-    version starts and links each start to the next one; the only
-    information crossing task boundaries is one boundary row per partition
-    (the last point and the first start of each), which is bounded by the
-    partition count, not the data."""
-    spark = points.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (points.repartitionByRange(parts, "job_id", "_order").sortWithinPartitions("job_id", "_order")
-              .withColumn("_pid", F.spark_partition_id()).checkpoint())
-    tup = F.struct(*TRACKED)
-    last = {r["_pid"]: (r["_l"]["job_id"], tuple(r["_l"]["t"])) for r in ranged.groupBy("_pid").agg(
-        F.max_by(F.struct("job_id", tup.alias("t")), F.struct("job_id", "_order")).alias("_l")).collect()}
-    fields = ranged.schema
-
-    def mark(batches):
-        # One iterator is one partition; its batches arrive in order, so the
-        # previous point carries over from batch to batch.
-        prev, first = None, True
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if first:
-                pid = int(pdf["_pid"].iloc[0])
-                prev = last.get(max((p for p in last if p < pid), default=None))
-                first = False
-            keys = list(zip(pdf["job_id"], zip(*[pdf[c] for c in TRACKED])))
-            starts = []
-            for job, t in keys:
-                starts.append(prev is None or prev[0] != job or not _same(prev[1], t))
-                prev = (job, t)
-            yield pdf.assign(_start=starts)
-
-    schema = T.StructType(fields.fields + [T.StructField("_start", T.BooleanType())])
-    marked = ranged.mapInPandas(mark, schema).filter("_start").drop("_start").checkpoint()
-    firsts = {r["_pid"]: (r["_f"]["job_id"], r["_f"]["batch_ts"]) for r in marked.groupBy("_pid").agg(
-        F.min_by(F.struct("job_id", "batch_ts"), F.struct("job_id", "_order")).alias("_f")).collect()}
-
-    def link(batches):
-        # The last start of each batch waits for the first start of the next
-        # batch (or of the following partitions) to learn where it ends.
-        import pandas as pd
-        pending, pid = None, None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pid = int(pdf["_pid"].iloc[0])
-            if pending is not None:
-                pdf = pd.concat([pending, pdf], ignore_index=True)
-            jobs, ts = list(pdf["job_id"]), list(pdf["batch_ts"])
-            valid_to = [ts[i + 1] if jobs[i + 1] == jobs[i] else None for i in range(len(jobs) - 1)]
-            yield pdf.iloc[:-1].assign(valid_to=pd.Series(valid_to, dtype="datetime64[us]") if valid_to else [])
-            pending = pdf.iloc[-1:].reset_index(drop=True)
-        if pending is not None:
-            after = firsts.get(min((p for p in firsts if p > pid), default=None))
-            end = after[1] if after is not None and after[0] == pending["job_id"].iloc[0] else None
-            yield pending.assign(valid_to=pd.Series([end], dtype="datetime64[us]"))
-
-    linked = marked.mapInPandas(link, T.StructType(marked.schema.fields + [
-        T.StructField("valid_to", T.TimestampType())]))
-    return linked.select(
-        "job_id", F.col("batch_ts").alias("valid_from"), "valid_to",
-        F.col("valid_to").isNull().alias("is_current"), *TRACKED, F.col("_order").alias("_from_order"))
-
-
-def _same(a: tuple, b: tuple) -> bool:
-    """Tuple equality with NULL equal to NULL (pandas gives NaN/None for NULL)."""
-    def norm(v):
-        return None if v is None or (isinstance(v, float) and v != v) else v
-    return all(norm(x) == norm(y) for x, y in zip(a, b))
-
-
-def versions_of(points: DataFrame, hot_rows: int = HOT_JOB_ROWS) -> DataFrame:
-    """Versions by a per-job window, unless some job has more than
-    ``hot_rows`` points, in which case the range-partitioned scan is used."""
-    ship_by_value(sys.modules[__name__])
-    largest = points.groupBy("job_id").count().agg(F.max("count")).first()[0] or 0
-    return _versions_ranged(points) if largest > hot_rows else _versions(points)
+        F.col("valid_to").isNull().alias("is_current"), *TRACKED)
 
 
 def _history_points(records: DataFrame) -> DataFrame:
@@ -208,27 +122,25 @@ def _history_points(records: DataFrame) -> DataFrame:
     return rows.select("job_id", capture_order().alias("_order"), "batch_ts", *TRACKED)
 
 
-def posting_history_versions(records: DataFrame, hot_rows: int = HOT_JOB_ROWS) -> DataFrame:
-    """Type-2 history of the tracked tuple per job (``_from_order`` keeps the
-    capture order of each version's first record, for later merges)."""
-    return versions_of(_history_points(records), hot_rows)
+def posting_history_versions(records: DataFrame) -> DataFrame:
+    """Type-2 history of the tracked tuple per job."""
+    return _versions(_history_points(records))
+
 
+def merge_history(history: DataFrame | None, new: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Merge new records into a stored history.
 
-def merge_history(history: DataFrame | None, records: DataFrame, hot_rows: int = HOT_JOB_ROWS) -> DataFrame:
-    """Merge new records into a stored history.  Jobs without new records keep
-    their versions; for the others the versions are recomputed from their
-    stored version starts plus the new records, which gives the same change
-    points as a recomputation from every record, closes the previous current
-    version and never duplicates a re-landed record."""
-    new = _history_points(records)
-    if history is None:
-        return versions_of(new, hot_rows)
-    touched = new.select("job_id").distinct()
-    kept = history.join(touched, "job_id", "left_anti")
-    stored = history.join(touched, "job_id", "left_semi").select(
-        "job_id", F.col("_from_order").alias("_order"), F.col("valid_from").alias("batch_ts"), *TRACKED)
-    points = stored.unionByName(new).dropDuplicates(["job_id", "_order"])
-    return kept.unionByName(versions_of(points, hot_rows))
+    Jobs without new records keep their versions.  The others are rebuilt from
+    all their records, ``stored`` being those of earlier merges: a late capture
+    may split a version, which the version starts alone cannot show.  Any split
+    and order of batches gives the history of all records at once."""
+    points = _history_points(new)
+    if history is None or stored is None:
+        return _versions(points.dropDuplicates(["job_id", "_order"]))
+    touched = points.select("job_id").distinct()
+    known = _history_points(stored).join(touched, "job_id", "left_semi")
+    rebuilt = _versions(points.unionByName(known).dropDuplicates(["job_id", "_order"]))
+    return history.join(touched, "job_id", "left_anti").unionByName(rebuilt)
 
 
 def _skill_rows(records: DataFrame) -> DataFrame:
@@ -403,18 +315,17 @@ def duplicate_capture_report(raw: DataFrame) -> DataFrame:
 def batch_ingest_audit(raw: DataFrame) -> DataFrame:
     """One row per landed batch: size, repeat landings, delay and failures."""
     insights_obj = F.coalesce(J.is_json_object("job_insights"), F.lit(False))
-    parsed = J.parse("job_insights", "jobID string, error string, error2 string")
-    has_error = parsed["error"].isNotNull() | parsed["error2"].isNotNull()
+    parsed = J.parse("job_insights", "jobID string")
+    has_error = J.has_error_key("job_insights")
     blank = insights_obj & ~has_error & (parsed["jobID"].isNull() | (parsed["jobID"] == ""))
     bad = (insights_obj & has_error) | ~F.coalesce(J.is_valid_json("job_insights"), F.lit(False))
-    per_record = raw.groupBy("batch_id", "record_pos").agg(
+    per_record = raw.withColumns({"_blank": blank, "_bad": bad}).groupBy("batch_id", "record_pos").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.first("job_category").alias("job_category"),
         F.first("batch_ts").alias("batch_ts"),
         F.first("landed_at").alias("landed_at"),
-        F.first("job_insights").alias("job_insights"))
-    flagged = per_record.withColumns({"_blank": blank, "_bad": bad})
-    per_batch = flagged.groupBy("batch_id").agg(
+        F.first("_blank").alias("_blank"), F.first("_bad").alias("_bad"))
+    per_batch = per_record.groupBy("batch_id").agg(
         F.first("job_category").alias("job_category"),
         F.min("batch_ts").alias("batch_ts"),
         F.min("landed_at").alias("landed_at"),

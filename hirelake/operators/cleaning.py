@@ -1,7 +1,7 @@
 """Raw records to flat and clean postings.
 
-All steps are projections over the distinct raw records: no shuffle beyond
-the one de-duplication of landed copies, and no Python evaluation.  Catalyst
+Payloads are parsed in the scan stage.  Copies of a landed record go afterwards, so
+the one shuffle carries the few columns a job needs and no raw payloads.  Catalyst
 prunes each ``from_json`` schema to the fields a query actually reads.
 """
 
@@ -14,18 +14,13 @@ from hirelake.functions import json as J
 from hirelake.functions import text as X
 from hirelake.schemas import (
     CLEAN_FIELDS, CORRUPT, DESCRIPTION_PAYLOAD, DETAILS_PAYLOAD, FLAT_FIELDS,
-    HIRER_PAYLOAD, INSIGHTS_PAYLOAD, RAW_RECORD, SKILLS_PAYLOAD,
+    HIRER_PAYLOAD, INSIGHTS_PAYLOAD, SKILLS_PAYLOAD,
 )
 
 RECORD_KEY = ["batch_id", "record_pos"]
 LINEAGE = ["batch_id", "record_pos", "job_category", "batch_ts", "landed_at"]
 
 
-def read_raw_postings(spark, path: str) -> DataFrame:
-    """Raw posting records from Parquet, with the declared raw schema."""
-    return spark.read.schema(RAW_RECORD).parquet(path)
-
-
 def distinct_records(raw: DataFrame) -> DataFrame:
     """One row per (batch_id, record_pos).  Rows sharing that key are copies of
     one landed record, so any of them may stand for it."""
@@ -139,10 +134,12 @@ def clean_postings(records: DataFrame, keep: list[str] | None = None, legacy_ski
     return clean_from_flat(flat_postings(records, keep), keep, legacy_skills)
 
 
-def clean_with_lineage(raw: DataFrame, legacy_skills: bool = False) -> DataFrame:
+def clean_with_lineage(raw: DataFrame, legacy_skills: bool = False, copies: bool = False) -> DataFrame:
     """Clean postings of the distinct records, carrying category, capture and
-    landing time for grouping and load order."""
-    return clean_postings(distinct_records(raw), LINEAGE, legacy_skills)
+    landing time for grouping and load order.  With ``copies`` repeated landings
+    stay, which spares the shuffle where they cannot change a result."""
+    clean = clean_postings(raw, LINEAGE, legacy_skills)
+    return clean if copies else distinct_records(clean)
 
 
 def posting_stats_fields(records: DataFrame) -> DataFrame:
@@ -179,10 +176,6 @@ def with_job_id(df: DataFrame, source: str = "jobID") -> DataFrame:
 # Payload quality
 # ---------------------------------------------------------------------------
 
-def _has_error(payload: Column) -> Column:
-    return payload["error"].isNotNull() | payload["error2"].isNotNull()
-
-
 def payload_checks(records: DataFrame) -> DataFrame:
     """Per-record quality flags used by validation and monitoring."""
     p = parse_payloads(records)
@@ -190,17 +183,17 @@ def payload_checks(records: DataFrame) -> DataFrame:
     for c in ("details", "hirer_infos", "job_insights", "skills", "specific_description"):
         malformed = malformed | F.coalesce(~J.is_valid_json(c), F.lit(False))
     insights_object = F.coalesce(J.is_json_object("job_insights"), F.lit(False))
-    insights_error = insights_object & _has_error(F.col("_i"))
+    insights_error = insights_object & J.has_error_key("job_insights")
     job_id = F.col("_i")["jobID"]
     return p.select(
         "*",
         malformed.alias("any_malformed"),
         (~F.coalesce(J.is_json_object("details"), F.lit(False))).alias("details_missing"),
-        (F.coalesce(J.is_json_object("hirer_infos"), F.lit(False)) & _has_error(F.col("_h"))).alias("hirer_error"),
+        (F.coalesce(J.is_json_object("hirer_infos"), F.lit(False)) & J.has_error_key("hirer_infos")).alias("hirer_error"),
         insights_object.alias("insights_object"),
         insights_error.alias("insights_error"),
-        (F.coalesce(J.is_json_object("specific_description"), F.lit(False)) & _has_error(F.col("_j"))).alias("description_error"),
-        (insights_object & ~_has_error(F.col("_i")) & (job_id.isNull() | (job_id == ""))).alias("blank_job_id"),
+        (F.coalesce(J.is_json_object("specific_description"), F.lit(False)) & J.has_error_key("specific_description")).alias("description_error"),
+        (insights_object & ~insights_error & (job_id.isNull() | (job_id == ""))).alias("blank_job_id"),
         (F.coalesce(F.size(F.col("_s")["skills"]), F.lit(0)) <= 0).alias("skills_empty"),
     )
 
@@ -242,7 +235,7 @@ def payload_failure_summary(raw: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "CORRUPT", "RECORD_KEY", "read_raw_postings", "distinct_records", "flat_postings",
+    "CORRUPT", "RECORD_KEY", "distinct_records", "flat_postings",
     "clean_postings", "clean_with_lineage", "posting_stats_fields", "posting_experience",
     "posting_city", "posting_skill_lists", "hirer_title_clean", "with_job_id",
     "payload_checks", "validate_raw_records", "payload_failure_summary",

@@ -123,14 +123,6 @@ DIMENSIONS: dict[str, DimSpec] = {
 }
 
 
-def merge_dimension(existing: DataFrame | None, incoming: DataFrame, id_col: str) -> DataFrame:
-    """Rows of ``incoming`` whose key is not stored yet.  Stored rows are never
-    updated, so a reload or an overlapping batch adds nothing."""
-    if existing is None:
-        return incoming
-    return incoming.join(existing.select(id_col), id_col, "left_anti")
-
-
 # ---------------------------------------------------------------------------
 # Distinct observations and the fact
 # ---------------------------------------------------------------------------
@@ -148,11 +140,19 @@ def _link(present: Column, *key: str) -> Column:
     return F.when(present, surrogate_key(*key))
 
 
-def fact_rows(listings: DataFrame, companies: DataFrame, legacy: bool = False) -> DataFrame:
+def _with_company(base: DataFrame, companies: DataFrame) -> DataFrame:
+    comp = companies.select("company_id", F.col("company_name").alias("_dim_company_name"),
+                            F.col("company_size").alias("_dim_company_size"))
+    return base.join(comp, base["_company_name"].eqNullSafe(comp["_dim_company_name"]), "left")
+
+
+def fact_rows(listings: DataFrame, companies: DataFrame | None, legacy: bool = False) -> DataFrame:
     """Fact rows with all eight links and the linked attributes.
 
-    ``companies`` is the stored-plus-new companies table; it is the only
-    dimension met by a join (one row per name, so rows never multiply).
+    ``companies`` is the only dimension met by a join (one row per name, so rows
+    never multiply).  Without it the company link is the key of the name, whether
+    or not a company row exists yet: stored facts are linked this way, and readers
+    resolve the link, so a company whose size arrives with a later load is found.
     """
     conv = condition_columns()
     base = listings.select(
@@ -161,16 +161,18 @@ def fact_rows(listings: DataFrame, companies: DataFrame, legacy: bool = False) -
         "job_title",
         X.applicant_count("applicants").alias("applicants"),
         (F.coalesce(F.col("years_experience"), F.lit(100000)) if legacy else F.col("years_experience")).alias("years_experience"),
-        F.col("company_name").alias("_company_name"),
+        F.col("company_name").alias("_company_name"), surrogate_key("company_name").alias("_company_key"),
         "city", "hiring_team_name", "hirer_job_title", "job_type", "sector", "expertise", "job_description",
         (F.col("remote_status") if legacy else unknown_if_blank("remote_status")).alias("remote_status"),
         *[c.alias(n) for n, c in conv.items()],
         _condition_present().alias("_has_condition"),
         "first_batch_id", "copies", FIRST_SEEN,
     )
-    comp = companies.select("company_id", F.col("company_name").alias("_dim_company_name"),
-                            F.col("company_size").alias("_dim_company_size"))
-    joined = base.join(comp, base["_company_name"].eqNullSafe(comp["_dim_company_name"]), "left")
+    if companies is None:
+        none = F.lit(None).cast("string")
+        joined = base.withColumns({"company_id": F.col("_company_key"), "_dim_company_name": none, "_dim_company_size": none})
+    else:
+        joined = _with_company(base, companies)
     loc_present = _nonblank("city") & (_nonblank("remote_status") if legacy else F.lit(True))
     out = joined.select(
         "job_listing_id", "source_job_id", "job_title", "applicants", "years_experience",

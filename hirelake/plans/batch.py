@@ -29,42 +29,42 @@ from hirelake.sources import pages as PG
 
 def flat_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Five JSON payloads per record parsed into 18 named, space-trimmed fields."""
-    return cleaning.flat_postings(TB.distinct_raw(spark, folder))
+    return cleaning.distinct_records(cleaning.flat_postings(TB.raw_postings(spark, folder)))
 
 
 def posting_stats_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Employer, location, repost flag, age and applicants from the stats line."""
-    return cleaning.posting_stats_fields(TB.distinct_raw(spark, folder))
+    return cleaning.distinct_records(cleaning.posting_stats_fields(TB.raw_postings(spark, folder)))
 
 
 def posting_experience(spark: SparkSession, folder: str) -> DataFrame:
     """Required years of experience mined from the description."""
-    return cleaning.posting_experience(TB.distinct_raw(spark, folder))
+    return cleaning.distinct_records(cleaning.posting_experience(TB.raw_postings(spark, folder)))
 
 
 def posting_city(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised city from the stats-line location."""
-    return cleaning.posting_city(TB.distinct_raw(spark, folder))
+    return cleaning.distinct_records(cleaning.posting_city(TB.raw_postings(spark, folder)))
 
 
 def posting_skill_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Skill lists without a leading conjunction word or empty items."""
-    return cleaning.posting_skill_lists(TB.distinct_raw(spark, folder))
+    return cleaning.distinct_records(cleaning.posting_skill_lists(TB.raw_postings(spark, folder)))
 
 
 def posting_skill_lists_compat(spark: SparkSession, folder: str) -> DataFrame:
     """The original dashboard's skill lists, defects included."""
-    return cleaning.posting_skill_lists(TB.distinct_raw(spark, folder), legacy=True)
+    return cleaning.distinct_records(cleaning.posting_skill_lists(TB.raw_postings(spark, folder), legacy=True))
 
 
 def hirer_title_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Hirer titles reduced to lower-case ASCII letters, digits and whitespace."""
-    return cleaning.hirer_title_clean(TB.distinct_raw(spark, folder))
+    return cleaning.distinct_records(cleaning.hirer_title_clean(TB.raw_postings(spark, folder)))
 
 
 def clean_postings(spark: SparkSession, folder: str) -> DataFrame:
     """The 21-column clean posting of every distinct raw record."""
-    return cleaning.clean_postings(TB.distinct_raw(spark, folder))
+    return cleaning.distinct_records(cleaning.clean_postings(TB.raw_postings(spark, folder)))
 
 
 def validate_raw_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +90,8 @@ def payload_failure_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def _dimension(spark: SparkSession, folder: str, table: str, columns: list[str]) -> DataFrame:
     spec = DIMENSIONS[table]
-    return spec.incoming(TB.clean_lineage(spark, folder)).select(*columns)
+    # Copies of a record cannot change distinct keys or first-seen values.
+    return spec.incoming(cleaning.clean_with_lineage(TB.raw_postings(spark, folder), copies=True)).select(*columns)
 
 
 def dim_companies(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,64 +153,64 @@ def fact_job_listings_compat(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------- reports (no filters)
 
 
-def jobs_by_company(spark, folder):
+def jobs_by_company(spark, folder, filters: R.Filters = R.NO_FILTERS):
     """Listings per company row, every company kept (0 when none)."""
-    return R.jobs_by_company(TB.warehouse(spark, folder))
+    return R.jobs_by_company(TB.warehouse(spark, folder), filters)
 
 
-def jobs_by_location(spark, folder):
+def jobs_by_location(spark, folder, filters: R.Filters = R.NO_FILTERS):
     """Listings per (city, remote status) row, zero-filled."""
-    return R.jobs_by_location(TB.warehouse(spark, folder))
+    return R.jobs_by_location(TB.warehouse(spark, folder), filters)
 
 
-def jobs_by_sector(spark, folder):
+def jobs_by_sector(spark, folder, filters: R.Filters = R.NO_FILTERS):
     """Listings per sector, zero-filled."""
-    return R.jobs_by_sector(TB.warehouse(spark, folder))
+    return R.jobs_by_sector(TB.warehouse(spark, folder), filters)
 
 
-def jobs_by_job_type(spark, folder):
+def jobs_by_job_type(spark, folder, filters: R.Filters = R.NO_FILTERS):
     """Listings per job type, zero-filled."""
-    return R.jobs_by_job_type(TB.warehouse(spark, folder))
+    return R.jobs_by_job_type(TB.warehouse(spark, folder), filters)
 
 
-def jobs_by_remote_status(spark, folder):
+def jobs_by_remote_status(spark, folder, filters: R.Filters = R.NO_FILTERS):
     """Listings per remote status through the locations."""
-    return R.jobs_by_remote_status(TB.warehouse(spark, folder))
+    return R.jobs_by_remote_status(TB.warehouse(spark, folder), filters)
 
 
-def jobs_over_time(spark, folder):
+def jobs_over_time(spark, folder, filters: R.Filters = R.NO_FILTERS):
     """Listings per capture date known to the conditions, ascending."""
-    return R.jobs_over_time(TB.warehouse(spark, folder))
+    return R.jobs_over_time(TB.warehouse(spark, folder), filters)
 
 
-def jobs_by_promotion(spark, folder):
+def jobs_by_promotion(spark, folder, filters: R.Filters = R.NO_FILTERS):
     """Listings by promoted status through the conditions."""
-    return R.jobs_by_promotion(TB.warehouse(spark, folder))
+    return R.jobs_by_promotion(TB.warehouse(spark, folder), filters)
 
 
-def jobs_by_easy_apply(spark, folder):
+def jobs_by_easy_apply(spark, folder, filters: R.Filters = R.NO_FILTERS):
     """Listings by easy-apply status through the conditions."""
-    return R.jobs_by_easy_apply(TB.warehouse(spark, folder))
+    return R.jobs_by_easy_apply(TB.warehouse(spark, folder), filters)
 
 
-def jobs_by_company_size(spark, folder):
+def jobs_by_company_size(spark, folder, filters: R.Filters = R.NO_FILTERS):
     """Listings per first-seen company size band."""
-    return R.jobs_by_company_size(TB.warehouse(spark, folder))
+    return R.jobs_by_company_size(TB.warehouse(spark, folder), filters)
 
 
-def avg_applicants_by_job_type(spark, folder):
+def avg_applicants_by_job_type(spark, folder, filters: R.Filters = R.NO_FILTERS):
     """Average applicants per job type, listings without one as a NULL group."""
-    return R.avg_applicants_by_job_type(TB.warehouse(spark, folder))
+    return R.avg_applicants_by_job_type(TB.warehouse(spark, folder), filters)
 
 
-def avg_applicants_by_sector(spark, folder):
+def avg_applicants_by_sector(spark, folder, filters: R.Filters = R.NO_FILTERS):
     """Average applicants per sector, lowest first, NULL group included."""
-    return R.avg_applicants_by_sector(TB.warehouse(spark, folder))
+    return R.avg_applicants_by_sector(TB.warehouse(spark, folder), filters)
 
 
-def sector_intensity(spark, folder):
+def sector_intensity(spark, folder, filters: R.Filters = R.NO_FILTERS):
     """Each sector's average applicants over the largest sector average."""
-    return R.sector_intensity(TB.warehouse(spark, folder))
+    return R.sector_intensity(TB.warehouse(spark, folder), filters)
 
 
 def headline_totals(spark, folder):
@@ -232,14 +233,14 @@ def top_companies(spark, folder, date_range: str | None = None):
     return R.top_companies(TB.warehouse(spark, folder), date_range)
 
 
-def listings_by_applicants(spark, folder):
+def listings_by_applicants(spark, folder, filters: R.Filters = R.NO_FILTERS):
     """Every listing with its source id and applicant count, most applicants first."""
-    return R.listings_by_applicants(TB.warehouse(spark, folder))
+    return R.listings_by_applicants(TB.warehouse(spark, folder), filters)
 
 
-def applicants_vs_experience(spark, folder):
+def applicants_vs_experience(spark, folder, filters: R.Filters = R.NO_FILTERS):
     """Experience and applicant count of every listing, for a scatter view."""
-    return R.applicants_vs_experience(TB.warehouse(spark, folder))
+    return R.applicants_vs_experience(TB.warehouse(spark, folder), filters)
 
 
 def dashboard_report_bundle(spark, folder):
@@ -256,12 +257,12 @@ def dashboard_report_bundle_compat(spark, folder):
 
 
 def _records(spark, folder, extra: list[str] | None = None):
-    records = TB.distinct_raw(spark, folder)
+    records = TB.raw_postings(spark, folder)
     keep = cleaning.LINEAGE
     if extra:
         records = cleaning.with_details_flag(records)
         keep = keep + extra
-    return AN.job_records(cleaning.clean_postings(records, keep))
+    return AN.job_records(cleaning.distinct_records(cleaning.clean_postings(records, keep)))
 
 
 def current_posting_state(spark, folder):
@@ -281,7 +282,7 @@ def posting_history_versions(spark, folder):
     """Merge every record into a fresh version history and read it back."""
     path = scratch_path(spark, "posting-history")
     AN.merge_history(None, _records(spark, folder, ["details_present"])).write.parquet(path)
-    return spark.read.parquet(path).drop("_from_order")
+    return spark.read.parquet(path)
 
 
 def skill_demand_by_sector(spark, folder):

@@ -1,7 +1,7 @@
 """Incremental warehouse loads.
 
 A load reads raw records, skips batches the ledger says are loaded, cleans
-the rest once (checkpointed into ``spark.checkpoint.dir``), merges the eight
+the rest once (staged as Parquet in ``spark.checkpoint.dir``), merges the eight
 dimensions, appends the fact last and finally records the loaded batches.
 Every step is idempotent, so a run that stopped anywhere is recovered by
 running it again: merges insert only absent keys and the fact appends only
@@ -19,12 +19,15 @@ from pyspark.sql import types as T
 
 from hirelake.operators import cleaning
 from hirelake.operators.warehouse import DIMENSIONS, distinct_listings, fact_rows
-from hirelake.session import ensure_checkpoint_dir
+from hirelake.session import ensure_checkpoint_dir, scratch_path
 from hirelake.sources import batch_files as BF
 from hirelake.sources import warehouse_store as WS
 from hirelake.schemas import FACT_TABLE, WAREHOUSE_TABLES
 
 LEDGER = "loaded_batches"
+#: What two facts with one key must agree in to be the same observation.
+FACT_IDENTITY = ("source_job_id", "job_title", "applicants", "years_experience", "company_id", "location_id", "hirer_id",
+                 "job_type_id", "sector_id", "expertise_id", "description_id", "condition_id")
 LEDGER_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("loaded_at", T.TimestampType())])
 
 
@@ -66,7 +69,9 @@ def load_records(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     ledger = _read_ledger(spark, root)
     pending = raw.join(ledger.select("batch_id"), "batch_id", "left_anti")
-    clean = cleaning.clean_with_lineage(pending).checkpoint(eager=True)
+    staging = scratch_path(spark, "clean-postings")
+    cleaning.clean_with_lineage(pending).write.parquet(staging)
+    clean = spark.read.parquet(staging)
 
     def merge(item) -> None:
         table, spec = item
@@ -80,11 +85,10 @@ def load_records(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
         list(pool.map(merge, DIMENSIONS.items()))
 
-    companies = WS.read_table(spark, root, "companies")
-    facts = fact_rows(distinct_listings(clean), companies)
-    stored_facts = WS.read_table(spark, root, FACT_TABLE).select("job_listing_id")
-    new_facts = facts.join(stored_facts, "job_listing_id", "left_anti")
-    WS.append_table(new_facts, root, FACT_TABLE)
+    facts = fact_rows(distinct_listings(clean), None)
+    if WS.path_exists(spark, WS.table_path(root, FACT_TABLE)):
+        facts = _check_incoming(WS.read_table(spark, root, FACT_TABLE), facts, "job_listing_id", FACT_IDENTITY)
+    WS.append_table(facts, root, FACT_TABLE)
 
     loaded = pending.select("batch_id").distinct().withColumn("loaded_at", F.current_timestamp())
     loaded.write.mode("append").parquet(WS.table_path(root, LEDGER))
@@ -105,8 +109,10 @@ def load_batch_files(spark: SparkSession, files: DataFrame, root: str) -> DataFr
     """Decode legacy batch files, keep unreadable ones in a rejects table, load
     the records, and report each file's outcome."""
     records, rejects, outcomes = BF.decode_batch_files(files)
-    rejects.withColumn("rejected_at", F.current_timestamp()).write.mode("append").parquet(
-        WS.table_path(root, "rejected_files"))
+    rejected = WS.table_path(root, "rejected_files")
+    if WS.path_exists(spark, rejected):
+        rejects = rejects.join(spark.read.parquet(rejected).select("file_path"), "file_path", "left_anti")
+    rejects.withColumn("rejected_at", F.current_timestamp()).write.mode("append").parquet(rejected)
     load_records(spark, BF.as_raw_records(records), root)
     status = (F.when(F.col("reason").isNotNull(), "rejected")
               .when(F.col("elements") == 0, "empty").otherwise("loaded"))

@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from hirelake.operators.warehouse import Warehouse
 from hirelake.session import ensure_checkpoint_dir
 
-DATE_RANGE_RE = re.compile(r"^(\d{2}/\d{2}/\d{4}) - (\d{2}/\d{2}/\d{4})$")
+DATE_RANGE_RE = re.compile(r"([0-9]{2}/[0-9]{2}/[0-9]{4}) - ([0-9]{2}/[0-9]{2}/[0-9]{4})")
 
 
 def parse_date_range(text: str) -> tuple[date, date]:
     """'MM/DD/YYYY - MM/DD/YYYY' to (start, end); anything else raises ValueError."""
-    m = DATE_RANGE_RE.match(text)
+    m = DATE_RANGE_RE.fullmatch(text)
     if not m:
         raise ValueError(f"date range must look like MM/DD/YYYY - MM/DD/YYYY: {text!r}")
     start, end = (datetime.strptime(p, "%m/%d/%Y").date() for p in m.groups())

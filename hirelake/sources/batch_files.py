@@ -77,7 +77,7 @@ def decode_batch_files(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
         F.coalesce(F.size("_items"), F.lit(0)).alias("elements"), "reason")
     rejects = outcomes.filter(F.col("reason").isNotNull()).select("file_path", "reason")
     m = [F.regexp_extract("file_path", PATH_RE, i) for i in range(1, 9)]
-    capture_ts = F.make_timestamp(m[4].substr(1, 4).cast("int"), m[4].substr(5, 2).cast("int"),
+    capture_ts = F.try_make_timestamp(m[4].substr(1, 4).cast("int"), m[4].substr(5, 2).cast("int"),
                                   m[4].substr(7, 2).cast("int"), m[5].cast("int"), m[6].cast("int"),
                                   m[7].cast("decimal(16,6)"), F.lit("UTC"))
     good = decoded.filter(F.col("reason").isNull())

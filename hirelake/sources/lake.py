@@ -13,9 +13,14 @@ from hirelake.schemas import CLEAN_FIELDS, PROCESSED_ZONE, RAW_ZONE
 RAW_PARTITIONS = ["job_category", "ingest_date", "batch_id"]
 PROCESSED_PARTITIONS = ["job_category", "ingest_date"]
 
+#: Times keep their microseconds, texts of any length are read, and a line that
+#: is not a record stops the job instead of turning into NULLs.
+ZONE_WRITE = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+ZONE_READ = {**ZONE_WRITE, "maxStringLen": "2000000000", "mode": "FAILFAST"}
+
 
 def _dynamic_overwrite(df: DataFrame, path: str, partitions: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.write.mode("overwrite").options(**ZONE_WRITE).option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions).json(path))
 
 
@@ -36,12 +41,12 @@ def write_raw_zone(records: DataFrame, path: str) -> None:
 def read_raw_zone(spark: SparkSession, path: str) -> DataFrame:
     """The raw zone with its declared schema (no inference); partition
     columns come from the folder names."""
-    return spark.read.schema(RAW_ZONE).json(path).select([f.name for f in RAW_ZONE.fields])
+    return spark.read.schema(RAW_ZONE).options(**ZONE_READ).json(path).select([f.name for f in RAW_ZONE.fields])
 
 
 def processed_rows(raw: DataFrame) -> DataFrame:
     """Clean postings of the distinct records with category and capture date."""
-    clean = cleaning.clean_postings(cleaning.distinct_records(raw), ["job_category", "batch_ts", "batch_id", "record_pos"])
+    clean = cleaning.distinct_records(cleaning.clean_postings(raw, ["job_category", "batch_ts", "batch_id", "record_pos"]))
     return clean.select("job_category", X.utc_date("batch_ts").alias("ingest_date"), "batch_id", "record_pos",
                         *CLEAN_FIELDS)
 
@@ -49,9 +54,10 @@ def processed_rows(raw: DataFrame) -> DataFrame:
 def write_processed_zone(raw: DataFrame, path: str) -> None:
     """Clean and write; every (category, date) partition present in the input
     is replaced with exactly the input's rows, others stay as they were."""
-    rows = processed_rows(raw).repartition(*PROCESSED_PARTITIONS)
+    # Ranges split a large category-day over several tasks.
+    rows = processed_rows(raw).repartitionByRange(*PROCESSED_PARTITIONS, "batch_id", "record_pos")
     _dynamic_overwrite(rows, path, PROCESSED_PARTITIONS)
 
 
 def read_processed_zone(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(PROCESSED_ZONE).json(path).select([f.name for f in PROCESSED_ZONE.fields])
+    return spark.read.schema(PROCESSED_ZONE).options(**ZONE_READ).json(path).select([f.name for f in PROCESSED_ZONE.fields])

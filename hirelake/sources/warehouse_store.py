@@ -4,6 +4,7 @@ view the reports read from them."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelake.operators.warehouse import Warehouse
 from hirelake.schemas import FACT_TABLE, WAREHOUSE, WAREHOUSE_TABLES
@@ -51,7 +52,7 @@ def star_view(tables: dict[str, DataFrame]) -> Warehouse:
     """Follow the fact's foreign keys to the dimensions it is filtered and
     grouped by, giving the same fact columns an in-memory build carries."""
     f = tables[FACT_TABLE]
-    comp = tables["companies"].select("company_id", "company_name", "company_size")
+    comp = tables["companies"].select(F.col("company_id").alias("_company"), "company_name", "company_size")
     loc = tables["locations"].select("location_id", "city", "remote_status")
     hir = tables["hirers"].select("hirer_id", "hiring_team_name", "hirer_job_title")
     jt = tables["job_types"].select("job_type_id", "job_type")
@@ -59,8 +60,10 @@ def star_view(tables: dict[str, DataFrame]) -> Warehouse:
     exp = tables["expertise"].select("expertise_id", "expertise")
     cond = tables["job_conditions"].select("condition_id", "promoted_status", "easy_apply_status",
                                             "is_reposted", "time_posted")
-    view = (f.join(comp, "company_id", "left").join(loc, "location_id", "left")
+    view = (f.join(comp, F.col("company_id") == F.col("_company"), "left").join(loc, "location_id", "left")
             .join(hir, "hirer_id", "left").join(jt, "job_type_id", "left")
             .join(sec, "sector_id", "left").join(exp, "expertise_id", "left")
-            .join(cond, "condition_id", "left"))
+            .join(cond, "condition_id", "left")
+            # a name without a company row is no link
+            .withColumn("company_id", F.col("_company")).drop("_company"))
     return Warehouse(job_listings=view, **{t: tables[t] for t in WAREHOUSE_TABLES if t != FACT_TABLE})

@@ -20,6 +20,7 @@ from hirelake.operators import cleaning, extraction
 from hirelake.plans.tables import JOB_PAGES
 from hirelake.schemas import CLEAN_FIELDS, PROCESSED_ZONE, RAW_RECORD, RAW_ZONE
 from hirelake.sources import pages as PG
+from hirelake.sources.lake import ZONE_READ, ZONE_WRITE
 
 LATE_AFTER = "48 hours"
 RECORD_KEY = ["batch_id", "record_pos"]
@@ -39,11 +40,11 @@ def _run(writer) -> None:
 # --------------------------------------------------------------------------- de-duplication
 
 
-def dedup_records(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> None:
+def dedup_records(spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_trigger: int = 1) -> None:
     """Emit each (batch_id, record_pos) once, however late a second landing
     comes.  The seen keys are the query's state (RocksDB-backed when the
     session uses that provider)."""
-    stream = raw_stream(spark, landing).dropDuplicates(RECORD_KEY)
+    stream = raw_stream(spark, landing, files_per_trigger).dropDuplicates(RECORD_KEY)
     _run(stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .option("path", sink).outputMode("append"))
 
@@ -55,19 +56,19 @@ def read_dedup_sink(spark: SparkSession, sink: str) -> DataFrame:
 # --------------------------------------------------------------------------- processed zone
 
 
-def processed_zone_stream(spark: SparkSession, landing: str, zone: str, checkpoint: str) -> None:
+def processed_zone_stream(spark: SparkSession, landing: str, zone: str, checkpoint: str, files_per_trigger: int = 1) -> None:
     """Clean landed records and append them to the processed zone, which is
     partitioned by category and capture date."""
-    records = raw_stream(spark, landing).dropDuplicates(RECORD_KEY)
+    records = raw_stream(spark, landing, files_per_trigger).dropDuplicates(RECORD_KEY)
     clean = cleaning.clean_postings(records, ["job_category", "batch_ts", "batch_id", "record_pos"])
     rows = clean.select("job_category", X.utc_date("batch_ts").alias("ingest_date"), "batch_id", "record_pos",
                         *CLEAN_FIELDS)
-    _run(rows.writeStream.format("json").option("checkpointLocation", checkpoint).option("path", zone)
+    _run(rows.writeStream.format("json").options(**ZONE_WRITE).option("checkpointLocation", checkpoint).option("path", zone)
          .partitionBy("job_category", "ingest_date").outputMode("append"))
 
 
 def read_processed_zone(spark: SparkSession, zone: str) -> DataFrame:
-    return spark.read.schema(PROCESSED_ZONE).json(zone).select([f.name for f in PROCESSED_ZONE.fields])
+    return spark.read.schema(PROCESSED_ZONE).options(**ZONE_READ).json(zone).select([f.name for f in PROCESSED_ZONE.fields])
 
 
 # --------------------------------------------------------------------------- daily counts with lateness
@@ -77,7 +78,7 @@ def _is_late() -> F.Column:
     return F.col("landed_at") > F.col("batch_ts") + F.expr(f"INTERVAL {LATE_AFTER}")
 
 
-def daily_counts_stream(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
+def daily_counts_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_trigger: int = 1) -> None:
     """Per (category, capture day): distinct on-time records and distinct job
     ids, counted incrementally; records landing more than 48 hours after
     capture go to a side output instead.
@@ -86,7 +87,7 @@ def daily_counts_stream(spark: SparkSession, landing: str, out: str, checkpoint:
     de-duplications keep their keys only within it, so state is bounded by the
     lateness limit.  Each epoch appends its per-group increments under
     ``epoch=<id>`` (replays overwrite the same partition)."""
-    base = raw_stream(spark, landing).withColumn("capture_date", X.utc_date("batch_ts"))
+    base = raw_stream(spark, landing, files_per_trigger).withColumn("capture_date", X.utc_date("batch_ts"))
     late = base.filter(_is_late()).select("job_category", "capture_date", *RECORD_KEY, "batch_ts", "landed_at")
     _run(late.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/late")
          .option("path", f"{out}/late").outputMode("append"))
@@ -174,14 +175,14 @@ def read_current_table(spark: SparkSession, table: str, before: int | None = Non
     return spark.read.schema(CURRENT).parquet(_version_path(table, versions[-1]))
 
 
-def current_postings_stream(spark: SparkSession, landing: str, table: str, checkpoint: str) -> None:
+def current_postings_stream(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_trigger: int = 1) -> None:
     """Upsert each job's latest captured state as batches land.
 
     Records are de-duplicated by key in the stream's state, so a re-landed
     batch adds no captures.  Each epoch merges its rows into the previous
     committed version: a job's state is replaced only by a record later in
     (batch_ts, batch_id, record_pos) order, and captures are added."""
-    records = raw_stream(spark, landing).dropDuplicates(RECORD_KEY)
+    records = raw_stream(spark, landing, files_per_trigger).dropDuplicates(RECORD_KEY)
     clean = cleaning.clean_postings(records, ["batch_ts", "batch_id", "record_pos"])
     rows = (clean.withColumns({"job_id": X.digits_to_long("jobID"),
                                "applicant_count": X.applicant_count("applicants")})
@@ -207,16 +208,16 @@ def page_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -
     return spark.readStream.schema(JOB_PAGES).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
 
 
-def page_extraction_stream(spark: SparkSession, landing: str, zone: str, checkpoint: str) -> None:
+def page_extraction_stream(spark: SparkSession, landing: str, zone: str, checkpoint: str, files_per_trigger: int = 1) -> None:
     """Turn captured result pages into raw records as they land, appending to
     a raw zone partitioned by category and capture date."""
-    parts = PG.dom_pass(page_stream(spark, landing),
+    parts = PG.dom_pass(page_stream(spark, landing, files_per_trigger),
                         keep=["page_id", "url", "captured_at", "job_category", "card_index"])
     records = extraction.raw_records(parts).withColumn("ingest_date", X.utc_date("batch_ts"))
     rows = records.select([f.name for f in RAW_ZONE.fields])
-    _run(rows.writeStream.format("json").option("checkpointLocation", checkpoint).option("path", zone)
+    _run(rows.writeStream.format("json").options(**ZONE_WRITE).option("checkpointLocation", checkpoint).option("path", zone)
          .partitionBy("job_category", "ingest_date").outputMode("append"))
 
 
 def read_page_zone(spark: SparkSession, zone: str) -> DataFrame:
-    return spark.read.schema(RAW_ZONE).json(zone).select([f.name for f in RAW_ZONE.fields])
+    return spark.read.schema(RAW_ZONE).options(**ZONE_READ).json(zone).select([f.name for f in RAW_ZONE.fields])

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from hirelake.operators import analytics as AN
 from hirelake.operators import cleaning
 from hirelake.plans import tables as TB
+from tests import rows
 
 
 @pytest.fixture(scope="module")
@@ -36,17 +39,31 @@ def test_upsert_in_two_steps_equals_one(records):
         map(tuple, AN.current_posting_state(records).collect()), key=repr)
 
 
-def test_history_merge_in_two_steps_equals_one(records):
+def test_history_merge_in_any_order_equals_one(records):
     cut = records.agg(F.percentile_approx("batch_ts", 0.5)).first()[0]
-    step = AN.merge_history(AN.merge_history(None, records.filter(F.col("batch_ts") <= cut)),
-                            records.filter(F.col("batch_ts") > cut))
-    again = AN.merge_history(step, records.filter(F.col("batch_ts") > cut))   # a re-landing changes nothing
+    early, late = records.filter(F.col("batch_ts") <= cut), records.filter(F.col("batch_ts") > cut)
     whole = AN.posting_history_versions(records)
-    assert _rows(step) == _rows(whole) == _rows(again)
+    for first, second in ((early, late), (late, early)):
+        step = AN.merge_history(AN.merge_history(None, first), second, first)
+        again = AN.merge_history(step, second, records)   # a re-landing changes nothing
+        assert _rows(step) == _rows(whole) == _rows(again)
+
+
+def test_a_late_capture_splits_a_version(spark):
+    def captured(day, title):
+        return rows.record(day, 0, ts=rows.T0 + timedelta(days=day), title=title)
+
+    def job_rows(*given):
+        raw = cleaning.with_details_flag(rows.raw_frame(spark, list(given)))
+        return AN.job_records(cleaning.clean_postings(raw, cleaning.LINEAGE + ["details_present"]))
+
+    stored = job_rows(captured(0, "A"), captured(2, "A"), captured(3, "B"))
+    merged = AN.merge_history(AN.merge_history(None, stored), job_rows(captured(1, "C")), stored)
+    assert [r["job_title"] for r in merged.orderBy("valid_from").collect()] == ["A", "C", "A", "B"]
 
 
 def _rows(df):
-    return sorted(map(tuple, df.drop("_from_order").collect()), key=repr)
+    return sorted(map(tuple, df.collect()), key=repr)
 
 
 def test_rank_in_sector_counts_larger_jobs(records):
@@ -63,11 +80,3 @@ def test_lifespan_and_growth(records):
     for jid, g in pdf.groupby("job_id"):
         assert life[jid]["captures"] == len(g) and life[jid]["days_seen"] == g.capture_date.nunique()
         assert life[jid]["max_applicants"] == g.applicant_count.max()
-
-
-def test_ranged_history_equals_windowed_history(spark, records):
-    from hirelake.session import ensure_checkpoint_dir
-    ensure_checkpoint_dir(spark)
-    windowed = AN.posting_history_versions(records)
-    ranged = AN.posting_history_versions(records, hot_rows=0)
-    assert _rows(ranged) == _rows(windowed)
