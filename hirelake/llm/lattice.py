@@ -25,6 +25,8 @@ from hirelake.operators.graph import connected_components
 
 #: Members of a cell that one task compares with as many others.
 BLOCK = 2048
+#: Members of a block whose pairs are held at once.
+SLAB = 128
 
 
 def nearest_lattice_point(x: np.ndarray) -> np.ndarray:
@@ -86,9 +88,13 @@ def lattice_cells(vectors: np.ndarray, tables: int, scale: float, probes: int, s
 def _compare(vectors: np.ndarray, own: np.ndarray, asked: np.ndarray, left: np.ndarray, right: np.ndarray, table: int,
              threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (left x right) above the threshold that meet in ``table`` and in none before it."""
-    i, j = np.nonzero(vectors[left] @ vectors[right].T >= threshold - 1e-9)
+    cosines = vectors[left] @ vectors[right].T
+    i, j = np.nonzero(cosines >= threshold - 1e-9)
+    close = cosines[i, j] < threshold + 1e-9
     i, j = left[i], right[j]
-    keep = (i != j) & (inner(vectors[i], vectors[j]) >= threshold)
+    keep = i != j
+    # Next to the threshold the order of summation matters.
+    keep[close] &= inner(vectors[i[close]], vectors[j[close]]) >= threshold
     i, j = i[keep], j[keep]
     for t in range(table):
         before = (asked[i, t] == own[j, t, None]).any(1) | (asked[j, t] == own[i, t, None]).any(1)
@@ -159,20 +165,21 @@ def near_equal_vectors(embeddings: DataFrame, threshold: float = 0.93, tables: i
             left, right = (group, group) if a == b else (group[block[group] == a], group[block[group] == b])
             if not owner[group].any() or len(group) < 2:
                 continue
-            i, j = _compare(vectors, own, asked, member[left], member[right], t, threshold)
-            meets = (asked[i, t] == own[j, t, None]).any(1) | (asked[j, t] == own[i, t, None]).any(1)
-            here = keys[1][group[0]]
-            # The cell in which a pair counts: the first owner's that the other one asks at.
-            mine = np.where((asked[j, t] == own[i, t, None]).any(1), own[i, t], own[j, t])
-            both = (asked[j, t] == own[i, t, None]).any(1) & (asked[i, t] == own[j, t, None]).any(1)
-            mine = np.where(both, np.minimum(own[i, t], own[j, t]), mine)
-            good = meets & (mine == here)
-            i, j = i[good], j[good]
-            np.add.at(counts, i, weight[j])
-            if a != b:
-                np.add.at(counts, j, weight[i])
-            if len(i):
-                edges.append(_spanning(i, j))
+            for some in np.split(left, range(SLAB, len(left), SLAB)):
+                i, j = _compare(vectors, own, asked, member[some], member[right], t, threshold)
+                meets = (asked[i, t] == own[j, t, None]).any(1) | (asked[j, t] == own[i, t, None]).any(1)
+                here = keys[1][group[0]]
+                # The cell in which a pair counts: the first owner's that the other one asks at.
+                mine = np.where((asked[j, t] == own[i, t, None]).any(1), own[i, t], own[j, t])
+                both = (asked[j, t] == own[i, t, None]).any(1) & (asked[i, t] == own[j, t, None]).any(1)
+                mine = np.where(both, np.minimum(own[i, t], own[j, t]), mine)
+                good = meets & (mine == here)
+                i, j = i[good], j[good]
+                np.add.at(counts, i, weight[j])
+                if a != b:
+                    np.add.at(counts, j, weight[i])
+                if len(i):
+                    edges.append(_spanning(i, j))
         linked = np.flatnonzero(counts)
         u = np.concatenate([e[0] for e in edges]) if edges else np.zeros(0, np.int64)
         v = np.concatenate([e[1] for e in edges]) if edges else np.zeros(0, np.int64)
