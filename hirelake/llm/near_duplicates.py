@@ -30,6 +30,8 @@ from hirelake.operators.graph import connected_components
 
 #: Documents compared in one task against as many others.
 BLOCK = 512
+#: Bits of the table that tells which texts a join can need; it has at most a 64th as many rows.
+FILTER_BITS = 1 << 23
 
 
 def labelled_shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -147,6 +149,17 @@ def links(left: list[np.ndarray], right: list[np.ndarray] | None, threshold: flo
     return found
 
 
+def _perhaps_in(rows: DataFrame, digest: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` with ``_perhaps``: false only if the digest is surely not among
+    ``wanted`` (column digest).  Texts that are not wanted then need no shuffle.
+    The table of bits has a fixed size, so it can be broadcast."""
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
+    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), (place(c) % 64).cast("int"))
+    table = wanted.groupBy(F.floor(place("digest") / 64).alias("_slot")).agg(F.bit_or(bit("digest")).alias("_bits"))
+    found = rows.join(F.broadcast(table), F.floor(place(digest) / 64) == F.col("_slot"), "left")
+    return found.withColumn("_perhaps", F.coalesce(F.col("_bits").bitwiseAND(bit(digest)) != 0, F.lit(False))).drop("_slot", "_bits")
+
+
 def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, words: int = 5, sketches: int = 16, kept: int = 4) -> DataFrame:
     """One row per input row: doc_id, digest (of the text) and class_id, the
     smallest doc_id among the documents linked to it, itself included.
@@ -196,7 +209,9 @@ def _aligned_links(texts: DataFrame, groups: DataFrame, threshold: float, words:
     dealt = (placed.withColumn("cell", F.explode(cells))
              .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(total)))
                          .otherwise(F.xxhash64("component", "cell"))))
-    once = texts.join(groups.select(F.col("node").alias("digest")), "digest", "left_semi").groupBy("digest").agg(F.first("text").alias("text"))
+    nodes = groups.select(F.col("node").alias("digest"))
+    likely = _perhaps_in(texts, "digest", nodes).filter("_perhaps").drop("_perhaps")
+    once = likely.join(nodes, "digest", "left_semi").groupBy("digest").agg(F.first("text").alias("text"))
     rows = dealt.join(once, F.col("node") == F.col("digest")).select("task", "component", "cell.a", "cell.b", "block", "node", "text")
 
     def compare(table: pa.Table) -> pa.Table:
@@ -229,10 +244,11 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """The rows of ``documents`` of which no near duplicate with a smaller doc_id
     exists, in the same columns; of rows with equal doc_id and text one stays.
     Rows with null texts stay."""
-    classes = near_duplicate_classes(documents.select("doc_id", "text"), **options)
-    gone = classes.filter("digest is not null and not (doc_id <=> class_id)").select(
-        F.col("doc_id").alias("_doc"), F.col("digest").alias("_digest")).distinct()
+    classes = staged(near_duplicate_classes(documents.select("doc_id", "text"), **options).filter("digest is not null"), "classes")
+    gone = classes.filter("not (doc_id <=> class_id)").select(F.col("doc_id").alias("_doc"), F.col("digest").alias("_digest")).distinct()
+    repeated = classes.groupBy("doc_id", "digest").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     rows = documents.select("doc_id", F.unhex(F.md5("text")).alias("_key"), F.struct(*documents.columns).alias("_row"))
-    left = rows.join(gone, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_key") == F.col("_digest")), "left_anti")
-    whole = left.filter("_key is not null").dropDuplicates(["doc_id", "_key"]).unionByName(left.filter("_key is null"))
-    return whole.select("_row.*")
+    marked = _perhaps_in(rows, "_key", gone.select(F.col("_digest").alias("digest")).union(repeated.select("digest")))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_key") == F.col("_digest"))
+    left = marked.filter("_perhaps").join(gone, same, "left_anti").dropDuplicates(["doc_id", "_key"])
+    return marked.filter("not _perhaps").select("_row.*").unionByName(left.select("_row.*"))
