@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pre-tokens remembered by one task, and the longest one worth remembering.
-CACHED_PIECES = 800_000
+#: Pre-tokens remembered by one Python worker (about 65 MB), and the longest one worth remembering.
+CACHED_PIECES = 250_000
 CACHED_LENGTH = 48
 
 
