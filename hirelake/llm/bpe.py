@@ -139,7 +139,10 @@ def encoder(spark: SparkSession, ranks_path: str):
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([codec.value.encode(t.as_py() or "") for t in texts], pa.list_(pa.int32()))
+            # Python lists take far more memory than Arrow's, so only a few hundred are held at once.
+            parts = [pa.array([codec.value.encode(t.as_py() or "") for t in texts.slice(k, 200)], pa.list_(pa.int32()))
+                     for k in range(0, max(1, len(texts)), 200)]
+            yield pa.concat_arrays(parts)
 
     return encode
 
