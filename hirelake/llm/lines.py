@@ -70,7 +70,7 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     later = F.filter("_marks", lambda m: m["later"])
     if not clashes.isEmpty():
         marked = _without(marked, clashes)
-    gone = F.flatten(F.transform(later, lambda m: F.sequence(m["start"], m["start"] + m["n_lines"] - 1)))
+    gone = F.array_sort(F.transform(later, lambda m: F.struct(m["start"].alias("start"), (m["start"] + m["n_lines"]).alias("end"))))
     return _cut(marked.withColumn("_gone", gone), documents)
 
 
@@ -85,11 +85,20 @@ def _without(marked: DataFrame, clashes: DataFrame) -> DataFrame:
 
 
 def _cut(marked: DataFrame, documents: DataFrame) -> DataFrame:
-    """The columns of ``documents`` with the lines in ``_gone`` taken out of the text."""
+    """The columns of ``documents`` with the line ranges in ``_gone``, which are in order, taken out of the text."""
     changed = F.size("_gone") > 0
-    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    cut = marked.select("_row", F.when(changed, kept).otherwise(F.col("text")).alias("text"),
-                        changed.alias("_changed"), F.when(changed, F.size("_gone")).otherwise(0).alias("removed_lines"))
+    lines = F.when(changed, F.split("text", "\n", -1))
+
+    def between(k: Column) -> Column:
+        """The lines from the end of the range before the k-th to its start."""
+        start = F.coalesce(F.get("_gone", k - 1)["end"], F.lit(0))
+        return F.slice("_split", start + 1, F.coalesce(F.get("_gone", k)["start"], F.size("_split")) - start)
+
+    kept = F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size("_gone")), between)), "\n")
+    removed = F.aggregate("_gone", F.lit(0), lambda total, x: total + x["end"] - x["start"])
+    cut = marked.withColumn("_split", lines).select(
+        "_row", F.when(changed, kept).otherwise(F.col("text")).alias("text"),
+        changed.alias("_changed"), F.when(changed, removed).otherwise(0).alias("removed_lines"))
     columns = {c: F.col("_row")[c] for c in documents.columns if c not in ("text", "removed_lines")}
     if "n_chars" in columns:
         counted = F.length("text").cast(documents.schema["n_chars"].dataType)
