@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pre-tokens remembered by one Python worker (about 65 MB), and the longest one worth remembering.
+#: Pre-tokens in each of the two generations that a Python worker remembers (about 40 MB each), and the longest one worth remembering.
 CACHED_PIECES = 250_000
 CACHED_LENGTH = 48
 
@@ -89,6 +89,28 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class KnownPieces(dict[str, bytes]):
+    """Pre-tokens to their token ids, as the bytes of 32-bit integers.
+
+    New ones are merged when asked for.  A full generation becomes the older one,
+    from which pre-tokens still in use come back, so frequent words stay known."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = np.array(merge_piece(piece.encode(), self.ranks), np.int32).tobytes()
+        if len(piece) <= CACHED_LENGTH:
+            if len(self) >= CACHED_PIECES:
+                self.older = dict(self)
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
 class Codec:
     """Encodes texts to token ids and back.
 
@@ -101,20 +123,14 @@ class Codec:
         tokens = {rank: token for token, rank in self.ranks.items()}
         self.tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.large_binary())
         self.pieces = regex.compile(SPLIT_PATTERN).findall
-        self.known: dict[str, list[int]] = {}
-
-    def encode(self, text: str) -> list[int]:
-        known, ids = self.known, []
-        for piece in self.pieces(text):
-            found = known.get(piece)
-            if found is None:
-                found = merge_piece(piece.encode(), self.ranks)
-                if len(piece) <= CACHED_LENGTH:
-                    if len(known) >= CACHED_PIECES:
-                        known.clear()
-                    known[piece] = found
-            ids += found
-        return ids
+        self.known = KnownPieces(self.ranks)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of every text; a null text has none."""
+        ids = [b"".join(map(self.known.__getitem__, self.pieces(text.as_py() or ""))) for text in texts]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
     def __reduce__(self):
         return Codec, (self.content,)
@@ -139,10 +155,7 @@ def encoder(spark: SparkSession, ranks_path: str):
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            # Python lists take far more memory than Arrow's, so only a few hundred are held at once.
-            parts = [pa.array([codec.value.encode(t.as_py() or "") for t in texts.slice(k, 200)], pa.list_(pa.int32()))
-                     for k in range(0, max(1, len(texts)), 200)]
-            yield pa.concat_arrays(parts)
+            yield codec.value.encode(texts)
 
     return encode
 
