@@ -97,6 +97,40 @@ def test_repeated_passages_stay_once(spark):
     assert (found[4].text, found[5].text, found[6].text) == (None, "", "one line")
 
 
+@pytest.mark.parametrize("n", [2, 3, 4, 5])
+def test_short_passages_go_from_edge_to_edge(spark, n):
+    passage = [f"shared line {k}" for k in range(n)]
+    own = {k: ([f"own {k} {j}" for j in range(k % 3)], [f"end {k} {j}" for j in range(k % 4)]) for k in range(1, 13)}
+    rows = [(k, "\n".join(before + passage + after), None, None, None) for k, (before, after) in own.items()]
+    found = {r.doc_id: r for r in lines.drop_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found[1].text == rows[0][1]
+    for k in range(2, 13):
+        assert (found[k].text, found[k].removed_lines) == ("\n".join(own[k][0] + own[k][1]), n)
+
+
+def test_repeated_line_pairs_match_brute_force(spark):
+    rng = random.Random(11)
+    rows = [(k, "\n".join(rng.choices(["a", "b", "c", "d", "", " "], k=rng.randint(1, 9))), None, None, None) for k in range(90)]
+    rows = list({r[1]: r for r in rows}.values())
+    seen, expected = {}, {}
+    for doc, text, *_ in sorted(rows):
+        split, gone = text.split("\n"), set()
+        full = [i for i, line in enumerate(split) if line.strip()]
+        for i, j in zip(full, full[1:]):
+            first = seen.setdefault(tuple(split[i:j + 1]), (doc, i))
+            if first[0] != doc or i - first[1] > j - i:
+                gone.update(range(i, j + 1))
+        expected[doc] = ("\n".join(line for i, line in enumerate(split) if i not in gone), len(gone))
+    found = lines.drop_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: (r.text, r.removed_lines) for r in found} == expected
+
+
+def test_passages_of_texts_without_an_id_stay_once(spark):
+    rows = [(None, f"first line\nsecond line\nown {k}", None, None, None) for k in range(3)]
+    found = lines.drop_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(r.removed_lines for r in found) == [0, 2, 2]
+
+
 def test_mixture_reaches_its_targets(spark):
     rows = [(k, " ".join(["w"] * (k % 90 + 1)), ["a", "b", "c", None][min(3, k % 7)], None, None) for k in range(900)] + [(1000, None, "a", None, None), (1001, " ", "z", None, None)]
     documents = spark.createDataFrame(rows, SCHEMA)
