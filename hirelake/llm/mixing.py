@@ -80,6 +80,13 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), shar
     size 0, equal rows are separate documents, and an empty table gives no rows.
     The same table and seed give the same result however it is partitioned.
     """
+    chosen = _runs(documents, weights, share, limit, block_words, shard_words, seed)
+    return chosen.select("doc_id", "source", "size", "source_size", "target", "taken")
+
+
+def _runs(documents: DataFrame, weights: Sequence[float], share: float, limit: float, block_words: int, shard_words: int, seed: int) -> DataFrame:
+    """The columns of ``mix_sources``, and what ``taken`` consists of: ``rounds``
+    times all words, and ``parts``, runs of ``n`` words from word ``at`` (0-based)."""
     sized = staged(documents.select("doc_id", "source", count_words(F.col("text")).alias("size")), "sizes")
     total = sized.agg(F.sum("size")).head()[0] or 0
     shards = max(1, -(-total // shard_words))
@@ -102,32 +109,45 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), shar
               .join(plan, (F.col("shard") == F.col("_shard")) & F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
               .withColumn("_from", start).withColumn("_rest", F.col("_take") % room))
 
-    def overlap(shift: Column) -> Column:
-        first = F.greatest(F.col("_end") - F.col("size"), F.col("_from") - shift)
-        return F.greatest(F.lit(0), F.least(F.col("_end"), F.col("_from") + F.col("_rest") - shift) - first)
+    def part(shift: Column) -> Column:
+        begin = F.col("_end") - F.col("size")
+        first = F.greatest(begin, F.col("_from") - shift)
+        n = F.greatest(F.lit(0), F.least(F.col("_end"), F.col("_from") + F.col("_rest") - shift) - first)
+        return F.struct((first - begin).cast("long").alias("at"), n.cast("long").alias("n"))
 
-    rounds = F.floor(F.col("_take") / room) * F.col("size")
-    taken = F.when(F.col("size") > 0, rounds + overlap(F.lit(0)) + overlap(F.col("cell_size"))).otherwise(0)
-    return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    # A run that passes the last document goes on at the first.
+    parts = [part(F.lit(0)), part(F.col("cell_size"))]
+    rounds = F.floor(F.col("_take") / room)
+    taken = F.when(F.col("size") > 0, rounds * F.col("size") + parts[0]["n"] + parts[1]["n"]).otherwise(0)
+    return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"), rounds.alias("rounds"), F.array(*parts).alias("parts"))
 
 
-def mixed_texts(documents: DataFrame, **options) -> DataFrame:
+def mixed_texts(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, limit: float = 2.0,
+                block_words: int = 16, shard_words: int = 100_000, seed: int = 17) -> DataFrame:
     """The mixture itself, in the columns of ``documents``: each document as often
-    as it is taken, the last time perhaps only its first words.
+    as it is taken.  Where a run of chosen words starts or ends inside a document,
+    exactly the chosen words are the text.
 
     ``n_chars`` follows the text where the table has it.  Documents without words
     are not taken.  Rows with equal doc_id, source and size are taken alike.
     """
     size = count_words(F.col("text"))
-    plan = (mix_sources(documents, **options).filter("taken > 0")
-            .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_from"), F.col("size").alias("_words")).agg(F.max("taken").alias("_taken")))
+    plan = (_runs(documents, weights, share, limit, block_words, shard_words, seed).filter("taken > 0")
+            .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_from"), F.col("size").alias("_words"))
+            .agg(F.max(F.struct("taken", "rounds", "parts")).alias("_plan")))
     rows = documents.select("doc_id", "source", "text", size.alias("_size"), F.struct(*documents.columns).alias("_row"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_from")) & (F.col("_size") == F.col("_words"))
-    rest = (F.col("_taken") % F.col("_size")).cast("int")
-    # A piece is a word with the blanks before it.
+    # A piece is a word with the blanks before it; blanks at the end are one more.
     words = F.split("text", f"(?<=[^{BLANK}])(?=[{BLANK}])")
-    part = F.when(rest > 0, F.array(F.array_join(F.slice(words, 1, rest), ""))).otherwise(F.array().cast("array<string>"))
-    texts = F.concat(F.array_repeat("text", F.floor(F.col("_taken") / F.col("_size")).cast("int")), part)
+
+    def cut(part: Column) -> Column:
+        pieces = part["n"] + (part["at"] + part["n"] == F.col("_size")).cast("int")
+        text = F.array_join(F.slice(words, (part["at"] + 1).cast("int"), pieces.cast("int")), "")
+        return (F.when(part["n"] == F.col("_size"), F.col("text"))
+                .when(part["at"] > 0, F.ltrim(text, F.lit(" \t\n\x0b\x0c\r"))).otherwise(text))
+
+    parts = F.transform(F.filter("_plan.parts", lambda x: x["n"] > 0), cut)
+    texts = F.concat(F.array_repeat("text", F.col("_plan.rounds").cast("int")), parts)
     taken = rows.join(plan, same).select("_row", F.explode(texts).alias("_text"))
     changed = {"text": F.col("_text")}
     if "n_chars" in documents.columns:

@@ -150,6 +150,22 @@ def test_mixture_reaches_its_targets(spark):
     assert sum(len(r.text.split()) for r in texts.collect()) == sum(taken.values())
 
 
+def test_mixture_holds_the_chosen_ends_of_documents(spark):
+    given = {k: " " + "\n ".join(f"d{k}w{j}" for j in range(k % 50 + 30)) + " " for k in range(200)}
+    documents = spark.createDataFrame([(k, text, "abc"[k % 3], None, len(text)) for k, text in given.items()], SCHEMA)
+    options = {"share": 0.5, "shard_words": 1000}
+    taken = {r.doc_id: r.taken for r in mixing.mix_sources(documents, **options).collect()}
+    found, firsts, lasts = Counter(), 0, 0
+    for r in mixing.mixed_texts(documents, **options).collect():
+        found[r.doc_id] += len(r.text.split())
+        assert r.text in given[r.doc_id] and r.n_chars == len(r.text)
+        if r.text != given[r.doc_id]:
+            first, last = given[r.doc_id].startswith(r.text), given[r.doc_id].endswith(r.text)
+            firsts, lasts = firsts + first, lasts + last
+    assert {k: n for k, n in taken.items() if n} == found
+    assert min(firsts, lasts) >= 5 and max(firsts, lasts) <= 2 * min(firsts, lasts)
+
+
 # Addresses and numbers below are made up for the test.
 PERSONAL = ("write to a.b@mail.example.org, or x@y.z_w@v.example.com; host 10.0.0.255 not 10.0.0.256 "
             "card 4111 1111 1111 1111 or 4111111111111112 call +1 (201) 555-0123 or +12")
