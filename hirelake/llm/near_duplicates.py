@@ -151,13 +151,13 @@ def links(left: list[np.ndarray], right: list[np.ndarray] | None, threshold: flo
 
 def _perhaps_in(rows: DataFrame, digest: str, wanted: DataFrame) -> DataFrame:
     """``rows`` with ``_perhaps``: false only if the digest is surely not among
-    ``wanted`` (column digest).  Texts that are not wanted then need no shuffle.
+    ``wanted`` (column digest), as a null one never is.  Texts that are not wanted then need no shuffle.
     The table of bits has a fixed size, so it can be broadcast."""
     place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
     bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), (place(c) % 64).cast("int"))
     table = wanted.groupBy(F.floor(place("digest") / 64).alias("_slot")).agg(F.bit_or(bit("digest")).alias("_bits"))
     found = rows.join(F.broadcast(table), F.floor(place(digest) / 64) == F.col("_slot"), "left")
-    return found.withColumn("_perhaps", F.coalesce(F.col("_bits").bitwiseAND(bit(digest)) != 0, F.lit(False))).drop("_slot", "_bits")
+    return found.withColumn("_perhaps", F.col(digest).isNotNull() & F.coalesce(F.col("_bits").bitwiseAND(bit(digest)) != 0, F.lit(False))).drop("_slot", "_bits")
 
 
 def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, words: int = 5, sketches: int = 16, kept: int = 4) -> DataFrame:

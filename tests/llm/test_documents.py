@@ -66,6 +66,13 @@ def test_near_duplicates(documents):
     assert Counter(r.doc_id for r in kept.collect()) == Counter([1, 4, 5, 6, 7, 8, 9, 10, 11, 12, None])
 
 
+def test_null_texts_stay_when_every_bit_is_set(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FILTER_BITS", 1)
+    rows = [(d, t, None, None, None) for d, t in [(1, None), (1, None), (None, None), (None, None), (2, "same text"), (3, "same text")]]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == {(1, None): 2, (None, None): 2, (2, "same text"): 1}
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
     base = words(6, 200)
