@@ -132,10 +132,13 @@ def merge_history(history: DataFrame | None, new: DataFrame, stored: DataFrame |
 
     Jobs without new records keep their versions.  The others are rebuilt from
     all their records, ``stored`` being those of earlier merges: a late capture
-    may split a version, which the version starts alone cannot show.  Any split
-    and order of batches gives the history of all records at once."""
+    may split a version, which the version starts alone cannot show.  A history
+    without ``stored`` is an error.  Any split and order of batches gives the
+    history of all records at once."""
+    if history is not None and stored is None:
+        raise ValueError("merging into a history needs the records of earlier merges (stored)")
     points = _history_points(new)
-    if history is None or stored is None:
+    if history is None:
         return _versions(points.dropDuplicates(["job_id", "_order"]))
     touched = points.select("job_id").distinct()
     known = _history_points(stored).join(touched, "job_id", "left_semi")

@@ -49,6 +49,11 @@ def test_history_merge_in_any_order_equals_one(records):
         assert _rows(step) == _rows(whole) == _rows(again)
 
 
+def test_a_history_is_not_merged_without_its_records(records):
+    with pytest.raises(ValueError, match="stored"):
+        AN.merge_history(AN.merge_history(None, records), records)
+
+
 def test_a_late_capture_splits_a_version(spark):
     def captured(day, title):
         return rows.record(day, 0, ts=rows.T0 + timedelta(days=day), title=title)
