@@ -4,7 +4,7 @@ sketches map-side, and never hold a group's values."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Relative standard deviation of the distinct-count sketches.  At 1% the
@@ -41,8 +41,8 @@ def approx_top_skills(records: DataFrame, k: int = 20, share: float = 1 / 20) ->
     pairs = (records.filter(F.col("job_id").isNotNull())
              .select(F.explode(F.array_distinct("list_of_skills")).alias("skill"), "job_id"))
     est = pairs.groupBy("skill").agg(F.approx_count_distinct("job_id", DISTINCT_RSD / 2).alias("count_estimate"))
-    # N over the per-skill table (one row per skill, never per record)
-    total = F.sum("count_estimate").over(Window.partitionBy())
-    cut = est.withColumn("_total", total).filter(
+    # N is a single row; the skills themselves stay spread over the tasks
+    total = est.agg(F.sum("count_estimate").alias("_total"))
+    cut = est.crossJoin(F.broadcast(total)).filter(
         F.col("count_estimate") >= F.col("_total") * F.lit(share - 0.005))
     return cut.select("skill", "count_estimate").orderBy(F.desc("count_estimate"), "skill").limit(k)

@@ -54,6 +54,11 @@ def test_top_skills_bounds(records):
     assert all(exact[s] >= total / 20 - total / 100 and abs(got[s] - exact[s]) <= total / 100 for s in got)
 
 
+def test_top_skills_do_not_pass_through_one_task(records):
+    plan = approx.approx_top_skills(records)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan
+
+
 @pytest.mark.parametrize("fn, label, pred", [
     (learning.job_type_classifier, "job_type", "predicted_job_type"),
     (learning.sector_classifier, "sector", "predicted_sector"),
