@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import bpe, lattice, lines, mixing, near_duplicates, neighbours, personal_data, repeats, toxicity
+from hirelake.llm import (
+    bpe, contamination, divergence, lattice, lines, mixing, near_duplicates, neighbours, personal_data, repeats, toxicity, whitening,
+)
 from hirelake.llm.staging import table
 
 #: Scores from which a document counts as toxic.
@@ -63,3 +65,19 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates of every document; the class id is its smallest doc_id."""
     classes = near_duplicates.near_duplicate_classes(table(spark, folder, "documents"))
     return classes.select("doc_id", "class_id", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which terms."""
+    return divergence.audit_sources(table(spark, folder, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in a benchmark passage, and the items concerned."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    return contamination.summarise(contamination.find_contamination(documents, table(spark, folder, "benchmark")))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding on its 32 largest principal components, each with variance 1."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
