@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from hirelake.operators import analytics as AN
 from hirelake.operators import approx as AP
 from hirelake.operators import cleaning
+from hirelake.operators import employers as EM
 from hirelake.operators import extraction as EX
 from hirelake.operators import graph as GR
 from hirelake.operators import learning as ML
+from hirelake.operators import openings as OP
 from hirelake.operators import similarity as SM
+from hirelake.operators import skills as SK
 from hirelake.operators.warehouse import FACT_OUTPUT, DIMENSIONS, distinct_listings as _distinct
+from hirelake.plans import charts as CH
 from hirelake.plans import loads as LD
 from hirelake.plans import reports as R
 from hirelake.plans import serving as SV
@@ -265,6 +269,11 @@ def _records(spark, folder, extra: list[str] | None = None):
     return AN.job_records(cleaning.distinct_records(cleaning.clean_postings(records, keep)))
 
 
+def _captures(spark, folder):
+    """Records in which repeated landings stay: for results that they cannot change, without a shuffle."""
+    return AN.job_records(cleaning.clean_with_lineage(TB.raw_postings(spark, folder), copies=True))
+
+
 def current_posting_state(spark, folder):
     """Upsert every job's latest captured state into a fresh current-postings
     table and read it back."""
@@ -365,6 +374,36 @@ def category_batch_coverage(spark, folder):
     return AN.category_batch_coverage(TB.raw_postings(spark, folder), TB.read_table(spark, folder, "search_categories"))
 
 
+def resolve_employers(spark, folder):
+    """One stable id per employer across the spellings of its name, in a fresh register."""
+    return EM.resolve_employers(_records(spark, folder), scratch_path(spark, "employer-register"))
+
+
+def skill_cooccurrence(spark, folder):
+    """Skills listed together on distinct jobs, with lift."""
+    return SK.skill_cooccurrence(_captures(spark, folder))
+
+
+def similar_jobs(spark, folder):
+    """For each job the ten others that ask for the most similar skills."""
+    return SK.similar_jobs(_captures(spark, folder))
+
+
+def skill_demand_forecast(spark, folder):
+    """Jobs that will list each skill in the next four weeks, with a backtest."""
+    return SK.skill_demand_forecast(_captures(spark, folder))
+
+
+def hirer_response_load(spark, folder):
+    """Open jobs per named hiring-team member and week, with the member's rank."""
+    return OP.hirer_response_load(_captures(spark, folder))
+
+
+def time_to_close_by_sector(spark, folder):
+    """Share of each sector's jobs still advertised after a number of days."""
+    return OP.time_to_close_by_sector(_captures(spark, folder))
+
+
 # --------------------------------------------------------------------------- approximate aggregates
 
 def approx_distinct_companies_by_sector(spark, folder):
@@ -397,6 +436,11 @@ def serve_dashboard_requests(spark, folder):
     return answers
 
 
+def serve_dashboard_charts(spark, folder):
+    """Every dashboard chart of every valid request, equal requests computed once."""
+    return CH.serve_charts(TB.warehouse(spark, folder), TB.read_table(spark, folder, "dashboard_requests"))
+
+
 def decode_batch_files(spark, folder):
     """One raw record per array element of each readable legacy batch file."""
     records, rejects, _ = BF.decode_batch_files(TB.read_table(spark, folder, "batch_files"))

@@ -21,13 +21,13 @@ DIMS = ["company_name", "city", "job_type", "capture_date", "applicants"]
 RANGE_RE = r"^([0-9]{2}/[0-9]{2}/[0-9]{4}) - ([0-9]{2}/[0-9]{2}/[0-9]{4})\z"
 
 
-def _given(c: str) -> Column:
+def given(c: str) -> Column:
     return F.col(c).isNotNull() & (F.col(c) != "")
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Requests with parsed bounds, ``status`` and ``reason``."""
-    has_range = _given("date_range")
+    has_range = given("date_range")
     start = F.try_to_date(F.regexp_extract("date_range", RANGE_RE, 1), "MM/dd/yyyy")
     end = F.try_to_date(F.regexp_extract("date_range", RANGE_RE, 2), "MM/dd/yyyy")
     shaped = F.col("date_range").rlike(RANGE_RE)
@@ -65,12 +65,12 @@ def serve_requests(w: Warehouse, requests: DataFrame) -> tuple[DataFrame, DataFr
     bounds = F.col("min_applicants").isNotNull() | F.col("max_applicants").isNotNull()
     keyed = valid.select(
         "request_id", "_start", "_end", "min_applicants", "max_applicants",
-        F.when(_given("company"), F.col("company")).alias("k_company_name"),
-        F.when(_given("location"), F.col("location")).alias("k_city"),
-        F.when(_given("job_type"), F.col("job_type")).alias("k_job_type"),
-        F.when(_given("company"), 0).otherwise(1).alias("k_g_company_name"),
-        F.when(_given("location"), 0).otherwise(1).alias("k_g_city"),
-        F.when(_given("job_type"), 0).otherwise(1).alias("k_g_job_type"),
+        F.when(given("company"), F.col("company")).alias("k_company_name"),
+        F.when(given("location"), F.col("location")).alias("k_city"),
+        F.when(given("job_type"), F.col("job_type")).alias("k_job_type"),
+        F.when(given("company"), 0).otherwise(1).alias("k_g_company_name"),
+        F.when(given("location"), 0).otherwise(1).alias("k_g_city"),
+        F.when(given("job_type"), 0).otherwise(1).alias("k_g_job_type"),
         F.when(F.col("_start").isNotNull(), 0).otherwise(1).alias("k_g_capture_date"),
         F.when(bounds, 0).otherwise(1).alias("k_g_applicants"))
     # The distinct filter shapes of the requests (at most 32 rows) pick the
