@@ -1,28 +1,13 @@
-"""Reading input tables and keeping intermediate results in shared storage."""
+"""Reading input tables, and keeping intermediate results in shared storage."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.session import scratch_path
+from hirelake.session import staged
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+__all__ = ["staged", "table"]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet in the shared checkpoint folder and read
-    again: it is computed once, and a lost executor costs only a re-read.  The
-    shuffle files behind it go as soon as it is written."""
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        df.write.option("compression", "zstd").parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
