@@ -30,7 +30,9 @@ def parse(col: Column | str, schema: T.DataType) -> Column:
     its first value and text other than an object give NULL."""
     c = F.col(col) if isinstance(col, str) else col
     wrapper = F.from_json(F.concat(F.lit('{"v":['), c, F.lit("]}")), _list_of(schema), STRICT)["v"]
-    return F.when(F.size(wrapper) == 1, F.get(wrapper, F.lit(0)))
+    # The parsed list is bound to a lambda's variable, so that testing it does not parse the text again.
+    only = F.transform(F.array(wrapper), lambda v: F.when(F.size(v) == 1, F.get(v, F.lit(0))))
+    return F.get(only, F.lit(0))
 
 
 def _list_of(schema: T.DataType | str) -> T.StructType:

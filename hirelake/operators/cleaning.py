@@ -1,14 +1,16 @@
 """Raw records to flat and clean postings.
 
 Payloads are parsed in the scan stage.  Copies of a landed record go afterwards, so
-the one shuffle carries the few columns a job needs and no raw payloads.  Catalyst
-prunes each ``from_json`` schema to the fields a query actually reads.
+the one shuffle carries the few columns a job needs and no raw payloads.  Strict
+parsing keeps Catalyst from pruning the payload schemas, so a job names the fields it
+needs (``fields``) and only those are read from the JSON text.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirelake.functions import json as J
 from hirelake.functions import text as X
@@ -19,6 +21,11 @@ from hirelake.schemas import (
 
 RECORD_KEY = ["batch_id", "record_pos"]
 LINEAGE = ["batch_id", "record_pos", "job_category", "batch_ts", "landed_at"]
+#: Clean columns that are derived from a flat column of another name.
+DERIVED_FROM = {"years_experience": "job_description", "company": "stats", "is_reposted": "stats", "time_posted": "stats",
+                "applicants": "stats", "city": "stats", "list_of_skills": "required_skills"}
+#: Flat columns whose JSON key has another name.
+JSON_KEYS = {"expertise": "skills", "other": "Other", "required_skills": "skills"}
 
 
 def distinct_records(raw: DataFrame) -> DataFrame:
@@ -40,15 +47,18 @@ def with_details_flag(records: DataFrame) -> DataFrame:
     return records.withColumn("details_present", F.coalesce(J.is_json_object("details"), F.lit(False)))
 
 
-def parse_payloads(records: DataFrame) -> DataFrame:
-    """Add the five parsed payload structs: _d, _h, _i, _s, _j."""
-    return records.withColumns({
-        "_d": J.parse("details", DETAILS_PAYLOAD),
-        "_h": J.parse("hirer_infos", HIRER_PAYLOAD),
-        "_i": J.parse("job_insights", INSIGHTS_PAYLOAD),
-        "_s": J.parse("skills", SKILLS_PAYLOAD),
-        "_j": J.parse("specific_description", DESCRIPTION_PAYLOAD),
-    })
+def parse_payloads(records: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Add the parsed payload structs _d, _h, _i, _s and _j: those that hold any of the
+    flat ``fields`` (default: all), with these fields only."""
+    wanted = {JSON_KEYS.get(f, f) for f in fields or FLAT_FIELDS}
+    payloads = {"_d": ("details", DETAILS_PAYLOAD), "_h": ("hirer_infos", HIRER_PAYLOAD), "_i": ("job_insights", INSIGHTS_PAYLOAD),
+                "_s": ("skills", SKILLS_PAYLOAD), "_j": ("specific_description", DESCRIPTION_PAYLOAD)}
+    parsed = {}
+    for name, (column, schema) in payloads.items():
+        needed = T.StructType([f for f in schema.fields if f.name in wanted])
+        if needed.fields:
+            parsed[name] = J.parse(column, needed)
+    return records.withColumns(parsed)
 
 
 def _flat_columns() -> dict[str, Column]:
@@ -75,8 +85,8 @@ def _flat_columns() -> dict[str, Column]:
     }
 
 
-def flat_postings(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Parse the five payloads into one flat row of 18 named fields.
+def flat_postings(records: DataFrame, keep: list[str] | None = None, fields: list[str] | None = None) -> DataFrame:
+    """Parse the five payloads into one flat row of 18 named fields, or of ``fields``.
 
     NULL hirer fields become "Unknown" ('' stays), then every string field
     loses U+0020 spaces at both ends.  ``keep`` lists input columns to carry
@@ -85,7 +95,8 @@ def flat_postings(records: DataFrame, keep: list[str] | None = None) -> DataFram
     keep = RECORD_KEY if keep is None else keep
     cols = _flat_columns()
     out = {name: (X.trim_spaces(c) if name != "required_skills" else c) for name, c in cols.items()}
-    return parse_payloads(records).select(*keep, *[out[n].alias(n) for n in FLAT_FIELDS])
+    names = [n for n in FLAT_FIELDS if fields is None or n in fields]
+    return parse_payloads(records, names).select(*keep, *[out[n].alias(n) for n in names])
 
 
 def normalize_column_names(df: DataFrame) -> DataFrame:
@@ -111,8 +122,8 @@ def stats_fields(stats: Column) -> dict[str, Column]:
     }
 
 
-def clean_from_flat(flat: DataFrame, keep: list[str], legacy_skills: bool = False) -> DataFrame:
-    """Flat posting to the 21 clean columns (plus ``keep``)."""
+def clean_from_flat(flat: DataFrame, keep: list[str], legacy_skills: bool = False, fields: list[str] | None = None) -> DataFrame:
+    """Flat posting to the 21 clean columns, or ``fields`` of them (plus ``keep``)."""
     st = stats_fields(F.col("stats"))
     skills = X.legacy_skill_list if legacy_skills else X.clean_skill_list
     derived = {
@@ -125,45 +136,46 @@ def clean_from_flat(flat: DataFrame, keep: list[str], legacy_skills: bool = Fals
         "city": X.city_from_location(st["stats_location"]),
         "list_of_skills": skills("required_skills"),
     }
-    return flat.select(*keep, *[(derived[n] if n in derived else F.col(n)).alias(n) for n in CLEAN_FIELDS])
+    return flat.select(*keep, *[(derived[n] if n in derived else F.col(n)).alias(n) for n in fields or CLEAN_FIELDS])
 
 
-def clean_postings(records: DataFrame, keep: list[str] | None = None, legacy_skills: bool = False) -> DataFrame:
-    """Distinct raw records to clean postings: 21 columns per record."""
+def clean_postings(records: DataFrame, keep: list[str] | None = None, legacy_skills: bool = False, fields: list[str] | None = None) -> DataFrame:
+    """Distinct raw records to clean postings: 21 columns per record, or ``fields`` of them."""
     keep = RECORD_KEY if keep is None else keep
-    return clean_from_flat(flat_postings(records, keep), keep, legacy_skills)
+    needed = None if fields is None else [DERIVED_FROM.get(f, f) for f in fields]
+    return clean_from_flat(flat_postings(records, keep, needed), keep, legacy_skills, fields)
 
 
-def clean_with_lineage(raw: DataFrame, legacy_skills: bool = False, copies: bool = False) -> DataFrame:
+def clean_with_lineage(raw: DataFrame, legacy_skills: bool = False, copies: bool = False, fields: list[str] | None = None) -> DataFrame:
     """Clean postings of the distinct records, carrying category, capture and
     landing time for grouping and load order.  With ``copies`` repeated landings
     stay, which spares the shuffle where they cannot change a result."""
-    clean = clean_postings(raw, LINEAGE, legacy_skills)
+    clean = clean_postings(raw, LINEAGE, legacy_skills, fields)
     return clean if copies else distinct_records(clean)
 
 
 def posting_stats_fields(records: DataFrame) -> DataFrame:
-    flat = flat_postings(records)
+    flat = flat_postings(records, fields=["stats"])
     st = stats_fields(F.col("stats"))
     return flat.select(*RECORD_KEY, *[c.alias(n) for n, c in st.items()])
 
 
 def posting_experience(records: DataFrame) -> DataFrame:
-    return flat_postings(records).select(*RECORD_KEY, X.experience_years("job_description").alias("years_experience"))
+    return flat_postings(records, fields=["job_description"]).select(*RECORD_KEY, X.experience_years("job_description").alias("years_experience"))
 
 
 def posting_city(records: DataFrame) -> DataFrame:
-    flat = flat_postings(records)
+    flat = flat_postings(records, fields=["stats"])
     return flat.select(*RECORD_KEY, X.city_from_location(X.stats_location("stats")).alias("city"))
 
 
 def posting_skill_lists(records: DataFrame, legacy: bool = False) -> DataFrame:
     fn = X.legacy_skill_list if legacy else X.clean_skill_list
-    return flat_postings(records).select(*RECORD_KEY, fn("required_skills").alias("list_of_skills"))
+    return flat_postings(records, fields=["required_skills"]).select(*RECORD_KEY, fn("required_skills").alias("list_of_skills"))
 
 
 def hirer_title_clean(records: DataFrame) -> DataFrame:
-    return flat_postings(records).select(*RECORD_KEY, X.clean_hirer_title("hirer_job_title").alias("hirer_job_title"))
+    return flat_postings(records, fields=["hirer_job_title"]).select(*RECORD_KEY, X.clean_hirer_title("hirer_job_title").alias("hirer_job_title"))
 
 
 def with_job_id(df: DataFrame, source: str = "jobID") -> DataFrame:
@@ -178,7 +190,7 @@ def with_job_id(df: DataFrame, source: str = "jobID") -> DataFrame:
 
 def payload_checks(records: DataFrame) -> DataFrame:
     """Per-record quality flags used by validation and monitoring."""
-    p = parse_payloads(records)
+    p = parse_payloads(records, ["jobID", "scrapping_date", "required_skills"])
     malformed = F.lit(False)
     for c in ("details", "hirer_infos", "job_insights", "skills", "specific_description"):
         malformed = malformed | F.coalesce(~J.is_valid_json(c), F.lit(False))

@@ -76,38 +76,43 @@ class DimSpec:
     first_seen_attrs: tuple[str, ...] = ()
 
     def prepare(self, clean: DataFrame, legacy: bool = False) -> DataFrame:
-        """Filter and convert clean postings into (key, attrs, order) rows."""
+        """Clean postings as (key, attrs, order) rows, with ``_keep`` telling which belong to the dimension."""
+        rows = clean
         if self.table == "companies":
-            rows = clean.filter(F.col("company_size").isNotNull()).withColumn("first_seen_ts", F.col("batch_ts"))
+            rows, keep = clean.withColumn("first_seen_ts", F.col("batch_ts")), F.col("company_size").isNotNull()
         elif self.table == "locations":
-            rows = clean if legacy else clean.withColumn("remote_status", unknown_if_blank("remote_status"))
+            if not legacy:
+                rows = clean.withColumn("remote_status", unknown_if_blank("remote_status"))
             keep = _nonblank("city") & (_nonblank("remote_status") if legacy else F.lit(True))
-            rows = rows.filter(keep)
         elif self.table == "hirers":
-            rows = clean.filter(F.col("hiring_team_name") != "")
+            keep = F.col("hiring_team_name") != ""
         elif self.table in ("job_types", "sectors", "expertise"):
-            rows = clean.filter(F.col(self.key[0]) != "")
+            keep = F.col(self.key[0]) != ""
         elif self.table == "job_descriptions":
-            rows = clean
+            keep = F.lit(True)
         elif self.table == "job_conditions":
-            rows = clean.filter(_condition_present()).withColumns(condition_columns())
+            rows, keep = clean.withColumns(condition_columns() | {"_keep": _condition_present()}), F.col("_keep")
         else:
             raise ValueError(self.table)
-        return rows.select(*self.key, *self.first_seen_attrs, load_order().alias(FIRST_SEEN))
+        return rows.select(*self.key, *self.first_seen_attrs, load_order().alias(FIRST_SEEN), F.coalesce(keep, F.lit(False)).alias("_keep"))
 
     def incoming(self, clean: DataFrame, legacy: bool = False) -> DataFrame:
-        """One row per natural key of this load, with its first-seen values."""
+        """One row per natural key of this load, with its first-seen values.
+
+        Rows are dropped after grouping: a filter before it would move below the
+        parsing of the payloads and parse each of them again."""
         rows = self.prepare(clean, legacy)
+        order = F.when(F.col("_keep"), F.col(FIRST_SEEN))
+        keys = rows.groupBy(*[F.col(k) for k in self.key])
         if self.first_seen_attrs:
             value = F.struct(*self.first_seen_attrs, F.col(FIRST_SEEN))
-            agg = (rows.groupBy(*[F.col(k) for k in self.key])
-                   .agg(F.min_by(value, F.col(FIRST_SEEN)).alias("_v"))
+            agg = (keys.agg(F.min_by(value, order).alias("_v"), F.bool_or("_keep").alias("_keep"))
                    .select(*self.key, *[F.col("_v")[a].alias(a) for a in self.first_seen_attrs],
-                           F.col("_v")[FIRST_SEEN].alias(FIRST_SEEN)))
+                           F.col("_v")[FIRST_SEEN].alias(FIRST_SEEN), "_keep"))
         else:
-            agg = rows.groupBy(*self.key).agg(F.min(FIRST_SEEN).alias(FIRST_SEEN))
-        return agg.select(surrogate_key(*self.key).alias(self.id_col), *self.key,
-                          *self.first_seen_attrs, FIRST_SEEN)
+            agg = keys.agg(F.min(order).alias(FIRST_SEEN), F.bool_or("_keep").alias("_keep"))
+        return agg.filter("_keep").select(surrogate_key(*self.key).alias(self.id_col), *self.key,
+                                          *self.first_seen_attrs, FIRST_SEEN)
 
 
 DIMENSIONS: dict[str, DimSpec] = {

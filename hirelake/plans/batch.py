@@ -95,7 +95,8 @@ def payload_failure_summary(spark: SparkSession, folder: str) -> DataFrame:
 def _dimension(spark: SparkSession, folder: str, table: str, columns: list[str]) -> DataFrame:
     spec = DIMENSIONS[table]
     # Copies of a record cannot change distinct keys or first-seen values.
-    return spec.incoming(cleaning.clean_with_lineage(TB.raw_postings(spark, folder), copies=True)).select(*columns)
+    fields = [c for c in columns if c in CLEAN_FIELDS]
+    return spec.incoming(cleaning.clean_with_lineage(TB.raw_postings(spark, folder), copies=True, fields=fields)).select(*columns)
 
 
 def dim_companies(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,104 +260,107 @@ def dashboard_report_bundle_compat(spark, folder):
 
 # --------------------------------------------------------------------------- job-level analytics
 
+JOB_FIELDS = ["jobID", "applicants"]
 
-def _records(spark, folder, extra: list[str] | None = None):
+
+def _records(spark, folder, fields: list[str], extra: list[str] | None = None):
+    """The distinct records as clean postings with the named fields, the job id and the applicants."""
     records = TB.raw_postings(spark, folder)
     keep = cleaning.LINEAGE
     if extra:
         records = cleaning.with_details_flag(records)
         keep = keep + extra
-    return AN.job_records(cleaning.distinct_records(cleaning.clean_postings(records, keep)))
+    return AN.job_records(cleaning.distinct_records(cleaning.clean_postings(records, keep, fields=[*JOB_FIELDS, *fields])))
 
 
-def _captures(spark, folder):
-    """Records in which repeated landings stay: for results that they cannot change, without a shuffle."""
-    return AN.job_records(cleaning.clean_with_lineage(TB.raw_postings(spark, folder), copies=True))
+def _captures(spark, folder, fields: list[str]):
+    """As ``_records``, but repeated landings stay: for results that they cannot change, without a shuffle."""
+    return AN.job_records(cleaning.clean_with_lineage(TB.raw_postings(spark, folder), copies=True, fields=[*JOB_FIELDS, *fields]))
 
 
 def current_posting_state(spark, folder):
     """Upsert every job's latest captured state into a fresh current-postings
     table and read it back."""
     path = scratch_path(spark, "current-postings")
-    AN.upsert_current_state(None, AN.current_state_rows(_records(spark, folder))).write.parquet(path)
+    AN.upsert_current_state(None, AN.current_state_rows(_records(spark, folder, ["company_name", "job_title", "city", "is_reposted"]))).write.parquet(path)
     return spark.read.parquet(path).drop("_order")
 
 
 def posting_lifespan(spark, folder):
     """First and last capture, days seen, captures, peak applicants, reposting per job."""
-    return AN.posting_lifespan(_records(spark, folder))
+    return AN.posting_lifespan(_records(spark, folder, ["is_reposted"]))
 
 
 def posting_history_versions(spark, folder):
     """Merge every record into a fresh version history and read it back."""
     path = scratch_path(spark, "posting-history")
-    AN.merge_history(None, _records(spark, folder, ["details_present"])).write.parquet(path)
+    AN.merge_history(None, _records(spark, folder, AN.TRACKED, ["details_present"])).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def skill_demand_by_sector(spark, folder):
     """Distinct jobs per (sector, skill) and the skill's rank in the sector."""
-    return AN.skill_demand_by_sector(_records(spark, folder))
+    return AN.skill_demand_by_sector(_records(spark, folder, ["sector", "list_of_skills"]))
 
 
 def skill_demand_by_week(spark, folder):
     """Distinct jobs and captures listing each skill per calendar week."""
-    return AN.skill_demand_by_week(_records(spark, folder))
+    return AN.skill_demand_by_week(_records(spark, folder, ["list_of_skills"]))
 
 
 def company_weekly_trend(spark, folder):
     """Weekly distinct jobs per employer and the change from the previous week."""
-    return AN.company_weekly_trend(_records(spark, folder))
+    return AN.company_weekly_trend(_records(spark, folder, ["company_name"]))
 
 
 def city_demand_trend(spark, folder):
     """Weekly distinct jobs per city and the change from the previous week."""
-    return AN.city_demand_trend(_records(spark, folder))
+    return AN.city_demand_trend(_records(spark, folder, ["city"]))
 
 
 def repost_rate_by_company(spark, folder):
     """Share of each employer's jobs ever shown as reposted."""
-    return AN.repost_rate_by_company(_records(spark, folder))
+    return AN.repost_rate_by_company(_records(spark, folder, ["company_name", "is_reposted"]))
 
 
 def experience_by_sector(spark, folder):
     """Jobs, jobs stating experience, mean and median years per sector."""
-    return AN.experience_by_sector(_records(spark, folder))
+    return AN.experience_by_sector(_records(spark, folder, ["sector", "years_experience"]))
 
 
 def applicants_rank_in_sector(spark, folder):
     """Each job's competition rank by latest applicant count within its sector."""
-    return AN.applicants_rank_in_sector(_records(spark, folder))
+    return AN.applicants_rank_in_sector(_records(spark, folder, ["sector"]))
 
 
 def hirer_activity(spark, folder):
     """Jobs, employers and active period per named hiring-team member."""
-    return AN.hirer_activity(_records(spark, folder))
+    return AN.hirer_activity(_records(spark, folder, ["hiring_team_name", "company_name"]))
 
 
 def city_remote_mix(spark, folder):
     """Distinct jobs per city by remote status, in one wide row."""
-    return AN.city_remote_mix(_records(spark, folder))
+    return AN.city_remote_mix(_records(spark, folder, ["city", "remote_status"]))
 
 
 def company_size_conflicts(spark, folder):
     """Employers shown with several size bands, with the band kept."""
-    return AN.company_size_conflicts(_records(spark, folder))
+    return AN.company_size_conflicts(_records(spark, folder, ["company_name", "company_size"]))
 
 
 def applicant_growth_by_job(spark, folder):
     """Applicant counts at each job's first and last capture."""
-    return AN.applicant_growth_by_job(_records(spark, folder))
+    return AN.applicant_growth_by_job(_records(spark, folder, []))
 
 
 def postings_rollup_category_week(spark, folder):
     """Records and jobs per category and week, with subtotals and a total."""
-    return AN.postings_rollup_category_week(_records(spark, folder))
+    return AN.postings_rollup_category_week(_records(spark, folder, []))
 
 
 def new_vs_returning_jobs_per_day(spark, folder):
     """New, returning and cumulative jobs per capture day."""
-    return AN.new_vs_returning_jobs_per_day(_records(spark, folder))
+    return AN.new_vs_returning_jobs_per_day(_records(spark, folder, []))
 
 
 def duplicate_capture_report(spark, folder):
@@ -376,44 +380,44 @@ def category_batch_coverage(spark, folder):
 
 def resolve_employers(spark, folder):
     """One stable id per employer across the spellings of its name, in a fresh register."""
-    return EM.resolve_employers(_records(spark, folder), scratch_path(spark, "employer-register"))
+    return EM.resolve_employers(_records(spark, folder, ["company_name"]), scratch_path(spark, "employer-register"))
 
 
 def skill_cooccurrence(spark, folder):
     """Skills listed together on distinct jobs, with lift."""
-    return SK.skill_cooccurrence(_captures(spark, folder))
+    return SK.skill_cooccurrence(_captures(spark, folder, ["list_of_skills"]))
 
 
 def similar_jobs(spark, folder):
     """For each job the ten others that ask for the most similar skills."""
-    return SK.similar_jobs(_captures(spark, folder))
+    return SK.similar_jobs(_captures(spark, folder, ["list_of_skills"]))
 
 
 def skill_demand_forecast(spark, folder):
     """Jobs that will list each skill in the next four weeks, with a backtest."""
-    return SK.skill_demand_forecast(_captures(spark, folder))
+    return SK.skill_demand_forecast(_captures(spark, folder, ["list_of_skills"]))
 
 
 def hirer_response_load(spark, folder):
     """Open jobs per named hiring-team member and week, with the member's rank."""
-    return OP.hirer_response_load(_captures(spark, folder))
+    return OP.hirer_response_load(_captures(spark, folder, ["hiring_team_name"]))
 
 
 def time_to_close_by_sector(spark, folder):
     """Share of each sector's jobs still advertised after a number of days."""
-    return OP.time_to_close_by_sector(_captures(spark, folder))
+    return OP.time_to_close_by_sector(_captures(spark, folder, ["sector"]))
 
 
 # --------------------------------------------------------------------------- approximate aggregates
 
 def approx_distinct_companies_by_sector(spark, folder):
     """Estimated distinct employers per sector (HyperLogLog)."""
-    return AP.approx_distinct_companies_by_sector(_records(spark, folder))
+    return AP.approx_distinct_companies_by_sector(_records(spark, folder, ["sector", "company_name"]))
 
 
 def approx_distinct_jobs_per_day(spark, folder):
     """Estimated distinct jobs per category and capture day (HyperLogLog)."""
-    return AP.approx_distinct_jobs_per_day(_records(spark, folder))
+    return AP.approx_distinct_jobs_per_day(_records(spark, folder, []))
 
 
 def approx_applicant_quantiles(spark, folder):
@@ -423,7 +427,7 @@ def approx_applicant_quantiles(spark, folder):
 
 def approx_top_skills(spark, folder):
     """The most requested skills by an approximate one-pass count."""
-    return AP.approx_top_skills(_records(spark, folder))
+    return AP.approx_top_skills(_records(spark, folder, ["list_of_skills"]))
 
 
 # --------------------------------------------------------------------------- serving, lake zones and loads
@@ -531,17 +535,17 @@ def extract_pages_to_raw_zone(spark, folder):
 
 def repost_clusters(spark, folder):
     """Clusters of job ids linked by shared descriptions or role, transitively."""
-    return GR.repost_clusters(_records(spark, folder))
+    return GR.repost_clusters(_records(spark, folder, ["company_name", "job_title", "city", "job_description"]))
 
 
 def employer_hirer_components(spark, folder):
     """Employers connected through shared named hiring-team members."""
-    return GR.employer_hirer_components(_records(spark, folder))
+    return GR.employer_hirer_components(_records(spark, folder, ["company_name", "hiring_team_name"]))
 
 
 def near_duplicate_descriptions(spark, folder):
     """Pairs of jobs whose latest descriptions are near copies."""
-    latest = AN.latest_per_job(_records(spark, folder), ["job_description"])
+    latest = AN.latest_per_job(_records(spark, folder, ["job_description"]), ["job_description"])
     return SM.near_duplicate_descriptions(latest)
 
 
@@ -553,7 +557,7 @@ _LATEST = ["job_title", "job_description", "job_type", "sector", "company_name",
 
 
 def _latest(spark, folder):
-    return AN.latest_per_job(_records(spark, folder), _LATEST)
+    return AN.latest_per_job(_records(spark, folder, [c for c in _LATEST if c in CLEAN_FIELDS]), _LATEST)
 
 
 def job_type_classifier(spark, folder):

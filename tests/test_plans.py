@@ -30,6 +30,13 @@ def test_scans_read_only_needed_columns(spark, sf_small):
     assert "ReadSchema: struct<page_id:bigint,url:string>" in p
 
 
+def test_payloads_are_parsed_once_with_the_fields_needed(spark, sf_small):
+    assert plan(batch.clean_postings(spark, sf_small)).count("from_json") == 5
+    p = plan(batch.dim_job_types(spark, sf_small))
+    assert p.count("from_json") == 1
+    assert "ArrayType(StructType(StructField(job_type,StringType,true))" in p
+
+
 def test_reports_have_no_python(spark, sf_small):
     assert not any(n in plan(batch.jobs_by_company(spark, sf_small)) for n in PYTHON_NODES)
 
