@@ -14,6 +14,7 @@ from hirelake.operators import extraction as EX
 from hirelake.operators import graph as GR
 from hirelake.operators import learning as ML
 from hirelake.operators import openings as OP
+from hirelake.operators import reconciliation as RC
 from hirelake.operators import similarity as SM
 from hirelake.operators import skills as SK
 from hirelake.operators.warehouse import FACT_OUTPUT, DIMENSIONS, distinct_listings as _distinct
@@ -476,6 +477,12 @@ def load_batch_files_to_warehouse(spark, folder):
     return LD.load_batch_files(spark, TB.read_table(spark, folder, "batch_files"), scratch_path(spark, "warehouse"))
 
 
+def reconcile_posting_sources(spark, folder):
+    """What stored pages, batch files and the raw zone know of each job."""
+    records, _, _ = BF.decode_batch_files(TB.read_table(spark, folder, "batch_files"))
+    return RC.reconcile_posting_sources(TB.read_table(spark, folder, "job_pages"), BF.as_raw_records(records), TB.raw_postings(spark, folder))
+
+
 # --------------------------------------------------------------------------- stored result pages
 
 def _page_parts(spark, folder):

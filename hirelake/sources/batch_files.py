@@ -26,8 +26,10 @@ def read_batch_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` as one (file_path, body) row; the path is
     relative to the lake root (``raw/jobs/…``)."""
     files = (spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("_abs"), F.col("value").alias("body")))
-    return files.select(F.regexp_extract("_abs", r"(raw/jobs/.*)$", 1).alias("file_path"), "body")
+             .select(F.col("_metadata.file_path").alias("_uri"), F.col("value").alias("body")))
+    # Spark reports paths as URIs, where a plus sign stands for itself.
+    path = F.coalesce(F.try_url_decode(F.replace("_uri", F.lit("+"), F.lit("%2B"))), "_uri")
+    return files.withColumn("_abs", path).select(F.regexp_extract("_abs", r"(raw/jobs/.*)$", 1).alias("file_path"), "body")
 
 
 def _peel(files: DataFrame) -> DataFrame:

@@ -38,6 +38,17 @@ def test_layers_and_rejects(spark):
     assert rows[1]["details"] is None and rows[1]["skills"] is None
 
 
+def test_folder_names_are_read_as_written(spark, workdir):
+    names = ["data engineer", "développeur", "c++", "100%25"]
+    for name in names:
+        target = os.path.join(workdir, f"raw/jobs/{name}/2024/04/08")
+        os.makedirs(target)
+        with open(os.path.join(target, f"{name}_20240408T093000.json"), "w") as fh:
+            fh.write(json.dumps(RECORDS))
+    records, _, _ = BF.decode_batch_files(BF.read_batch_files(spark, workdir))
+    assert {r["job_category"] for r in records.collect()} == set(names)
+
+
 def test_read_whole_files(spark, workdir):
     target = os.path.join(workdir, os.path.dirname(PATH))
     os.makedirs(target)

@@ -5,8 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from hirelake.operators import cleaning
+from hirelake.operators.warehouse import build_warehouse
 from hirelake.plans import reports as R
 from hirelake.plans import tables as TB
+from tests.rows import raw_frame, record
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +36,14 @@ def test_filters_combine_on_linked_attributes(wh):
                              & F.col("sector_id").isNotNull()).count()
 
 
+def test_filter_options_by_hand(spark):
+    rows = [record(1, 0, remote="Hybrid"), record(1, 1, remote="Remote", company="Beta"), record(1, 2, remote="Remote", company="Beta", job_type="Part-time"),
+            record(1, 3, size=None, company="No size", job_type="", stats="No size · 2 weeks ago")]
+    w = build_warehouse(cleaning.clean_with_lineage(raw_frame(spark, rows)))
+    assert sorted((r.facet, r.option_value) for r in R.filter_options(w).collect()) == [
+        ("company", "Acme"), ("company", "Beta"), ("job_type", "Full-time"), ("job_type", "Part-time"), ("location", "Rabat"), ("location", "Rabat")]
+
+
 def test_malformed_date_range_raises():
     with pytest.raises(ValueError):
         R.Filters(date_range="2024-04-01 - 2024-04-30").predicate()
