@@ -73,8 +73,8 @@ def proposals(text: str) -> Iterator[tuple[str, Span, bool]]:
     if not _DIGIT.search(text):
         return
     for m in _IP.finditer(text):
-        parts = m[0].split(".")
-        yield "ip", m.span(), all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts)
+        parts = [p.lstrip("0") for p in m[0].split(".")]
+        yield "ip", m.span(), all(len(p) <= 3 and int(p or 0) <= 255 for p in parts)
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 14:
             digits = m[0].replace(" ", "").replace("-", "")
