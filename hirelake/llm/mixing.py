@@ -1,6 +1,7 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
-Documents are dealt to shards of bounded size.  Inside each shard the words to
+Documents are dealt to shards of bounded size, those of a small source to few of
+them, so that a source has enough words wherever it takes part.  Inside each shard the words to
 take are cut into equal blocks, and every block goes to the source with the
 highest quotient ``votes / (2 * blocks so far + 1)``: integer quotas, unbiased
 between large and small sources.  A source then takes its quota as a run of
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from hirelake.llm.staging import staged
 
 BLANK = r"\x20\x09-\x0D"
+#: The least share of a shard's words that a source brings to each shard it takes part in, unless it has fewer in all.
+CELL_SHARE = 0.2
 
 
 def count_words(text: Column) -> Column:
@@ -71,7 +74,7 @@ def block_quotas(cells: DataFrame, block_words: int) -> DataFrame:
 
 
 def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, limit: float = 2.0,
-                block_words: int = 16, shard_words: int = 100_000, seed: int = 17) -> DataFrame:
+                block_words: int = 4, shard_words: int = 100_000, seed: int = 17) -> DataFrame:
     """Words to take from each document: doc_id, source, size, source_size,
     target (the source's) and taken, one row per input row.
 
@@ -90,9 +93,12 @@ def _runs(documents: DataFrame, weights: Sequence[float], share: float, limit: f
     sized = staged(documents.select("doc_id", "source", count_words(F.col("text")).alias("size")), "sizes")
     total = sized.agg(F.sum("size")).head()[0] or 0
     shards = max(1, -(-total // shard_words))
-    dealt = sized.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(shards)))
+    sources = staged(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
+    spread = sources.select(F.col("source").alias("_name"), F.least(F.lit(shards), F.ceil((F.col("source_size") + 1) / (CELL_SHARE * shard_words))).alias("_spread"))
+    first = F.shiftright(F.xxhash64(F.lit(seed + 3), "source"), 1)
+    dealt = (sized.join(spread, F.col("source").eqNullSafe(F.col("_name")))
+             .withColumn("shard", F.pmod(first + F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("_spread")), F.lit(shards))).drop("_name", "_spread"))
     cells = dealt.groupBy("shard", "source").agg(F.sum("size").alias("cell_size"))
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sources, weights, share, limit).withColumnRenamed("source", "_source")
     wanted = staged(cells.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
                     .withColumn("votes", F.col("target") * F.col("cell_size") / F.greatest("source_size", F.lit(1))), "votes")
@@ -123,7 +129,7 @@ def _runs(documents: DataFrame, weights: Sequence[float], share: float, limit: f
 
 
 def mixed_texts(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, limit: float = 2.0,
-                block_words: int = 16, shard_words: int = 100_000, seed: int = 17) -> DataFrame:
+                block_words: int = 4, shard_words: int = 100_000, seed: int = 17) -> DataFrame:
     """The mixture itself, in the columns of ``documents``: each document as often
     as it is taken.  Where a run of chosen words starts or ends inside a document,
     exactly the chosen words are the text.
