@@ -159,7 +159,8 @@ def _pair_sums(used: DataFrame, kept: DataFrame, sources: DataFrame) -> DataFram
     """lang, a, b and the summed difference of each two sources of a language."""
     # Terms about as frequent as each other share a class, which is dealt to sets of about BITS terms.
     frequency = F.floor(F.log2("total")).cast("int")
-    classes = kept.groupBy("lang", frequency.alias("class")).agg(F.ceil(F.count(F.lit(1)) / BITS).alias("sets"))
+    # Written first, these few rows are known to be small and join without moving the terms.
+    classes = staged(kept.groupBy("lang", frequency.alias("class")).agg(F.ceil(F.count(F.lit(1)) / BITS).alias("sets")), "term-classes")
     number = F.pmod(F.xxhash64("term"), F.col("sets")).cast("int")
     rows = used.withColumn("class", frequency).join(classes, ["lang", "class"]).withColumn("set", number)
     sets = kept.withColumn("class", frequency).join(classes, ["lang", "class"]).groupBy("lang", "class", number.alias("set")).agg(F.count(F.lit(1)).alias("n"))

@@ -230,3 +230,15 @@ def test_empty_tables(spark):
     assert mixing.mix_sources(none).count() == 0
     assert personal_data.find_personal_data(none).count() == 0
     assert toxicity.score_documents(none, toxicity.fit(none, labels, F.lit(False))).count() == 0
+
+
+def test_rare_sources_of_short_texts_come_near_their_target(spark):
+    rows = [(k, "w " * 300, "big", "en", 0) for k in range(2000)] + [(5000 + k, "three short words", "rare", "en", 0) for k in range(60)] + [(9000, "one", "single", "en", 0)]
+    found = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), shard_words=20_000).groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"))
+    assert all(abs(r.taken - r.target) <= max(2, 0.01 * r.target) for r in found.collect())
+
+
+@pytest.mark.parametrize("address", ["0" * 5000 + ".0.0.1", "1.2.3." + "9" * 5000, "000.0.0.00255"])
+def test_addresses_with_very_long_parts(address):
+    found = [(span, strict) for kind, span, strict in personal_data.proposals(f"at {address} now") if kind == "ip"]
+    assert found == [((3, 3 + len(address)), "9" not in address)]
