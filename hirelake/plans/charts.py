@@ -1,20 +1,15 @@
 """All charts of many dashboard requests in one job.
 
-Requests with equal filters are computed once.  For every asked combination of
-company, city and job type, and every label of a chart, the facts become a small
-table of running totals over capture day and applicant count.  Any date range
-with any applicant bounds is then the difference of four of its cells, so the
-cost of a request does not depend on the number of facts.
-
-The ten top companies depend on the date range alone: each distinct range is
-read off running totals per company, and only the best ten of a batch go on.
+The charts of a request are counts and averages per label, which
+``hirelake.plans.serving`` reads off running totals.  The ten top companies depend
+on the date range alone: each distinct range is read off running totals per
+company, and only the best ten of a batch of companies go on.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.operators.warehouse import Warehouse
-from hirelake.plans.serving import given, validate_requests
+from hirelake.plans.serving import NO_DAY, answer_filters, distinct_filters, validate_requests
 from hirelake.session import ship_by_value, staged
 
 ship_by_value(sys.modules[__name__])
 
-KEY = ["company", "city", "job_type"]
-FILTERS = [*KEY, "start", "end", "min_applicants", "max_applicants"]
-#: The day of facts without a capture date: before every date range.
-NO_DAY = -(2 ** 31)
 #: Companies and date ranges compared at once.
 COMPANIES, RANGES = 1000, 500
 
@@ -50,72 +41,16 @@ def facets() -> dict[str, tuple[Column, str, str | None]]:
     }
 
 
-def running_totals(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Cells (day, applicants, n, s) to their distinct days and applicant counts, and
-    the sums of n and s over all cells before each pair of places, row by row."""
-    for cells in batches:
-        rows = []
-        for cell in cells:
-            day, count, n, s = (np.asarray(cell.values.field(k), np.int64) for k in range(4))
-            days, i = np.unique(day, return_inverse=True)
-            counts, j = np.unique(count, return_inverse=True)
-            totals = np.zeros((2, len(days) + 1, len(counts) + 1), np.int64)
-            np.add.at(totals[0], (i + 1, j + 1), n)
-            np.add.at(totals[1], (i + 1, j + 1), s)
-            rows.append((days, counts, *totals.cumsum(1).cumsum(2).reshape(2, -1)))
-        kinds = {"days": pa.int32(), "counts": pa.int32(), "n": pa.int64(), "s": pa.int64()}
-        columns = list(zip(*rows, strict=True)) or [()] * 4
-        yield pa.StructArray.from_arrays([pa.array(c, pa.list_(k)) for c, k in zip(columns, kinds.values(), strict=True)], list(kinds))
-
-
-def _in_range(totals: Column, name: str) -> Column:
-    """The sum of ``name`` over the cells that a filter's ranges cover: a difference of four running totals."""
-    def before(values: Column, bound: Column, inclusive: bool, default: Column) -> Column:
-        return F.when(bound.isNull(), default).otherwise(F.size(F.filter(values, lambda x: (x <= bound) if inclusive else (x < bound))))
-
-    days, counts = totals["days"], totals["counts"]
-    first, low = before(days, F.col("start"), False, F.lit(0)), before(counts, F.col("min_applicants"), False, F.lit(0))
-    last = F.greatest(first, before(days, F.col("end"), True, F.size(days)))
-    high = F.greatest(low, before(counts, F.col("max_applicants"), True, F.size(counts)))
-    width = F.size(counts) + 1
-
-    def cell(i: Column, j: Column) -> Column:
-        return F.get(totals[name], i * width + j)
-
-    return cell(last, high) - cell(first, high) - cell(last, low) + cell(first, low)
-
-
 def _chart_rows(facts: DataFrame, filters: DataFrame) -> DataFrame:
     """leader, report, label, metric_value of every chart but the top companies."""
-    asked = staged(filters.select(*KEY).distinct(), "asked-keys")
-    # Which of company, city and job type the requests name: at most eight combinations.
-    shapes = [tuple(r) for r in asked.select(*[F.col(k) != "" for k in KEY]).distinct().collect()]
-    own = dict(zip(KEY, ["company_name", "city", "job_type"], strict=True))
-    keys = [F.when(reduce(lambda a, b: a & b, [given(own[k]) for k, named in zip(KEY, shape, strict=True) if named], F.lit(True)),
-                   F.struct(*[(F.col(own[k]) if named else F.lit("")).alias(k) for k, named in zip(KEY, shape, strict=True)])) for shape in shapes]
-    labels = F.explode(F.array(*[F.struct(F.lit(name).alias("facet"), label.alias("label")) for name, (label, _, _) in facets().items()]))
-    day = F.coalesce(F.unix_date("capture_date"), F.lit(NO_DAY)).alias("day")
-    found = facts.select("*", labels.alias("_l")).select(*own.values(), "_l.*", day, "applicants")
-    cells = found.groupBy(*own.values(), "facet", "label", "day", "applicants").agg(F.count(F.lit(1)).alias("n"), F.sum("applicants").alias("s"))
-    keyed = (cells.withColumn("_k", F.explode(F.array_compact(F.array(*keys)))).drop(*own.values()).select("_k.*", "facet", "label", "day", "applicants", "n", "s")
-             .join(asked, KEY, "left_semi").groupBy(*KEY, "facet", "label", "day", "applicants").agg(F.sum("n").alias("n"), F.sum("s").alias("s")))
-    # A chart shows every label, so each asked key has all of them, if only with nothing to count.
-    none = F.lit(None).cast("long")
-    every = (asked.withColumn("facet", F.explode(F.array(*map(F.lit, facets())))).join(found.select("facet", "label").distinct(), "facet")
-             .select(*KEY, "facet", "label", none.cast("int").alias("day"), none.cast("int").alias("applicants"), none.alias("n"), none.alias("s")))
-    cell = F.when(F.col("day").isNotNull(), F.struct("day", "applicants", "n", "s"))
-    tables = keyed.unionByName(every).groupBy(*KEY, "facet", "label").agg(F.collect_list(cell).alias("cells"))
-    table = F.arrow_udf(running_totals, "struct<days: array<int>, counts: array<int>, n: array<long>, s: array<long>>")
-    totals = staged(tables.select(*KEY, "facet", "label", table("cells").alias("totals")), "running-totals")
-
-    answered = totals.join(filters, KEY).select("leader", "facet", "label", _in_range(F.col("totals"), "n").alias("n"), _in_range(F.col("totals"), "s").alias("s"))
+    labels = F.array(*[F.struct(F.lit(name).alias("facet"), label.alias("label")) for name, (label, _, _) in facets().items()])
     charts = []
     for name, (_, counted, averaged) in facets().items():
         row = [F.when((F.col("facet") == name) & F.col("label").isNotNull(), F.struct(F.lit(counted).alias("report"), F.col("n").cast("double").alias("metric_value")))]
         if averaged:
             row.append(F.when(F.col("facet") == name, F.struct(F.lit(averaged).alias("report"), F.try_divide("s", "n").cast("double").alias("metric_value"))))
         charts += row
-    return answered.select("leader", "label", F.explode(F.array_compact(F.array(*charts))).alias("_c")).select("leader", "_c.report", "label", "_c.metric_value")
+    return answer_filters(facts, filters, labels).select("leader", "label", F.explode(F.array_compact(F.array(*charts))).alias("_c")).select("leader", "_c.report", "label", "_c.metric_value")
 
 
 def top_companies_by_range(facts: DataFrame, ranges: list[tuple[int | None, int | None]], top: int = 10) -> DataFrame:
@@ -154,10 +89,7 @@ def serve_charts(w: Warehouse, requests: DataFrame) -> DataFrame:
     """request_id, report, label and metric_value of every chart of every valid
     request, as the single reports give them under the request's filters.  Every
     label is there: a count is 0 and an average NULL where nothing matches."""
-    valid = validate_requests(requests).filter(F.col("status") == "ok").select(
-        "request_id", *[F.when(given(c), F.col(c)).otherwise("").alias(k) for k, c in zip(KEY, ["company", "location", "job_type"], strict=True)],
-        F.unix_date("_start").alias("start"), F.unix_date("_end").alias("end"), "min_applicants", "max_applicants")
-    led = staged(valid.withColumn("leader", F.min("request_id").over(Window.partitionBy(*FILTERS))), "requests")
+    led = distinct_filters(validate_requests(requests))
     filters = led.filter("request_id = leader").drop("request_id")
     facts = staged(w.job_listings.select("company_id", "company_name", "company_size", "city", "remote_status", "sector", "job_type", "promoted_status",
                                          "easy_apply_status", "capture_date", "applicants"), "facts")

@@ -1,24 +1,35 @@
 """Answering a table of dashboard requests in one distributed job.
 
-A request filters facts by optional exact company, city and job type, an
-optional date range and optional applicant bounds.  Instead of scanning the
-facts once per request (or pairing every request with every fact), the facts
-are first reduced to counts and applicant sums per (company, city, job type,
-capture date, applicants) and then rolled up into a cube over those five
-columns.  Each request is answered by an equi-join with the cube cell that
-matches the filters it gives; only date and applicant ranges remain as a
-residual filter, over at most (days x distinct counts) cube rows.
+Requests with equal filters are computed once.  For every combination of company,
+city and job type that a request names, and every label asked about, the facts
+become a small table of running totals over capture day and applicant count.  Any
+date range with any applicant bounds is then the difference of four of its cells,
+so the cost of a request does not depend on the number of facts.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.warehouse import Warehouse
+from hirelake.session import ship_by_value, staged
+
+ship_by_value(sys.modules[__name__])
 
-DIMS = ["company_name", "city", "job_type", "capture_date", "applicants"]
 RANGE_RE = r"^([0-9]{2}/[0-9]{2}/[0-9]{4}) - ([0-9]{2}/[0-9]{2}/[0-9]{4})\z"
+#: What requests may name, and the fact column that it must equal.
+KEY = {"company": "company_name", "city": "city", "job_type": "job_type"}
+FILTERS = [*KEY, "start", "end", "min_applicants", "max_applicants"]
+#: The day of facts without a capture date: before every date range.
+NO_DAY = -(2 ** 31)
+TOTALS = "struct<days: array<int>, counts: array<int>, n: array<long>, s: array<long>>"
 
 
 def given(c: str) -> Column:
@@ -42,54 +53,89 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         reason.alias("reason"))
 
 
-def fact_cube(w: Warehouse, shapes: list[tuple[int, ...]] | None = None) -> DataFrame:
-    """Counts and applicant sums per cube cell, with a flag per column telling
-    whether the cell is grouped on it (0) or rolled over it (1).
+def running_totals(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Cells (day, applicants, n, s) to their distinct days and applicant counts, and
+    the sums of n and s over all cells before each pair of places, row by row."""
+    for cells in batches:
+        rows = []
+        for cell in cells:
+            day, count, n, s = (np.asarray(cell.values.field(k), np.int64) for k in range(4))
+            days, i = np.unique(day, return_inverse=True)
+            counts, j = np.unique(count, return_inverse=True)
+            totals = np.zeros((2, len(days) + 1, len(counts) + 1), np.int64)
+            np.add.at(totals[0], (i + 1, j + 1), n)
+            np.add.at(totals[1], (i + 1, j + 1), s)
+            rows.append((days, counts, *totals.cumsum(1).cumsum(2).reshape(2, -1)))
+        kinds = {"days": pa.int32(), "counts": pa.int32(), "n": pa.int64(), "s": pa.int64()}
+        columns = list(zip(*rows, strict=True)) or [()] * 4
+        yield pa.StructArray.from_arrays([pa.array(c, pa.list_(k)) for c, k in zip(columns, kinds.values(), strict=True)], list(kinds))
+
+
+def _in_range(totals: Column, name: str) -> Column:
+    """The sum of ``name`` over the cells that a filter's ranges cover: a difference of four running totals."""
+    def before(values: Column, bound: Column, inclusive: bool, default: Column) -> Column:
+        return F.when(bound.isNull(), default).otherwise(F.size(F.filter(values, lambda x: (x <= bound) if inclusive else (x < bound))))
+
+    days, counts = totals["days"], totals["counts"]
+    first, low = before(days, F.col("start"), False, F.lit(0)), before(counts, F.col("min_applicants"), False, F.lit(0))
+    last = F.greatest(first, before(days, F.col("end"), True, F.size(days)))
+    high = F.greatest(low, before(counts, F.col("max_applicants"), True, F.size(counts)))
+    width = F.size(counts) + 1
+
+    def cell(i: Column, j: Column) -> Column:
+        return F.get(totals[name], i * width + j)
+
+    return cell(last, high) - cell(first, high) - cell(last, low) + cell(first, low)
+
+
+def distinct_filters(checked: DataFrame) -> DataFrame:
+    """request_id, its filters, and the ``leader``: the first request with the same filters."""
+    valid = checked.filter(F.col("status") == "ok").select(
+        "request_id", *[F.when(given(c), F.col(c)).otherwise("").alias(k) for k, c in zip(KEY, ["company", "location", "job_type"], strict=True)],
+        F.unix_date("_start").alias("start"), F.unix_date("_end").alias("end"), "min_applicants", "max_applicants")
+    leaders = valid.groupBy(*FILTERS).agg(F.min("request_id").alias("leader"))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in FILTERS])
+    return staged(valid.join(leaders.toDF(*[f"_{c}" for c in FILTERS], "leader"), same).select("request_id", "leader", *FILTERS), "requests")
+
 
-    ``shapes`` lists the flag tuples requests use; only those grouping sets
-    are built (all 32 when None)."""
-    fine = w.job_listings.groupBy(*DIMS).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("applicants").alias("_s"))
-    aggs = [F.sum("_n").alias("n"), F.sum("_s").alias("s"), *[F.grouping(c).alias(f"g_{c}") for c in DIMS]]
-    if shapes is None:
-        return fine.cube(*DIMS).agg(*aggs)
-    sets = [[c for c, flag in zip(DIMS, shape) if flag == 0] for shape in shapes]
-    return fine.groupingSets(sets, *DIMS).agg(*aggs)
+def answer_filters(facts: DataFrame, filters: DataFrame, labels: Column) -> DataFrame:
+    """leader, facet, label, n and s: the number of facts and the sum of their applicants
+    for every row of ``filters`` and every label of ``labels``, an array of (facet, label)
+    of a fact.  Labels for which no fact passes have n = 0."""
+    asked = staged(filters.select(*KEY).distinct(), "asked-keys")
+    # Which of company, city and job type the requests name: at most eight combinations.
+    shapes = [tuple(r) for r in asked.select(*[F.col(k) != "" for k in KEY]).distinct().collect()]
+    keys = [F.when(reduce(lambda a, b: a & b, [given(c) for c, named in zip(KEY.values(), shape, strict=True) if named], F.lit(True)),
+                   F.struct(*[(F.col(c) if named else F.lit("")).alias(k) for (k, c), named in zip(KEY.items(), shape, strict=True)])) for shape in shapes]
+    day = F.coalesce(F.unix_date("capture_date"), F.lit(NO_DAY)).alias("day")
+    found = facts.select("*", F.explode(labels).alias("_l")).select(*KEY.values(), "_l.*", day, "applicants")
+    cells = found.groupBy(*KEY.values(), "facet", "label", "day", "applicants").agg(F.count(F.lit(1)).alias("n"), F.sum("applicants").alias("s"))
+    keyed = (cells.withColumn("_k", F.explode(F.array_compact(F.array(*keys)) if keys else F.array())).drop(*KEY.values()).select("_k.*", "facet", "label", "day", "applicants", "n", "s")
+             .join(asked, list(KEY), "left_semi").groupBy(*KEY, "facet", "label", "day", "applicants").agg(F.sum("n").alias("n"), F.sum("s").alias("s")))
+    # Every asked key has all labels, if only with nothing to count.
+    known = staged(found.select("facet", "label").distinct(), "labels")
+    facets = [r["facet"] for r in known.select("facet").distinct().collect()]
+    none = F.lit(None).cast("long")
+    every = (asked.withColumn("facet", F.explode(F.array(*map(F.lit, facets)).cast("array<string>"))).join(known, "facet")
+             .select(*KEY, "facet", "label", none.cast("int").alias("day"), none.cast("int").alias("applicants"), none.alias("n"), none.alias("s")))
+    cell = F.when(F.col("day").isNotNull(), F.struct("day", "applicants", "n", "s"))
+    tables = keyed.unionByName(every).groupBy(*KEY, "facet", "label").agg(F.collect_list(cell).alias("cells"))
+    totals = staged(tables.select(*KEY, "facet", "label", F.arrow_udf(running_totals, TOTALS)("cells").alias("totals")), "running-totals")
+    return totals.join(filters, list(KEY)).select("leader", "facet", "label", *[_in_range(F.col("totals"), c).alias(c) for c in ("n", "s")])
 
 
 def serve_requests(w: Warehouse, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(answers, quarantine).  answers: request_id, status, matched_listings,
     avg_applicants.  quarantine: invalid requests with their reason."""
     checked = validate_requests(requests)
-    valid = checked.filter(F.col("status") == "ok")
-    bounds = F.col("min_applicants").isNotNull() | F.col("max_applicants").isNotNull()
-    keyed = valid.select(
-        "request_id", "_start", "_end", "min_applicants", "max_applicants",
-        F.when(given("company"), F.col("company")).alias("k_company_name"),
-        F.when(given("location"), F.col("location")).alias("k_city"),
-        F.when(given("job_type"), F.col("job_type")).alias("k_job_type"),
-        F.when(given("company"), 0).otherwise(1).alias("k_g_company_name"),
-        F.when(given("location"), 0).otherwise(1).alias("k_g_city"),
-        F.when(given("job_type"), 0).otherwise(1).alias("k_g_job_type"),
-        F.when(F.col("_start").isNotNull(), 0).otherwise(1).alias("k_g_capture_date"),
-        F.when(bounds, 0).otherwise(1).alias("k_g_applicants"))
-    # The distinct filter shapes of the requests (at most 32 rows) pick the
-    # grouping sets to build.
-    shape_cols = [f"k_g_{c}" for c in DIMS]
-    shapes = [tuple(int(v) for v in r) for r in keyed.select(*shape_cols).distinct().collect()]
-    cube = fact_cube(w, shapes or [tuple(1 for _ in DIMS)])
-    cond = [cube[f"g_{c}"] == keyed[f"k_g_{c}"] for c in DIMS]
-    cond += [cube[c].eqNullSafe(keyed[f"k_{c}"]) for c in ("company_name", "city", "job_type")]
-    joined = keyed.join(cube, cond, "inner")
-    in_range = (F.col("_start").isNull() | F.col("capture_date").between(F.col("_start"), F.col("_end")))
-    in_bounds = ((F.col("min_applicants").isNull() | (F.col("applicants") >= F.col("min_applicants")))
-                 & (F.col("max_applicants").isNull() | (F.col("applicants") <= F.col("max_applicants"))))
-    sums = (joined.filter(in_range & in_bounds).groupBy("request_id")
-            .agg(F.sum("n").alias("_n"), F.sum("s").alias("_s")))
+    led = distinct_filters(checked)
+    filters = led.filter("request_id = leader").drop("request_id")
+    whole = F.array(F.struct(F.lit("listings").alias("facet"), F.lit("").alias("label")))
+    facts = staged(w.job_listings.select(*KEY.values(), "capture_date", "applicants"), "facts")
+    sums = answer_filters(facts, filters, whole).join(led.select("leader", "request_id"), "leader")
+    ok = F.col("status") == "ok"
     answers = checked.select("request_id", "status").join(sums, "request_id", "left").select(
-        "request_id", "status",
-        F.when(F.col("status") == "ok", F.coalesce(F.col("_n"), F.lit(0))).cast("long").alias("matched_listings"),
-        F.when((F.col("status") == "ok") & (F.col("_n") > 0), F.try_divide(F.col("_s"), F.col("_n"))).cast("double")
-        .alias("avg_applicants"))
+        "request_id", "status", F.when(ok, F.coalesce(F.col("n"), F.lit(0))).cast("long").alias("matched_listings"),
+        F.when(ok & (F.col("n") > 0), F.try_divide(F.col("s"), F.col("n"))).cast("double").alias("avg_applicants"))
     quarantine = checked.filter(F.col("status") == "invalid").drop("_start", "_end", "status")
     return answers, quarantine
