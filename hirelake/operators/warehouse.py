@@ -2,10 +2,10 @@
 
 Design
 ------
-* **Surrogate keys are hashes of the natural key** (``xxhash64`` of the key
+* **Surrogate keys are 128-bit hashes of the natural key** (MD5 of the key
   written as JSON, so ``('x', NULL)`` and ``(NULL, 'x')`` differ).  They are
-  stable across loads and need no global sequence; the load checks that they
-  are unique in every table.
+  stable across loads and need no global sequence; no collision is to be
+  expected among 10**11 facts, and the load checks that there is none.
 * **Full-key links need no lookup join.**  A dimension holds exactly the
   natural keys of the loaded postings that pass its filter, so a fact row's
   link is its own key hash whenever the row passes that filter.  Only the
@@ -35,9 +35,9 @@ def load_order() -> Column:
 
 
 def surrogate_key(*cols: str | Column) -> Column:
-    """64-bit key of a natural key; NULL-aware and order-aware."""
+    """128-bit key (16 bytes) of a natural key; NULL-aware and order-aware."""
     parts = [F.col(c).alias(c) if isinstance(c, str) else c for c in cols]
-    return F.xxhash64(F.to_json(F.struct(*parts)))
+    return F.unhex(F.md5(F.to_json(F.struct(*parts))))
 
 
 def _nonblank(c: str) -> Column:

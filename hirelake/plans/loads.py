@@ -67,6 +67,7 @@ def load_records(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """Load raw records (raw-record layout) into the warehouse at ``root``
     and return (table_name, row_count) after the run."""
     ensure_checkpoint_dir(spark)
+    WS.check_layout(spark, root)
     ledger = _read_ledger(spark, root)
     pending = raw.join(ledger.select("batch_id"), "batch_id", "left_anti")
     staging = scratch_path(spark, "clean-postings")

@@ -75,29 +75,30 @@ RAW_ZONE = _struct(
     ("record_pos", I), ("source_file", S), *[(c, S) for c in PAYLOAD_COLUMNS],
 )
 
-# Warehouse tables.  Surrogate keys are 64-bit hashes of the natural key.
+# Warehouse tables.  Surrogate keys are 128-bit hashes of the natural key.
+K = T.BinaryType()
 FIRST_SEEN = "first_seen"
 ORDER_STRUCT = T.StructType([
     T.StructField("landed_at", TS), T.StructField("batch_ts", TS),
     T.StructField("batch_id", L), T.StructField("record_pos", I),
 ])
 WAREHOUSE = {
-    "companies": _struct(("company_id", L), ("company_name", S), ("company_size", S),
+    "companies": _struct(("company_id", K), ("company_name", S), ("company_size", S),
                          ("first_seen_ts", TS), (FIRST_SEEN, ORDER_STRUCT)),
-    "locations": _struct(("location_id", L), ("city", S), ("remote_status", S), (FIRST_SEEN, ORDER_STRUCT)),
-    "hirers": _struct(("hirer_id", L), ("hiring_team_name", S), ("hirer_job_title", S), (FIRST_SEEN, ORDER_STRUCT)),
-    "job_types": _struct(("job_type_id", L), ("job_type", S), (FIRST_SEEN, ORDER_STRUCT)),
-    "sectors": _struct(("sector_id", L), ("sector", S), (FIRST_SEEN, ORDER_STRUCT)),
-    "expertise": _struct(("expertise_id", L), ("expertise", S), (FIRST_SEEN, ORDER_STRUCT)),
-    "job_descriptions": _struct(("description_id", L), ("job_description", S), ("list_of_skills", SKILLS),
+    "locations": _struct(("location_id", K), ("city", S), ("remote_status", S), (FIRST_SEEN, ORDER_STRUCT)),
+    "hirers": _struct(("hirer_id", K), ("hiring_team_name", S), ("hirer_job_title", S), (FIRST_SEEN, ORDER_STRUCT)),
+    "job_types": _struct(("job_type_id", K), ("job_type", S), (FIRST_SEEN, ORDER_STRUCT)),
+    "sectors": _struct(("sector_id", K), ("sector", S), (FIRST_SEEN, ORDER_STRUCT)),
+    "expertise": _struct(("expertise_id", K), ("expertise", S), (FIRST_SEEN, ORDER_STRUCT)),
+    "job_descriptions": _struct(("description_id", K), ("job_description", S), ("list_of_skills", SKILLS),
                                 (FIRST_SEEN, ORDER_STRUCT)),
-    "job_conditions": _struct(("condition_id", L), ("promoted_status", S), ("easy_apply_status", S),
+    "job_conditions": _struct(("condition_id", K), ("promoted_status", S), ("easy_apply_status", S),
                               ("is_reposted", B), ("time_posted", S), ("scrapping_date", D),
                               (FIRST_SEEN, ORDER_STRUCT)),
     "job_listings": _struct(
-        ("job_listing_id", L), ("company_id", L), ("location_id", L), ("hirer_id", L),
-        ("job_type_id", L), ("sector_id", L), ("expertise_id", L), ("description_id", L),
-        ("condition_id", L), ("source_job_id", L), ("job_title", S), ("applicants", I),
+        ("job_listing_id", K), ("company_id", K), ("location_id", K), ("hirer_id", K),
+        ("job_type_id", K), ("sector_id", K), ("expertise_id", K), ("description_id", K),
+        ("condition_id", K), ("source_job_id", L), ("job_title", S), ("applicants", I),
         ("years_experience", I), ("capture_date", D), ("first_batch_id", L), ("copies", L),
         (FIRST_SEEN, ORDER_STRUCT),
     ),

@@ -31,6 +31,15 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select([f.name for f in schema.fields])
 
 
+def check_layout(spark: SparkSession, root: str) -> None:
+    """Raises if the warehouse at ``root`` was written with keys of another type.  Its keys
+    cannot be converted, as facts do not store all that theirs are made of."""
+    for table in WAREHOUSE_TABLES:
+        path, key = table_path(root, table), WAREHOUSE[table].fields[0]
+        if path_exists(spark, path) and spark.read.parquet(path).schema[key.name].dataType != key.dataType:
+            raise ValueError(f"{path} has keys of an older layout: load the raw records into a new folder")
+
+
 def append_table(df: DataFrame, root: str, table: str) -> None:
     """Append rows; the fact is partitioned by capture date for pruning."""
     rows = df.select([f.name for f in WAREHOUSE[table].fields])

@@ -148,13 +148,14 @@ CURRENT = T.StructType([
 ])
 
 
-def _version_path(table: str, epoch: int) -> str:
-    return f"{table}/v={epoch:012d}"
+#: Parts of the current-postings table; a job always stays in the same one.
+BUCKETS = 64
+PLACES = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("version", T.LongType())])
 
 
-def _committed_versions(spark: SparkSession, table: str) -> list[int]:
+def _committed_versions(spark: SparkSession, folder: str) -> list[int]:
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
+    path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
@@ -166,39 +167,53 @@ def _committed_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(out)
 
 
-def read_current_table(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
-    """The newest committed version of the current-postings table (older than
-    ``before`` when given); empty when none exists."""
-    versions = [v for v in _committed_versions(spark, table) if before is None or v < before]
+def bucket_versions(spark: SparkSession, table: str, before: int | None = None) -> dict[int, int]:
+    """The epoch that wrote each bucket last, as of the newest epoch (older than ``before`` when given)."""
+    versions = [v for v in _committed_versions(spark, f"{table}/places") if before is None or v < before]
+    if not versions:
+        return {}
+    return {r["bucket"]: r["version"] for r in spark.read.schema(PLACES).parquet(f"{table}/places/v={versions[-1]}").collect()}
+
+
+def _read_buckets(spark: SparkSession, table: str, versions: dict[int, int]) -> DataFrame:
     if not versions:
         return spark.createDataFrame([], CURRENT)
-    return spark.read.schema(CURRENT).parquet(_version_path(table, versions[-1]))
+    return spark.read.schema(CURRENT).parquet(*[f"{table}/rows/v={v}/bucket={b}" for b, v in versions.items()])
 
 
 def current_postings_stream(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_trigger: int = 1) -> None:
     """Upsert each job's latest captured state as batches land.
 
     Records are de-duplicated by key in the stream's state, so a re-landed
-    batch adds no captures.  Each epoch merges its rows into the previous
-    committed version: a job's state is replaced only by a record later in
-    (batch_ts, batch_id, record_pos) order, and captures are added."""
+    batch adds no captures.  A job's state is replaced only by a record later in
+    (batch_ts, batch_id, record_pos) order, and captures are added.  An epoch
+    rewrites the buckets that hold its jobs, then writes where the newest rows of
+    every bucket are: that commits it, and a replayed epoch starts from the same state."""
     records = raw_stream(spark, landing, files_per_trigger).dropDuplicates(RECORD_KEY)
-    clean = cleaning.clean_postings(records, ["batch_ts", "batch_id", "record_pos"])
+    clean = cleaning.clean_postings(records, ["batch_ts", "batch_id", "record_pos"], fields=["jobID", "company_name", "job_title", "city", "applicants", "is_reposted"])
     rows = (clean.withColumns({"job_id": X.digits_to_long("jobID"),
                                "applicant_count": X.applicant_count("applicants")})
             .select("job_id", "batch_ts", "batch_id", "record_pos", "company_name", "job_title", "city",
                     "applicant_count", "is_reposted"))
+    bucket = F.pmod(F.xxhash64("job_id"), F.lit(BUCKETS)).cast("int")
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        current = read_current_table(spark, table, before=epoch)
-        merged = AN.upsert_current_state(current, AN.current_state_rows(batch))
-        merged.write.mode("overwrite").parquet(_version_path(table, epoch))
+        session = batch.sparkSession
+        incoming = AN.current_state_rows(batch).persist()
+        touched = {r["bucket"] for r in incoming.select(bucket.alias("bucket")).distinct().collect()}
+        known = bucket_versions(session, table, before=epoch)
+        current = _read_buckets(session, table, {b: v for b, v in known.items() if b in touched})
+        merged = AN.upsert_current_state(current, incoming).withColumn("bucket", bucket)
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/rows/v={epoch}")
+        incoming.unpersist()
+        places = session.createDataFrame(sorted((known | dict.fromkeys(touched, epoch)).items()), PLACES)
+        places.coalesce(1).write.mode("overwrite").parquet(f"{table}/places/v={epoch}")
 
     _run(rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).outputMode("append"))
 
 
 def read_current_postings(spark: SparkSession, table: str) -> DataFrame:
-    return read_current_table(spark, table).drop("_order")
+    return _read_buckets(spark, table, bucket_versions(spark, table)).drop("_order")
 
 
 # --------------------------------------------------------------------------- page extraction

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from hirelake.operators import analytics as AN
 from hirelake.operators import cleaning
 from hirelake.plans import tables as TB
 from hirelake.streaming import jobs
+from tests.rows import T0, raw_frame, record
 
 
 def land(spark, df, landing, order, parts):
@@ -69,3 +71,16 @@ def test_current_state_and_daily_counts(spark, sf_small, workdir):
         F.count_if(late).alias("late"))
     want = {(r[0], r[1]): (r[2], r[3], r[4]) for r in want_df.collect()}
     assert got == want
+
+
+def test_upsert_leaves_untouched_buckets_as_they_were(spark, workdir):
+    landing, table, ck = (os.path.join(workdir, n) for n in ("landing", "table", "ck"))
+    raw_frame(spark, [record(1, k, job_id=str(100 + k)) for k in range(40)]).write.parquet(landing)
+    jobs.current_postings_stream(spark, landing, table, ck, 100)
+    before = jobs.bucket_versions(spark, table)
+    raw_frame(spark, [record(2, 0, job_id="100", title="New title", ts=T0 + timedelta(days=1))]).write.mode("append").parquet(landing)
+    jobs.current_postings_stream(spark, landing, table, ck, 100)
+    after = jobs.bucket_versions(spark, table)
+    assert len(before) > 10 and len([b for b in after if after[b] != before[b]]) == 1
+    found = {r["job_id"]: (r["job_title"], r["captures"]) for r in jobs.read_current_postings(spark, table).collect()}
+    assert found == {100 + k: ("Data Analyst", 1) for k in range(1, 40)} | {100: ("New title", 2)}

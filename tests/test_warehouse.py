@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from hirelake.operators import cleaning
@@ -11,6 +12,7 @@ from hirelake.operators.warehouse import FACT_OUTPUT, build_warehouse
 from hirelake.plans import loads, tables as TB
 from hirelake.sources import warehouse_store as WS
 from hirelake.schemas import DIMENSION_TABLES
+from tests.rows import raw_frame, record
 
 NATURAL = {
     "companies": ["company_name", "company_size", "first_seen_ts"],
@@ -81,3 +83,9 @@ def test_batch_file_load_is_idempotent(spark, sf_small, workdir):
     assert counts(loads.table_counts(spark, root)) == first
     assert all(s in ("loaded", "empty", "rejected") for s, _ in outcome.values())
     assert all(n == 0 for s, n in outcome.values() if s != "loaded")
+
+
+def test_older_key_layout_is_refused(spark, workdir):
+    spark.createDataFrame([(1, "Acme")], "company_id long, company_name string").write.parquet(os.path.join(workdir, "companies"))
+    with pytest.raises(ValueError, match="older layout"):
+        loads.load_records(spark, raw_frame(spark, [record(1, 0)]), workdir)
