@@ -3,13 +3,15 @@ with declared schemas, and the derived frames many jobs share."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from hirelake.operators import cleaning
 from hirelake.operators.warehouse import Warehouse, build_warehouse
 from hirelake.schemas import RAW_RECORD
-from hirelake.session import ensure_checkpoint_dir
+from hirelake.session import staged
 
 JOB_PAGES = T.StructType([
     T.StructField("page_id", T.LongType()), T.StructField("url", T.StringType()),
@@ -42,8 +44,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """A file of over a megabyte that Spark reads in fewer tasks than there are cores,
+    dealt to all cores: reading its JSON takes longer than moving it.  A large
+    table has enough tasks, and is parsed where it is read."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(cores) if 1 << 20 < size < cores << 27 and df.rdd.getNumPartitions() < cores else df
+
+
 def raw_postings(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "raw_postings")
+    return spread(read_table(spark, folder, "raw_postings"))
 
 
 def distinct_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,11 +68,13 @@ def clean_lineage(spark: SparkSession, folder: str, legacy_skills: bool = False)
 def warehouse(spark: SparkSession, folder: str, legacy: bool = False, materialize: bool = False) -> Warehouse:
     """The warehouse a full load of the folder's raw postings produces.
 
-    With ``materialize`` the clean postings are checkpointed once into
+    Records that landed twice make no difference to any row of it, so they are not
+    removed first; only ``copies``, the number of records of a fact, is left out.
+    With ``materialize`` the clean postings are written once into
     ``spark.checkpoint.dir``, so a job that reads many warehouse tables parses
-    and de-duplicates the raw records only once."""
-    clean = clean_lineage(spark, folder, legacy_skills=legacy)
+    the raw records only once, and each table reads the columns it needs."""
+    clean = cleaning.clean_with_lineage(raw_postings(spark, folder), legacy, copies=True)
     if materialize:
-        ensure_checkpoint_dir(spark)
-        clean = clean.checkpoint(eager=True)
-    return build_warehouse(clean, legacy=legacy)
+        clean = staged(clean, "clean-postings")
+    w = build_warehouse(clean, legacy=legacy)
+    return replace(w, job_listings=w.job_listings.drop("copies"))
