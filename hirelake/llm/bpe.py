@@ -114,11 +114,10 @@ class KnownPieces(dict[str, bytes]):
 class Codec:
     """Encodes texts to token ids and back.
 
-    It is sent to the tasks as the content of the rank file, and a Python worker
-    keeps it, with the pre-tokens it knows, from task to task."""
+    The tasks get the content of the rank file; a Python worker makes the codec from
+    it once and keeps it, with the pre-tokens it knows, from task to task."""
 
     def __init__(self, content: bytes):
-        self.content = content
         self.ranks = read_ranks(content)
         tokens = {rank: token for token, rank in self.ranks.items()}
         self.tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.large_binary())
@@ -132,9 +131,6 @@ class Codec:
         values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
-    def __reduce__(self):
-        return Codec, (self.content,)
-
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The bytes of every list of ids; the tokens' bytes lie one after the other, so only the bounds are new."""
         joined = self.tokens.take(lists.flatten())
@@ -148,26 +144,33 @@ def _file_content(spark: SparkSession, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).select("content").head()[0])
 
 
+def _kept(shared: dict) -> Codec:
+    """The worker's codec, which lies beside the broadcast content."""
+    return shared.get("codec") or shared.setdefault("codec", Codec(shared["content"]))
+
+
 def encoder(spark: SparkSession, ranks_path: str):
     """Column function: text to ``array<int>`` of token ids; null gives no tokens."""
-    codec = spark.sparkContext.broadcast(Codec(_file_content(spark, ranks_path)))
+    codec = spark.sparkContext.broadcast({"content": _file_content(spark, ranks_path)})
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kept = _kept(codec.value)
         for texts in batches:
-            yield codec.value.encode(texts)
+            yield kept.encode(texts)
 
     return encode
 
 
 def decoder(spark: SparkSession, ranks_path: str):
     """Column function: token ids to the bytes they stand for; null gives no bytes."""
-    codec = spark.sparkContext.broadcast(Codec(_file_content(spark, ranks_path)))
+    codec = spark.sparkContext.broadcast({"content": _file_content(spark, ranks_path)})
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kept = _kept(codec.value)
         for lists in batches:
-            yield codec.value.decode(lists)
+            yield kept.decode(lists)
 
     return decode
 

@@ -60,34 +60,43 @@ class BlockMaxIndex:
         return found[best], cosines[best]
 
 
-class Scorer:
-    """Votes of the nearest examples over a chosen vocabulary."""
+class Vectorizer:
+    """Texts to unit TF-IDF vectors over a chosen vocabulary."""
 
-    def __init__(self, terms: list[str], rarity: np.ndarray, examples: list[str], labels: np.ndarray, ids: np.ndarray, neighbours: int):
+    def __init__(self, terms: list[str], rarity: np.ndarray):
         import ahocorasick
 
-        self.rarity, self.neighbours, self.labels, self.ids = rarity, neighbours, labels, ids
+        self.rarity = rarity
         self.finder = ahocorasick.Automaton()
         for place, term in enumerate(terms):
             self.finder.add_word(term, place)
         if terms:
             self.finder.make_automaton()
-        vectors = np.zeros((len(examples), max(1, len(terms))), np.float32)
-        for row, text in enumerate(examples):
-            found, weights = self.vector(text)
-            vectors[row, found] = weights
-        self.index = BlockMaxIndex(vectors)
-        self.prior = float(labels.mean()) if len(labels) else 0.0
+
+    def counts(self, text: str | None) -> Counter:
+        return Counter(place for _, place in self.finder.iter(normal(text))) if len(self.rarity) else Counter()
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        if not len(self.rarity):
-            return np.zeros(0, np.int64), np.zeros(0)
-        counts = Counter(place for _, place in self.finder.iter(normal(text)))
+        counts = self.counts(text)
         terms = np.fromiter(sorted(counts), np.int64, len(counts))
         weights = np.log1p(np.array([counts[t] for t in terms.tolist()], float)) * self.rarity[terms]
         length = np.linalg.norm(weights)
         return terms, weights / length if length else weights
 
+
+class Scorer:
+    """Votes of the nearest examples, whose vectors are given as (terms, weights)."""
+
+    def __init__(self, terms: list[str], rarity: np.ndarray, examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, ids: np.ndarray, neighbours: int):
+        self.parts = terms, rarity, examples, labels, ids, neighbours
+        self.neighbours, self.labels, self.ids = neighbours, labels, ids
+        self.vector = Vectorizer(terms, rarity).vector
+        vectors = np.zeros((len(examples), max(1, len(terms))), np.float32)
+        for row, (found, weights) in enumerate(examples):
+            vectors[row, found] = weights
+        self.index = BlockMaxIndex(vectors)
+        self.prior = float(labels.mean()) if len(labels) else 0.0
+
     def score(self, text: str | None) -> tuple[float, list[int]]:
         """Share of the votes for the label, drawn towards the share among all
         examples when neighbours are far; and the neighbours' ids."""
@@ -100,8 +109,8 @@ class Scorer:
         return float((votes @ self.labels[found] + pull * self.prior) / (votes.sum() + pull)), self.ids[found].tolist()
 
 
-def choose_terms(examples: DataFrame, terms: int) -> list[tuple[str, int]]:
-    """The character runs whose presence differs most between labels (chi-square), with their counts."""
+def choose_terms(examples: DataFrame) -> list[str]:
+    """The character runs whose presence differs between labels (chi-square), in code-point order."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen, marked = Counter(), Counter()
@@ -120,21 +129,40 @@ def choose_terms(examples: DataFrame, terms: int) -> list[tuple[str, int]]:
                .agg(F.sum("n").alias("n"), F.sum("marked").alias("marked")).filter((F.col("n") >= 5) & (F.col("n") < total))
                .withColumn("difference", F.pow(F.col("marked") - expected, 2) / spread))
     # Above 10.8 a difference arises by chance once in a thousand terms.
-    return [(r["term"], r["n"]) for r in counted.filter("difference > 10.8").orderBy(F.desc("difference"), "term").limit(terms).collect()]
+    return sorted(r["term"] for r in counted.filter("difference > 10.8").select("term").collect())
+
+
+def document_frequencies(documents: DataFrame, terms: list[str]) -> tuple[int, np.ndarray]:
+    """The number of documents, and of those that hold each term."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder, seen = Vectorizer(terms, np.ones(len(terms))), np.zeros(len(terms) + 1, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                seen[list(finder.counts(text.as_py()))] += 1
+            seen[-1] += len(batch)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(seen), dtype=np.int32)), pa.array(seen)], ["place", "n"])
+
+    found = np.zeros(len(terms) + 1, np.int64)
+    for r in documents.select("text").mapInArrow(count, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).collect():
+        found[r["place"]] = r["n"]
+    return int(found[-1]), found[:-1]
 
 
-def fit(documents: DataFrame, labels: DataFrame, held_out: Column, sample: int = 6000, terms: int = 1000, neighbours: int = 15) -> Scorer:
+def fit(documents: DataFrame, labels: DataFrame, held_out: Column, sample: int = 6000, neighbours: int = 15) -> Scorer:
     """Learns from at most about ``sample`` labelled documents for which
-    ``held_out`` (over doc_id) is false, chosen by a hash of doc_id."""
+    ``held_out`` (over doc_id) is false, chosen by a hash of doc_id.  How rare a
+    term is is counted over all documents."""
     known = labels.filter(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out).groupBy("doc_id").agg(F.max("toxic").alias("label"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     examples = (documents.select("doc_id", "text").filter("text is not null").join(F.broadcast(chosen), "doc_id")
                 .dropDuplicates(["doc_id"]).repartition(max(1, sample // 500), "doc_id").persist())
-    picked = choose_terms(examples, terms)
+    terms = choose_terms(examples)
     rows = examples.orderBy("doc_id").toArrow()
     examples.unpersist()
-    rarity = np.log((len(rows) + 1) / (np.array([n for _, n in picked], float) + 1))
-    return Scorer([t for t, _ in picked], rarity, rows["text"].to_pylist(), rows["label"].to_numpy().astype(float), rows["doc_id"].to_numpy(), neighbours)
+    total, holding = document_frequencies(documents, terms)
+    rarity = np.log((total + 1) / (holding + 1))
+    vector = Vectorizer(terms, rarity).vector
+    return Scorer(terms, rarity, [vector(text) for text in rows["text"].to_pylist()], rows["label"].to_numpy().astype(float), rows["doc_id"].to_numpy(), neighbours)
 
 
 def score_documents(documents: DataFrame, scorer: Scorer) -> DataFrame:
@@ -145,12 +173,15 @@ def score_documents(documents: DataFrame, scorer: Scorer) -> DataFrame:
     term get half the share of the label among the examples.  Input columns
     named score or evidence are replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(scorer)
+    # Plain data, so that workers need not have this package; a worker builds the scorer once and keeps it there.
+    shared = documents.sparkSession.sparkContext.broadcast({"parts": scorer.parts})
 
     @F.arrow_udf("struct<score: double, evidence: array<long>>")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kept = shared.value
+        scorer = kept.get("scorer") or kept.setdefault("scorer", Scorer(*kept["parts"]))
         for texts in batches:
-            scores = [shared.value.score(t.as_py()) for t in texts]
+            scores = [scorer.score(t.as_py()) for t in texts]
             yield pa.StructArray.from_arrays([pa.array([s for s, _ in scores], pa.float64()), pa.array([e for _, e in scores], pa.list_(pa.int64()))],
                                              ["score", "evidence"])
 
