@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +36,20 @@ class BlockMaxIndex:
     """Postings of unit vectors in blocks, with the largest weight per term and block."""
 
     def __init__(self, vectors: np.ndarray):
-        blocks = max(1, -(-len(vectors) // BLOCK))
-        padded = np.zeros((blocks * BLOCK, vectors.shape[1]), np.float32)
-        padded[:len(vectors)] = vectors
-        self.size = len(vectors)
-        self.postings = np.ascontiguousarray(padded.reshape(blocks, BLOCK, -1).transpose(0, 2, 1))
+        """``vectors`` as the rows of a matrix."""
+        self._fill([(np.arange(vectors.shape[1]), v) for v in vectors], vectors.shape[1])
+
+    @classmethod
+    def of_sparse(cls, vectors: list[tuple[np.ndarray, np.ndarray]], terms: int) -> BlockMaxIndex:
+        """``vectors`` as (terms, weights) over ``terms`` terms."""
+        index = cls.__new__(cls)
+        index._fill(vectors, max(1, terms))
+        return index
+
+    def _fill(self, vectors: list[tuple[np.ndarray, np.ndarray]], terms: int) -> None:
+        self.postings = np.zeros((max(1, -(-len(vectors) // BLOCK)), terms, BLOCK), np.float32)
+        for row, (found, weights) in enumerate(vectors):
+            self.postings[row // BLOCK, found, row % BLOCK] = weights
         self.highest = self.postings.max(axis=2)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,13 +100,17 @@ class Scorer:
     def __init__(self, terms: list[str], rarity: np.ndarray, examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, ids: np.ndarray, neighbours: int):
         self.parts = terms, rarity, examples, labels, ids, neighbours
         self.neighbours, self.labels, self.ids = neighbours, labels, ids
-        self.vector = Vectorizer(terms, rarity).vector
-        vectors = np.zeros((len(examples), max(1, len(terms))), np.float32)
-        for row, (found, weights) in enumerate(examples):
-            vectors[row, found] = weights
-        self.index = BlockMaxIndex(vectors)
         self.prior = float(labels.mean()) if len(labels) else 0.0
 
+    @cached_property
+    def vector(self):
+        return Vectorizer(*self.parts[:2]).vector
+
+    @cached_property
+    def index(self) -> BlockMaxIndex:
+        """Only made where texts are scored."""
+        return BlockMaxIndex.of_sparse(self.parts[2], len(self.parts[0]))
+
     def score(self, text: str | None) -> tuple[float, list[int]]:
         """Share of the votes for the label, drawn towards the share among all
         examples when neighbours are far; and the neighbours' ids."""
