@@ -123,8 +123,8 @@ class Scorer:
         return float((votes @ self.labels[found] + pull * self.prior) / (votes.sum() + pull)), self.ids[found].tolist()
 
 
-def choose_terms(examples: DataFrame) -> list[str]:
-    """The character runs whose presence differs between labels (chi-square), in code-point order."""
+def choose_terms(examples: DataFrame, terms: int) -> list[str]:
+    """The character runs whose presence differs most between labels (chi-square)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen, marked = Counter(), Counter()
@@ -143,7 +143,7 @@ def choose_terms(examples: DataFrame) -> list[str]:
                .agg(F.sum("n").alias("n"), F.sum("marked").alias("marked")).filter((F.col("n") >= 5) & (F.col("n") < total))
                .withColumn("difference", F.pow(F.col("marked") - expected, 2) / spread))
     # Above 10.8 a difference arises by chance once in a thousand terms.
-    return sorted(r["term"] for r in counted.filter("difference > 10.8").select("term").collect())
+    return [r["term"] for r in counted.filter("difference > 10.8").orderBy(F.desc("difference"), "term").limit(terms).select("term").collect()]
 
 
 def document_frequencies(documents: DataFrame, terms: list[str]) -> tuple[int, np.ndarray]:
@@ -162,21 +162,22 @@ def document_frequencies(documents: DataFrame, terms: list[str]) -> tuple[int, n
     return int(found[-1]), found[:-1]
 
 
-def fit(documents: DataFrame, labels: DataFrame, held_out: Column, sample: int = 6000, neighbours: int = 15) -> Scorer:
+def fit(documents: DataFrame, labels: DataFrame, held_out: Column, sample: int = 6000, terms: int = 1000, neighbours: int = 15) -> Scorer:
     """Learns from at most about ``sample`` labelled documents for which
-    ``held_out`` (over doc_id) is false, chosen by a hash of doc_id.  How rare a
-    term is is counted over all documents."""
+    ``held_out`` (over doc_id) is false, chosen by a hash of doc_id.  The vocabulary
+    is the ``terms`` character runs that tell these examples apart best; how rare
+    each is is counted over all documents."""
     known = labels.filter(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out).groupBy("doc_id").agg(F.max("toxic").alias("label"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     examples = (documents.select("doc_id", "text").filter("text is not null").join(F.broadcast(chosen), "doc_id")
                 .dropDuplicates(["doc_id"]).repartition(max(1, sample // 500), "doc_id").persist())
-    terms = choose_terms(examples)
+    chosen_terms = choose_terms(examples, terms)
     rows = examples.orderBy("doc_id").toArrow()
     examples.unpersist()
-    total, holding = document_frequencies(documents, terms)
+    total, holding = document_frequencies(documents, chosen_terms)
     rarity = np.log((total + 1) / (holding + 1))
-    vector = Vectorizer(terms, rarity).vector
-    return Scorer(terms, rarity, [vector(text) for text in rows["text"].to_pylist()], rows["label"].to_numpy().astype(float), rows["doc_id"].to_numpy(), neighbours)
+    vector = Vectorizer(chosen_terms, rarity).vector
+    return Scorer(chosen_terms, rarity, [vector(text) for text in rows["text"].to_pylist()], rows["label"].to_numpy().astype(float), rows["doc_id"].to_numpy(), neighbours)
 
 
 def score_documents(documents: DataFrame, scorer: Scorer) -> DataFrame:
