@@ -14,7 +14,9 @@ from hirelake.operators import extraction as EX
 from hirelake.operators import graph as GR
 from hirelake.operators import learning as ML
 from hirelake.operators import openings as OP
+from hirelake.operators import promotion as PR
 from hirelake.operators import reconciliation as RC
+from hirelake.operators import search as SE
 from hirelake.operators import similarity as SM
 from hirelake.operators import skills as SK
 from hirelake.operators.warehouse import FACT_OUTPUT, DIMENSIONS, distinct_listings as _distinct
@@ -24,7 +26,7 @@ from hirelake.plans import reports as R
 from hirelake.plans import serving as SV
 from hirelake.plans import tables as TB
 from hirelake.schemas import CLEAN_FIELDS, PAYLOAD_COLUMNS
-from hirelake.session import ensure_checkpoint_dir, scratch_path
+from hirelake.session import ensure_checkpoint_dir, scratch_path, staged
 from hirelake.sources import batch_files as BF
 from hirelake.sources import lake as LK
 from hirelake.sources import pages as PG
@@ -409,6 +411,30 @@ def time_to_close_by_sector(spark, folder):
     return OP.time_to_close_by_sector(_captures(spark, folder, ["sector"]))
 
 
+def vacancy_flow_by_week(spark, folder):
+    """Vacancies opened, closed and still open per sector and week; quick reposts continue a vacancy."""
+    records = staged(_captures(spark, folder, ["sector", "company_name", "job_title", "city", "job_description"]), "captures")
+    return OP.vacancy_flow_by_week(records, GR.repost_clusters(records))
+
+
+def promotion_effect(spark, folder):
+    """Applicants that promoted and easy-apply jobs draw beyond comparable jobs."""
+    columns = ["promoted_status", "easy_apply_status", "sector", "job_type", "time_posted"]
+    return PR.promotion_effect(AN.latest_per_job(_captures(spark, folder, columns), [*columns, "applicant_count"]))
+
+
+def search_relevance(spark, folder):
+    """How well every job's text fits the keywords of each search category."""
+    records = _captures(spark, folder, ["job_title", "job_description"])
+    jobs = AN.latest_per_job(records, ["job_title", "job_description"])
+    return SE.search_relevance(TB.read_table(spark, folder, "search_categories"), jobs, AN.identified(_captures(spark, folder, [])))
+
+
+def unlisted_skills(spark, folder):
+    """Known skills that a job's description names but its skill list lacks."""
+    return SE.unlisted_skills(_captures(spark, folder, ["list_of_skills", "job_description"]))
+
+
 # --------------------------------------------------------------------------- approximate aggregates
 
 def approx_distinct_companies_by_sector(spark, folder):
@@ -485,6 +511,11 @@ def reconcile_posting_sources(spark, folder):
 
 # --------------------------------------------------------------------------- stored result pages
 
+def extraction_drift_report(spark, folder):
+    """Fields read from stored pages against the raw records of the same jobs, week by week."""
+    return RC.extraction_drift(_page_parts(spark, folder), _captures(spark, folder, RC.COMPARED))
+
+
 def _page_parts(spark, folder):
     pages = TB.read_table(spark, folder, "job_pages")
     return PG.dom_pass(pages, keep=["page_id", "url", "captured_at", "job_category", "card_index"])
