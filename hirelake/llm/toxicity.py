@@ -111,13 +111,16 @@ class Scorer:
         """Only made where texts are scored."""
         return BlockMaxIndex.of_sparse(self.parts[2], len(self.parts[0]))
 
-    def score(self, text: str | None) -> tuple[float, list[int]]:
+    def score(self, text: str | None, own: int | None = None) -> tuple[float, list[int]]:
         """Share of the votes for the label, drawn towards the share among all
-        examples when neighbours are far; and the neighbours' ids."""
+        examples when neighbours are far; and the neighbours' ids.  The example
+        with the id ``own`` has no vote."""
         terms, weights = self.vector(text)
         if not len(terms):
             return self.prior * 0.5, []
-        found, cosines = self.index.nearest(terms, weights, self.neighbours)
+        found, cosines = self.index.nearest(terms, weights, self.neighbours + 1)
+        others = np.flatnonzero(self.ids[found] != own)[:self.neighbours] if own is not None else slice(self.neighbours)
+        found, cosines = found[others], cosines[others]
         votes = cosines ** 2
         pull = 0.05
         return float((votes @ self.labels[found] + pull * self.prior) / (votes.sum() + pull)), self.ids[found].tolist()
@@ -184,7 +187,8 @@ def score_documents(documents: DataFrame, scorer: Scorer) -> DataFrame:
     """``documents`` with ``score`` (0 to 1) and ``evidence``, the doc_ids of the
     labelled examples that voted, nearest first.
 
-    Only the text is looked at.  Null, empty and unusual texts without any known
+    Only the text is looked at; doc_id serves to keep a labelled document from
+    voting for itself.  Null, empty and unusual texts without any known
     term get half the share of the label among the examples.  Input columns
     named score or evidence are replaced.
     """
@@ -192,13 +196,13 @@ def score_documents(documents: DataFrame, scorer: Scorer) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast({"parts": scorer.parts})
 
     @F.arrow_udf("struct<score: double, evidence: array<long>>")
-    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def judge(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         kept = shared.value
         scorer = kept.get("scorer") or kept.setdefault("scorer", Scorer(*kept["parts"]))
-        for texts in batches:
-            scores = [scorer.score(t.as_py()) for t in texts]
+        for texts, ids in batches:
+            scores = [scorer.score(t.as_py(), own.as_py()) for t, own in zip(texts, ids, strict=True)]
             yield pa.StructArray.from_arrays([pa.array([s for s, _ in scores], pa.float64()), pa.array([e for _, e in scores], pa.list_(pa.int64()))],
                                              ["score", "evidence"])
 
-    return documents.withColumn("_judged", judge("text")).withColumns(
+    return documents.withColumn("_judged", judge("text", "doc_id")).withColumns(
         {"score": F.col("_judged.score"), "evidence": F.col("_judged.evidence")}).drop("_judged")

@@ -187,6 +187,34 @@ def test_strict_personal_data_always_stays(spark):
     assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in personal_data.summarise(personal_data.find_personal_data(documents)).filter("doc_id = 1").collect()] == [(3, 1, 1, 1)]
 
 
+def test_added_personal_data_on_labelled_examples(spark):
+    """All numbers and addresses are made up."""
+    rng = random.Random(11)
+    digits = lambda n: "".join(rng.choices("123456789", k=n))
+
+    def number(valid: bool) -> str:
+        while personal_data.luhn(found := "4" + digits(15)) != valid:
+            pass
+        return found
+
+    kinds = [  # How often, the words before, the span, and whether it is personal data that the strict patterns miss.
+        (60, "and then", lambda: number(True), False), (60, "and then", lambda: number(False), False), (12, "credit card", lambda: number(False), True),
+        (12, "order no", lambda: number(False), False), (20, "as of", lambda: f"20{digits(2)}-0{digits(1)}-1{digits(1)}", False),
+        (12, "phone", lambda: f"0{digits(2)} {digits(3)} {digits(4)}", True), (12, "for", lambda: f"{digits(4)} {digits(4)}", False),
+        (12, "from", lambda: f"jo.{digits(2)} (at) example (dot) org", True), (12, "from", lambda: ":".join(["2001"] + [digits(4)] * 7), True),
+        (40, "for", lambda: f"+1 (2{digits(2)}) 555-{digits(4)}", False), (40, "for", lambda: f"a{digits(3)}@example.com", False)]
+    rows, wanted = [], set()
+    for times, before, span, missed in kinds:
+        for _ in range(times):
+            shown = span()
+            if missed:
+                wanted.add((len(rows), len(before) + 1, len(before) + 1 + len(shown)))
+            rows.append((len(rows), f"{before} {shown} the end"))
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    added = {(r.doc_id, s.start, s.end) for r in found for s in r.spans if not s.strict}
+    assert len(added & wanted) >= 0.9 * len(wanted) and len(added & wanted) >= 0.9 * len(added), sorted(rows[d][1] for d, *_ in added ^ wanted)
+
+
 def test_email_scan_equals_the_pattern():
     rng = random.Random(7)
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -207,6 +235,15 @@ def test_toxicity_on_held_out_rows(spark):
     assert 0 <= scores[900] == scores[901] < 0.3
 
 
+def test_labelled_text_has_no_vote_for_itself():
+    import numpy as np
+
+    vector = np.array([0, 1]), np.array([0.6, 0.8])
+    scorer = toxicity.Scorer(["dread", "viles"], np.ones(2), [vector] * 3, np.array([1.0, 0.0, 0.0]), np.array([5, 6, 7]), 2)
+    assert scorer.score("dread viles", 5)[1] == [6, 7] and scorer.score("dread viles", 5)[0] < 0.1
+    assert scorer.score("dread viles", 6)[1] == [5, 7] and scorer.score("dread viles")[1] == [5, 6]
+
+
 def test_block_max_search_is_exact():
     import numpy as np
 
