@@ -23,8 +23,9 @@ _PLAIN = re.compile("[a-z0-9]+")
 _PLAIN_SKILL = re.compile("[a-z0-9+#]+")
 
 
-def _runs(text: str, kinds: str, others: str = "") -> list[str]:
-    return "".join(c if c in others or unicodedata.category(c)[0] in kinds else " " for c in text).split(" ")
+def runs(text: str, kinds: str, others: str = "") -> list[str]:
+    """The longest runs of characters of some Unicode categories, or of ``others``."""
+    return [w for w in "".join(c if c in others or unicodedata.category(c)[0] in kinds else " " for c in text).split(" ") if w]
 
 
 def search_terms(text: str) -> list[str]:
@@ -32,14 +33,14 @@ def search_terms(text: str) -> list[str]:
     if text.isascii():
         return _PLAIN.findall(text.lower())
     bare = "".join(c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c) != "Mn")
-    return [w for w in _runs(bare.lower(), "LN") if w]
+    return runs(bare.lower(), "LN")
 
 
 def skill_words(text: str) -> list[str]:
     """Runs of letters, marks, digits, + and # in lower case; accents count."""
     if text.isascii():
         return _PLAIN_SKILL.findall(text.lower())
-    return [w for w in _runs(unicodedata.normalize("NFC", text).lower(), "LMN", "+#") if w]
+    return runs(unicodedata.normalize("NFC", text).lower(), "LMN", "+#")
 
 
 def _terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -56,9 +57,10 @@ def _read_as(rule, text: Column) -> Column:
     return F.arrow_udf(rule, "array<string>")(text)
 
 
-def _phrases(length: int) -> Column:
-    """The ``length`` words from each place of ``words`` on, fewer at the end."""
-    return F.transform("words", lambda _, i: F.array_join(F.slice("words", i + 1, length), " "))
+def phrases(words: str) -> Column:
+    """All different phrases of one to PHRASE words in an array of words."""
+    from_each = lambda length: F.transform(words, lambda _, i: F.array_join(F.slice(words, i + 1, length), " "))
+    return F.array_distinct(F.flatten(F.array(*[from_each(n) for n in range(1, PHRASE + 1)])))
 
 
 def search_relevance(categories: DataFrame, jobs: DataFrame, searches: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ def unlisted_skills(records: DataFrame) -> DataFrame:
         F.array_join("words", " ").alias("skill"), (F.size("words") > PHRASE).alias("long"), F.array_join(F.slice("words", 1, PHRASE), " ").alias("phrase"), "listed_by")
     described = rows.filter("job_description is not null").select("job_id", F.sha2("job_description", 256).alias("text"), "job_description")
     texts = staged(described.dropDuplicates(["text"]).select("text", _read_as(_words, F.col("job_description")).alias("words")), "description-words")
-    met = staged(texts.select("text", F.explode(F.array_distinct(F.flatten(F.array(*[_phrases(n) for n in range(1, PHRASE + 1)])))).alias("phrase")).join(known, "phrase").select("text", "skill", "long", "listed_by"), "named-skills")
+    met = staged(texts.select("text", F.explode(phrases("words")).alias("phrase")).join(known, "phrase").select("text", "skill", "long", "listed_by"), "named-skills")
     padded = lambda words: F.concat(F.lit(" "), words, F.lit(" "))
     whole = met.filter("long").join(texts, "text").filter(padded(F.array_join("words", " ")).contains(padded(F.col("skill"))))
     named = met.filter("not long").select("text", "skill", "listed_by").unionByName(whole.select("text", "skill", "listed_by"))

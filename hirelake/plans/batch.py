@@ -17,6 +17,7 @@ from hirelake.operators import openings as OP
 from hirelake.operators import promotion as PR
 from hirelake.operators import reconciliation as RC
 from hirelake.operators import search as SE
+from hirelake.operators import sharing as SH
 from hirelake.operators import similarity as SM
 from hirelake.operators import skills as SK
 from hirelake.operators.warehouse import FACT_OUTPUT, DIMENSIONS, distinct_listings as _distinct
@@ -26,7 +27,7 @@ from hirelake.plans import reports as R
 from hirelake.plans import serving as SV
 from hirelake.plans import tables as TB
 from hirelake.schemas import CLEAN_FIELDS, PAYLOAD_COLUMNS
-from hirelake.session import ensure_checkpoint_dir, scratch_path, staged
+from hirelake.session import checkpoint_root, ensure_checkpoint_dir, scratch_path, staged
 from hirelake.sources import batch_files as BF
 from hirelake.sources import lake as LK
 from hirelake.sources import pages as PG
@@ -435,6 +436,15 @@ def unlisted_skills(spark, folder):
     return SE.unlisted_skills(_captures(spark, folder, ["list_of_skills", "job_description"]))
 
 
+def shareable_postings(spark, folder):
+    """One record per job without the names of hiring-team members.  The key behind
+    hirer_ref stays in the shared checkpoint folder."""
+    key = SH.stored_key(spark, f"{checkpoint_root(spark).rstrip('/')}/hirelake/keys/hirers")
+    records = _captures(spark, folder, [*SH.TEXTS, "hiring_team_name"])
+    jobs = AN.latest_per_job(records, [*SH.TEXTS, "hiring_team_name"])
+    return SH.shareable_postings(jobs, _captures(spark, folder, ["hiring_team_name"]), key)
+
+
 # --------------------------------------------------------------------------- approximate aggregates
 
 def approx_distinct_companies_by_sector(spark, folder):
