@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.analytics import identified
-from hirelake.session import ship_by_value, staged
+from hirelake.session import by_length, ship_by_value, staged
 
 ship_by_value(sys.modules[__name__])
 
@@ -57,10 +57,19 @@ def _read_as(rule, text: Column) -> Column:
     return F.arrow_udf(rule, "array<string>")(text)
 
 
-def phrases(words: str) -> Column:
-    """All different phrases of one to PHRASE words in an array of words."""
-    from_each = lambda length: F.transform(words, lambda _, i: F.array_join(F.slice(words, i + 1, length), " "))
-    return F.array_distinct(F.flatten(F.array(*[from_each(n) for n in range(1, PHRASE + 1)])))
+def naming(texts: DataFrame, key: str, known: DataFrame) -> DataFrame:
+    """``known``, a staged table, with ``key`` of each text whose array words holds its
+    phrase, one to PHRASE words joined by spaces.  A row may repeat.
+
+    Only the places of a text whose word begins a known phrase go on, so that few rows
+    are shuffled even if there are too many phrases to send them to every task."""
+    first = lambda phrase: F.split_part(phrase, F.lit(" "), F.lit(1))
+    begins = staged(known.select(first("phrase").alias("first")).distinct(), "first-words")
+    ahead = F.transform("words", lambda _, i: F.array_join(F.slice("words", i + 1, PHRASE), " "))
+    places = (texts.select(key, F.explode(F.array_distinct(ahead)).alias("ahead")).withColumn("first", first("ahead"))
+              .join(by_length(begins), "first", "left_semi"))
+    each = F.array_distinct(F.array(*[F.substring_index("ahead", " ", n) for n in range(1, PHRASE + 1)]))
+    return places.select(key, F.explode(each).alias("phrase")).join(by_length(known), "phrase")
 
 
 def search_relevance(categories: DataFrame, jobs: DataFrame, searches: DataFrame) -> DataFrame:
@@ -95,14 +104,14 @@ def unlisted_skills(records: DataFrame) -> DataFrame:
     rows = identified(records)
     listed = staged(rows.select("job_id", F.explode("list_of_skills").alias("_s")).distinct()
                     .select("job_id", _read_as(_words, F.col("_s")).alias("words")).filter(F.size("words") > 0).distinct(), "listed-skills")
-    known = listed.groupBy("words").agg(F.count(F.lit(1)).alias("listed_by")).select(
-        F.array_join("words", " ").alias("skill"), (F.size("words") > PHRASE).alias("long"), F.array_join(F.slice("words", 1, PHRASE), " ").alias("phrase"), "listed_by")
-    described = rows.filter("job_description is not null").select("job_id", F.sha2("job_description", 256).alias("text"), "job_description")
+    known = staged(listed.groupBy("words").agg(F.count(F.lit(1)).alias("listed_by")).select(
+        F.array_join("words", " ").alias("skill"), (F.size("words") > PHRASE).alias("long"), F.array_join(F.slice("words", 1, PHRASE), " ").alias("phrase"), "listed_by"), "known-skills")
+    described = rows.filter("job_description is not null").select("job_id", F.unhex(F.sha2("job_description", 256)).alias("text"), "job_description")
     texts = staged(described.dropDuplicates(["text"]).select("text", _read_as(_words, F.col("job_description")).alias("words")), "description-words")
-    met = staged(texts.select("text", F.explode(phrases("words")).alias("phrase")).join(known, "phrase").select("text", "skill", "long", "listed_by"), "named-skills")
+    met = staged(naming(texts, "text", known).select("text", "skill", "long", "listed_by"), "named-skills")
     padded = lambda words: F.concat(F.lit(" "), words, F.lit(" "))
-    whole = met.filter("long").join(texts, "text").filter(padded(F.array_join("words", " ")).contains(padded(F.col("skill"))))
+    whole = texts.join(by_length(met.filter("long")), "text").filter(padded(F.array_join("words", " ")).contains(padded(F.col("skill"))))
     named = met.filter("not long").select("text", "skill", "listed_by").unionByName(whole.select("text", "skill", "listed_by"))
     mine = listed.select("job_id", F.array_join("words", " ").alias("skill"))
-    return (described.select("job_id", "text").distinct().join(named, "text").select("job_id", "skill", "listed_by").distinct()
-            .join(mine, ["job_id", "skill"], "left_anti"))
+    return (described.select("job_id", "text").distinct().join(named.hint("merge"), "text").select("job_id", "skill", "listed_by").distinct()
+            .join(mine.hint("merge"), ["job_id", "skill"], "left_anti"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators.openings import UNNAMED
-from hirelake.operators.search import PHRASE, phrases, runs
+from hirelake.operators.search import PHRASE, naming, runs
 from hirelake.session import ship_by_value, staged
 
 ship_by_value(sys.modules[__name__])
@@ -88,9 +88,9 @@ def shareable_postings(jobs: DataFrame, hirers: DataFrame, key: str) -> DataFram
     name = F.col("hiring_team_name")
     words = lambda text: F.arrow_udf(_words, "array<string>")(text)
     known = hirers.filter(is_name(name)).select(name).distinct().select(F.arrow_udf(_folded, "string")(name).alias("name")).distinct()
-    known = known.withColumn("_w", words(F.col("name"))).select("name", F.array_join(F.slice("_w", 1, PHRASE), " ").alias("phrase"))
+    known = staged(known.withColumn("_w", words(F.col("name"))).select("name", F.array_join(F.slice("_w", 1, PHRASE), " ").alias("phrase")), "known-names")
     jobs = staged(jobs.select("job_id", *TEXTS, "hiring_team_name"), "jobs-to-share")
     read = staged(jobs.select("job_id", words(F.concat_ws("\n", *TEXTS)).alias("words")), "words-to-share")
-    named = read.select("job_id", F.explode(phrases("words")).alias("phrase")).join(known, "phrase").groupBy("job_id").agg(F.collect_set("name").alias("_names"))
+    named = naming(read, "job_id", known).groupBy("job_id").agg(F.collect_set("name").alias("_names"))
     masked = [F.arrow_udf(_masked, "string")(F.col(c), F.col("_names")).alias(c) for c in TEXTS]
-    return jobs.join(named, "job_id", "left").select("job_id", *masked, F.arrow_udf(refer, "string")(F.when(is_name(name), name)).alias("hirer_ref"))
+    return jobs.join(named.hint("merge"), "job_id", "left").select("job_id", *masked, F.arrow_udf(refer, "string")(F.when(is_name(name), name)).alias("hirer_ref"))

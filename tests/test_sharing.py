@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from hirelake import session
 from hirelake.operators import sharing as SH
 
 JOBS = "job_id long, job_title string, company_name string, city string, sector string, job_description string, hiring_team_name string"
@@ -24,3 +25,12 @@ def test_every_name_is_masked_everywhere(spark):
 
 def test_the_key_is_made_once(spark, workdir):
     assert SH.stored_key(spark, f"{workdir}/key") == SH.stored_key(spark, f"{workdir}/key")
+
+
+def test_long_lists_of_names_and_texts_are_not_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(session, "SHORT", 1)
+    jobs = spark.createDataFrame([(k, f"Ask Ann Lee {k}", "c", "y", "s", "or Bo Oz", "Ann Lee") for k in range(9)], JOBS)
+    shared = SH.shareable_postings(jobs, spark.createDataFrame([("Ann Lee",), ("Bo Oz",)], "hiring_team_name string"), "key")
+    assert sorted((r.job_id, r.job_title, r.job_description) for r in shared.collect()) == [(k, f"Ask [person] {k}", "or [person]") for k in range(9)]
+    shared.explain()
+    assert "Broadcast" not in capsys.readouterr().out
