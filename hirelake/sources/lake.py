@@ -5,10 +5,13 @@ partition overwrite so a run replaces exactly the partitions it touches."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelake.functions import text as X
 from hirelake.operators import cleaning
 from hirelake.schemas import CLEAN_FIELDS, PROCESSED_ZONE, RAW_ZONE
+from hirelake.session import staged
+from hirelake.sources.warehouse_store import path_exists
 
 RAW_PARTITIONS = ["job_category", "ingest_date", "batch_id"]
 PROCESSED_PARTITIONS = ["job_category", "ingest_date"]
@@ -38,6 +41,28 @@ def write_raw_zone(records: DataFrame, path: str) -> None:
     _dynamic_overwrite(rows, path, RAW_PARTITIONS)
 
 
+def write_page_zone(records: DataFrame, path: str) -> None:
+    """Land raw records of which each page is a batch of its own.
+
+    A folder for every batch would hold a single row, so the pages of a category and
+    capture date share one.  As in the raw zone, a page that lands again replaces its
+    own record, and all others stay: a category-day that gets pages is written anew
+    with those that it held before."""
+    rows = raw_zone_rows(records)
+    if path_exists(rows.sparkSession, path):
+        landed = staged(rows, "landed-pages")
+        kept = _matching(read_raw_zone(rows.sparkSession, path), landed, PROCESSED_PARTITIONS, "left_semi")
+        rows = staged(landed.unionByName(_matching(kept, landed, RAW_PARTITIONS, "left_anti")), "page-days")
+    # Ranges split a large category-day over several tasks.
+    _dynamic_overwrite(rows.repartitionByRange(*PROCESSED_PARTITIONS, "batch_id"), path, PROCESSED_PARTITIONS)
+
+
+def _matching(rows: DataFrame, others: DataFrame, columns: list[str], how: str) -> DataFrame:
+    """Rows with (left_semi) or without (left_anti) an equal in ``others``; NULLs are equal."""
+    keys = others.select([F.col(c).alias(f"_{c}") for c in columns]).distinct()
+    return rows.join(keys, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns], how)
+
+
 def read_raw_zone(spark: SparkSession, path: str) -> DataFrame:
     """The raw zone with its declared schema (no inference); partition
     columns come from the folder names."""

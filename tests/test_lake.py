@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from hirelake.operators import cleaning
+from hirelake.plans import batch
 from hirelake.plans import tables as TB
 from hirelake.sources import lake
 
@@ -45,3 +46,15 @@ def test_processed_zone_replaces_touched_category_days(spark, sf_small, workdir)
     day = raw.filter((F.col("job_category") == first[0]) & (F.to_date("batch_ts") == F.lit(first[1])))
     lake.write_processed_zone(day, path)
     assert _rows(lake.read_processed_zone(spark, path)) == before
+
+
+def test_pages_of_a_day_share_a_folder_and_replace_only_themselves(spark, sf_small, workdir):
+    zone = batch.extract_pages_to_raw_zone(spark, sf_small)
+    assert zone.count() > 0 and not any("batch_id=" in f for f in zone.inputFiles())
+    path, before = os.path.join(workdir, "pages"), _rows(zone)
+    raw = zone.withColumn("landed_at", F.col("batch_ts"))
+    lake.write_page_zone(raw, path)
+    page = raw.orderBy("batch_id").limit(1)
+    lake.write_page_zone(page.withColumn("skills", F.lit("changed")), path)
+    after = _rows(lake.read_raw_zone(spark, path))
+    assert len(after) == len(before) and len(set(after) - set(before)) == 1
