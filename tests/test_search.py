@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from hirelake import session
 from hirelake.operators import search as SE
 
 JOBS = "job_id long, job_title string, job_description string"
@@ -55,3 +56,17 @@ def test_unlisted_skills_match_plain_search(spark):
     found = [tuple(r) for r in SE.unlisted_skills(spark.createDataFrame(rows, "job_id long, list_of_skills array<string>, job_description string")).collect()]
     assert set(found) == expected and len(found) == len(expected)
     assert any(len(s.split()) > SE.PHRASE for _, s, _ in expected)
+
+
+def test_only_places_that_begin_a_known_phrase_are_looked_up(spark, workdir, capsys):
+    spark.createDataFrame([("data science",), ("sql",)], "phrase string").write.parquet(f"{workdir}/known")
+    texts = spark.createDataFrame([(1, "big data science and data sql".split()), (2, ["science"])], "id long, words array<string>")
+    found = SE.naming(texts, "id", spark.read.parquet(f"{workdir}/known"))
+    assert {tuple(r) for r in found.select("id", "phrase").collect()} == {(1, "data science"), (1, "sql")}
+    found.explain()
+    assert "LeftSemi" in capsys.readouterr().out
+
+
+def test_unlisted_skills_with_more_known_ones_than_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(session, "SHORT", 0)
+    test_unlisted_skills_match_plain_search(spark)
