@@ -72,3 +72,9 @@ def test_classifiers_beat_or_match_the_majority_on_held_out_jobs(records, fn, la
     acc = (held[label] == held[pred]).mean()
     majority = held[label].value_counts(normalize=True).max()
     assert acc >= majority
+
+
+def test_models_read_the_latest_records_from_one_written_table(spark, sf_small):
+    from hirelake.plans import batch
+    files = batch.description_topic_clusters(spark, sf_small).inputFiles()
+    assert files and not any("raw_postings" in f for f in files)
