@@ -23,9 +23,28 @@ _PLAIN = re.compile("[a-z0-9]+")
 _PLAIN_SKILL = re.compile("[a-z0-9+#]+")
 
 
+class _Kept(dict):
+    """For ``str.translate``: characters of some Unicode categories, or of ``others``, stay
+    and all others become spaces.  Each character is looked up once."""
+
+    def __init__(self, kinds: str, others: str):
+        super().__init__()
+        self.kinds, self.others = kinds, others
+
+    def __missing__(self, code: int) -> int:
+        c = chr(code)
+        self[code] = code if c in self.others or unicodedata.category(c)[0] in self.kinds else 32
+        return self[code]
+
+
+_KEPT: dict[tuple[str, str], _Kept] = {}
+
+
 def runs(text: str, kinds: str, others: str = "") -> list[str]:
     """The longest runs of characters of some Unicode categories, or of ``others``."""
-    return [w for w in "".join(c if c in others or unicodedata.category(c)[0] in kinds else " " for c in text).split(" ") if w]
+    if (kinds, others) not in _KEPT:
+        _KEPT[kinds, others] = _Kept(kinds, others)
+    return [w for w in text.translate(_KEPT[kinds, others]).split(" ") if w]
 
 
 def search_terms(text: str) -> list[str]:
@@ -99,19 +118,18 @@ def unlisted_skills(records: DataFrame) -> DataFrame:
     description of the job names and that none of its records lists.
 
     A skill is known if any job lists it, and equals others with the same words.
-    Each distinct description is read once.  Its phrases of up to PHRASE words meet the
-    skills; longer skills are found by their first words and then compared whole."""
+    Descriptions are read as words where their records are, so that no text is shuffled
+    or sorted.  Their phrases of up to PHRASE words meet the skills; longer skills are
+    found by their first words and then compared whole."""
     rows = identified(records)
     listed = staged(rows.select("job_id", F.explode("list_of_skills").alias("_s")).distinct()
                     .select("job_id", _read_as(_words, F.col("_s")).alias("words")).filter(F.size("words") > 0).distinct(), "listed-skills")
     known = staged(listed.groupBy("words").agg(F.count(F.lit(1)).alias("listed_by")).select(
         F.array_join("words", " ").alias("skill"), (F.size("words") > PHRASE).alias("long"), F.array_join(F.slice("words", 1, PHRASE), " ").alias("phrase"), "listed_by"), "known-skills")
-    described = rows.filter("job_description is not null").select("job_id", F.unhex(F.sha2("job_description", 256)).alias("text"), "job_description")
-    texts = staged(described.dropDuplicates(["text"]).select("text", _read_as(_words, F.col("job_description")).alias("words")), "description-words")
-    met = staged(naming(texts, "text", known).select("text", "skill", "long", "listed_by"), "named-skills")
+    texts = staged(rows.filter("job_description is not null").select("job_id", _read_as(_words, F.col("job_description")).alias("words")), "description-words")
+    met = staged(naming(texts, "job_id", known).select("job_id", "skill", "long", "listed_by").distinct(), "named-skills")
     padded = lambda words: F.concat(F.lit(" "), words, F.lit(" "))
-    whole = texts.join(by_length(met.filter("long")), "text").filter(padded(F.array_join("words", " ")).contains(padded(F.col("skill"))))
-    named = met.filter("not long").select("text", "skill", "listed_by").unionByName(whole.select("text", "skill", "listed_by"))
+    whole = texts.join(by_length(met.filter("long")), "job_id").filter(padded(F.array_join("words", " ")).contains(padded(F.col("skill"))))
+    named = met.filter("not long").select("job_id", "skill", "listed_by").unionByName(whole.select("job_id", "skill", "listed_by").distinct())
     mine = listed.select("job_id", F.array_join("words", " ").alias("skill"))
-    return (described.select("job_id", "text").distinct().join(named.hint("merge"), "text").select("job_id", "skill", "listed_by").distinct()
-            .join(mine.hint("merge"), ["job_id", "skill"], "left_anti"))
+    return named.join(mine.hint("merge"), ["job_id", "skill"], "left_anti")

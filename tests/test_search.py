@@ -70,3 +70,13 @@ def test_only_places_that_begin_a_known_phrase_are_looked_up(spark, workdir, cap
 def test_unlisted_skills_with_more_known_ones_than_are_broadcast(spark, monkeypatch):
     monkeypatch.setattr(session, "SHORT", 0)
     test_unlisted_skills_match_plain_search(spark)
+
+
+def test_no_description_is_shuffled(spark, monkeypatch, capsys):
+    made = {}
+    monkeypatch.setattr(SE, "staged", lambda df, name: made.setdefault(name, df) and session.staged(df, name))
+    # Made up for the test.
+    rows = spark.createDataFrame([(1, ["SQL"], "Python and SQL"), (2, ["Python"], "Python and SQL")], "job_id long, list_of_skills array<string>, job_description string")
+    assert {tuple(r) for r in SE.unlisted_skills(rows).collect()} == {(1, "python", 1), (2, "sql", 1)}
+    made["description-words"].explain()
+    assert "Exchange" not in capsys.readouterr().out
