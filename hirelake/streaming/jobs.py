@@ -24,6 +24,8 @@ from hirelake.sources.lake import ZONE_READ, ZONE_WRITE
 
 LATE_AFTER = "48 hours"
 RECORD_KEY = ["batch_id", "record_pos"]
+#: Files at most that one micro-batch adds to a category-day of the processed zone.
+DAY_FILES = 4
 
 
 def raw_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
@@ -63,6 +65,8 @@ def processed_zone_stream(spark: SparkSession, landing: str, zone: str, checkpoi
     clean = cleaning.clean_postings(records, ["job_category", "batch_ts", "batch_id", "record_pos"])
     rows = clean.select("job_category", X.utc_date("batch_ts").alias("ingest_date"), "batch_id", "record_pos",
                         *CLEAN_FIELDS)
+    # The de-duplication deals every category-day to all tasks, and each would write a small file for it.
+    rows = rows.repartition("job_category", "ingest_date", F.pmod(F.xxhash64("batch_id"), F.lit(DAY_FILES)))
     _run(rows.writeStream.format("json").options(**ZONE_WRITE).option("checkpointLocation", checkpoint).option("path", zone)
          .partitionBy("job_category", "ingest_date").outputMode("append"))
 

@@ -84,3 +84,16 @@ def test_upsert_leaves_untouched_buckets_as_they_were(spark, workdir):
     assert len(before) > 10 and len([b for b in after if after[b] != before[b]]) == 1
     found = {r["job_id"]: (r["job_title"], r["captures"]) for r in jobs.read_current_postings(spark, table).collect()}
     assert found == {100 + k: ("Data Analyst", 1) for k in range(1, 40)} | {100: ("New title", 2)}
+
+
+def test_a_category_day_gets_few_files_however_many_tasks_there_are(spark, workdir):
+    landing, zone, ck = (os.path.join(workdir, n) for n in ("landing", "zone", "ck"))
+    raw_frame(spark, [record(b, k, job_id=str(k)) for b in range(10) for k in range(10)]).write.parquet(landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        jobs.processed_zone_stream(spark, landing, zone, ck, 100)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    back = jobs.read_processed_zone(spark, zone)
+    assert back.count() == 100 and len(back.inputFiles()) <= jobs.DAY_FILES
