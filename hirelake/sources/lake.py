@@ -4,6 +4,9 @@ partition overwrite so a run replaces exactly the partitions it touches."""
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +40,34 @@ def write_raw_zone(records: DataFrame, path: str) -> None:
     """Land raw records.  A batch that lands again replaces its own partition;
     other batches' partitions are untouched.  The payload strings are stored
     unchanged (NULL stays NULL)."""
-    rows = raw_zone_rows(records).repartition(*RAW_PARTITIONS)
-    _dynamic_overwrite(rows, path, RAW_PARTITIONS)
+    spark = records.sparkSession
+    # A batch costs a folder and a file, however few its bytes.  With a fixed number of
+    # ranges Spark does not join small ones into a few long tasks, and a task makes the
+    # folders of a category and day only once.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = raw_zone_rows(records).repartitionByRange(tasks, *RAW_PARTITIONS)
+    if path_exists(spark, path) or not _write_new(rows, path, RAW_PARTITIONS):
+        _dynamic_overwrite(rows, path, RAW_PARTITIONS)
+
+
+def _write_new(rows: DataFrame, path: str, partitions: list[str]) -> bool:
+    """Write a zone that does not exist yet beside ``path`` and rename it as a whole, where
+    an overwrite moves one partition after another.  False, and nothing written, if it cannot
+    be renamed, as when another run has made the zone meanwhile."""
+    spark = rows.sparkSession
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    beside = f"{path.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
+    rows.write.options(**ZONE_WRITE).partitionBy(*partitions).json(beside)
+    source, target = jvm.org.apache.hadoop.fs.Path(beside), jvm.org.apache.hadoop.fs.Path(path)
+    fs = source.getFileSystem(conf)
+    # Unlike FileSystem.rename, this one never moves a folder into an existing one.
+    no_options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(source, target, no_options)
+    except Py4JJavaError:
+        fs.delete(source, True)
+        return False
+    return True
 
 
 def write_page_zone(records: DataFrame, path: str) -> None:

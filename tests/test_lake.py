@@ -10,6 +10,7 @@ from hirelake.operators import cleaning
 from hirelake.plans import batch
 from hirelake.plans import tables as TB
 from hirelake.sources import lake
+from tests.rows import raw_frame, record
 
 
 def _rows(df):
@@ -35,6 +36,27 @@ def test_raw_zone_round_trip_and_relanding(spark, sf_small, workdir):
     assert after.filter(F.col("batch_id") != one_batch).count() == others
 
 
+def _batches(spark, numbers):
+    return raw_frame(spark, [record(b, pos) for b in numbers for pos in range(3)])
+
+
+def test_batches_of_a_new_raw_zone_are_shared_among_tasks(spark, workdir):
+    path = os.path.join(workdir, "raw")
+    lake.write_raw_zone(_batches(spark, range(12)), path)
+    files = [os.path.basename(f) for f in lake.read_raw_zone(spark, path).inputFiles()]
+    assert len(files) == 12
+    assert len({f.split("-")[1] for f in files}) > 1  # part-<task>-...
+
+
+def test_raw_zone_made_by_another_run_meanwhile_is_kept(spark, workdir, monkeypatch):
+    path = os.path.join(workdir, "raw")
+    lake.write_raw_zone(_batches(spark, [1, 2]), path)
+    monkeypatch.setattr(lake, "path_exists", lambda *_: False)  # as seen before the other run ended
+    lake.write_raw_zone(_batches(spark, [2, 3]), path)
+    assert _rows(lake.read_raw_zone(spark, path)) == _rows(lake.raw_zone_rows(_batches(spark, [1, 2, 3])))
+    assert os.listdir(workdir) == ["raw"]
+
+
 def test_processed_zone_replaces_touched_category_days(spark, sf_small, workdir):
     raw = TB.raw_postings(spark, sf_small)
     path = os.path.join(workdir, "processed")
